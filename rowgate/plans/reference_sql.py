@@ -45,14 +45,18 @@ SELECT {_bigint('bet_id')} AS bet_id, customer_id, {_timestamp('bet_datetime')}
 FROM bet_feed
 """
 
-TYPED_LEDGER_SQL = """
+def _isnan(c: str) -> str:
+    return f"coalesce(lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan'), false)"
+
+
+TYPED_LEDGER_SQL = f"""
 SELECT bet_id, customer_id, bet_datetime,
-       CASE WHEN isnan(bet_num) THEN NULL ELSE bet_num END AS bet_num,
-       CASE WHEN isnan(betting_amount) THEN NULL ELSE betting_amount END AS betting_amount,
-       CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+       CASE WHEN {_isnan('bet_num')} THEN NULL ELSE bet_num END AS bet_num,
+       CASE WHEN {_isnan('betting_amount')} THEN NULL ELSE betting_amount END AS betting_amount,
+       CASE WHEN {_isnan('price')} THEN NULL ELSE price END AS price,
        category, stake_type, bet_result,
-       CASE WHEN isnan(payout) THEN NULL ELSE payout END AS payout,
-       CASE WHEN isnan(house_return) THEN NULL ELSE house_return END AS house_return,
+       CASE WHEN {_isnan('payout')} THEN NULL ELSE payout END AS payout,
+       CASE WHEN {_isnan('house_return')} THEN NULL ELSE house_return END AS house_return,
        NULL AS feed_file, settled_at AS received_at
 FROM bet_ledger
 """
@@ -65,7 +69,7 @@ _COLS = (
 
 def _close(a: str, b: str) -> str:
     return (
-        f"coalesce({a} IS NOT NULL AND {b} IS NOT NULL AND NOT isnan({a}) AND NOT isnan({b}) "
+        f"coalesce({a} IS NOT NULL AND {b} IS NOT NULL AND NOT {_isnan(a)} AND NOT {_isnan(b)} "
         f"AND ({a} = {b} OR abs({a} - {b}) <= 1e-6), false)"
     )
 
