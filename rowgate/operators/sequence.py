@@ -3,8 +3,9 @@
 `row_number()` or `lag()` over `Window.partitionBy(group)` puts each group in
 one task. That is fine for ordinary customers, but one group (a hot customer,
 or the NULL customer) can hold a large share of all rows. These operators
-first find groups above a row threshold with a combining aggregate. Ordinary
-groups take the plain window. Hot groups are range-partitioned on
+first find groups above a row threshold with a combining aggregate; when
+there is none, the plain window is the whole plan. Ordinary groups take the
+plain window. Hot groups are range-partitioned on
 (group, order), numbered locally inside each range, and stitched together with
 per-range counts, so every task holds a bounded slice. The stitching tables
 have one row per (hot group, range): their size is bounded by the number of
@@ -21,28 +22,34 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_GROUP_ROWS = 200_000
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+def hot_group_keys(df: DataFrame, group_cols: Sequence[str], hot_group_rows: int) -> list[tuple]:
+    """Keys of groups with more than `hot_group_rows` rows.
 
-
-def split_hot_groups(
-    df: DataFrame, group_cols: Sequence[str], hot_group_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """(ordinary rows, rows of groups with more than `hot_group_rows` rows).
-
-    The hot key set holds at most rows / hot_group_rows groups; it is
-    broadcast. NULL group keys match each other.
+    A combining aggregate; at most rows / hot_group_rows keys come back, so
+    collecting them is bounded.
     """
     group_cols = list(group_cols)
     hot = (
         df.groupBy(*group_cols)
         .agg(F.count(F.lit(1)).alias("_group_rows"))
         .filter(F.col("_group_rows") > hot_group_rows)
-        .select(*[F.col(c).alias(f"_hot_{c}") for c in group_cols])
+        .select(*group_cols)
+    )
+    return [tuple(r) for r in hot.collect()]
+
+
+def split_hot_groups(
+    df: DataFrame, group_cols: Sequence[str], keys: list[tuple]
+) -> tuple[DataFrame, DataFrame]:
+    """(rows of other groups, rows of the given hot groups).
+
+    The hot keys are few (see `hot_group_keys`), so they are broadcast. NULL
+    keys match each other.
+    """
+    group_cols = list(group_cols)
+    schema = df.select(*group_cols).schema
+    hot = df.sparkSession.createDataFrame(keys, schema).select(
+        *[F.col(c).alias(f"_hot_{c}") for c in group_cols]
     )
     hot_b = F.broadcast(hot)
     cond = None
@@ -72,8 +79,11 @@ def row_number_in_groups(
     """Add `out`: 1, 2, 3, ... within each group in the given order."""
     group_cols = list(group_cols)
     order_cols = list(order_cols)
-    ordinary, heavy = split_hot_groups(df, group_cols, hot_group_rows)
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
+    keys = hot_group_keys(df, group_cols, hot_group_rows)
+    if not keys:
+        return df.withColumn(out, F.row_number().over(w).cast("bigint"))
+    ordinary, heavy = split_hot_groups(df, group_cols, keys)
     numbered = ordinary.withColumn(out, F.row_number().over(w).cast("bigint"))
 
     ranged = _ranged(heavy, group_cols, order_cols, partitions)
@@ -114,8 +124,11 @@ def previous_in_groups(
     the first row."""
     group_cols = list(group_cols)
     value_cols = list(value_cols)
-    ordinary, heavy = split_hot_groups(df, group_cols, hot_group_rows)
     w = Window.partitionBy(*group_cols).orderBy(order_col)
+    keys = hot_group_keys(df, group_cols, hot_group_rows)
+    if not keys:
+        return df.withColumns({prefix + c: F.lag(c).over(w) for c in value_cols})
+    ordinary, heavy = split_hot_groups(df, group_cols, keys)
     plain = ordinary.withColumns({prefix + c: F.lag(c).over(w) for c in value_cols})
 
     ranged = _ranged(heavy, group_cols, [order_col], partitions)
