@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from rowgate import betting
 from rowgate.functions.checks import greater_than, one_of, positive_integer, within_tolerance
 from rowgate.functions.settlement import expected_house_return, expected_payout, formulas_apply
-from rowgate.operators.uniqueness import DEFAULT_BROADCAST_LIMIT_BYTES, flag_repeated
+from rowgate.operators.uniqueness import (
+    DEFAULT_BROADCAST_LIMIT_BYTES,
+    attach_repeat_flag,
+    find_repeated_key_sets,
+)
 
 FLAG_PREFIX = "_fails_"
 
@@ -85,17 +89,15 @@ def with_rule_flags(
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Add the expected values and one internal flag column per rule."""
-    df = flag_repeated(
-        typed, ["bet_id"], flag_column("duplicate_bet_id"),
-        broadcast_limit_bytes=broadcast_limit_bytes,
-    )
-    df = flag_repeated(
-        df,
-        ["customer_id", "bet_num"],
-        flag_column("duplicate_customer_bet_num"),
-        eligible=pair_eligible(tolerance),
-        broadcast_limit_bytes=broadcast_limit_bytes,
+    by_id, by_pair = find_repeated_key_sets(
+        typed,
+        [
+            (["bet_id"], flag_column("duplicate_bet_id"), None),
+            (["customer_id", "bet_num"], flag_column("duplicate_customer_bet_num"), pair_eligible(tolerance)),
+        ],
     )
+    df = attach_repeat_flag(typed, by_id, None, broadcast_limit_bytes)
+    df = attach_repeat_flag(df, by_pair, pair_eligible(tolerance), broadcast_limit_bytes)
     df = with_expected_values(df)
     rules = row_rules(tolerance)
     return df.withColumns({flag_column(name): expr for name, expr in rules.items()})

@@ -48,41 +48,62 @@ def _key_bytes(columns: Sequence[str], dtypes: dict[str, str]) -> Column:
     return total + F.lit(16)
 
 
-def find_repeated_keys(
-    df: DataFrame,
-    key_columns: Sequence[str],
-    flag: str,
-    eligible: Column | None = None,
-) -> RepeatedKeys:
-    """Count keys among eligible rows and keep those occurring twice or more.
-
-    The result is persisted and measured in one job, so the join back neither
-    recomputes it nor guesses its size. Rows with a NULL in the key are counted
-    together: if there are two or more, `null_key_repeats` is true.
-    """
-    key_columns = tuple(key_columns)
+def _repeated(df: DataFrame, key_columns: tuple[str, ...], eligible: Column | None) -> DataFrame:
     src = df if eligible is None else df.filter(eligible)
     counted = src.groupBy(*key_columns).agg(F.count(F.lit(1)).alias("_copies"))
-    repeated = counted.filter(F.col("_copies") > 1)
-    dtypes = dict(repeated.dtypes)
     any_null = F.lit(False)
     for c in key_columns:
         any_null = any_null | F.col(c).isNull()
-    repeated = repeated.withColumn("_null_key", any_null).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = (
-        repeated.agg(
+    return counted.filter(F.col("_copies") > 1).withColumn("_null_key", any_null)
+
+
+def find_repeated_key_sets(
+    df: DataFrame, specs: Sequence[tuple[Sequence[str], str, Column | None]]
+) -> list[RepeatedKeys]:
+    """Repeated keys for several (key columns, flag, eligible) specs at once.
+
+    Each key set is persisted, and all of them are measured in one job, so
+    the joins back neither recompute them nor guess their size. Rows with a
+    NULL in the key are counted together: two or more set `null_key_repeats`.
+    """
+    sets = []
+    stats = None
+    for i, (key_columns, flag, eligible) in enumerate(specs):
+        key_columns = tuple(key_columns)
+        repeated = _repeated(df, key_columns, eligible).persist(StorageLevel.MEMORY_AND_DISK)
+        dtypes = dict(repeated.dtypes)
+        measured = repeated.agg(
+            F.lit(i).alias("spec"),
             F.sum(F.when(~F.col("_null_key"), _key_bytes(key_columns, dtypes))).alias("bytes"),
             F.count_if(F.col("_null_key")).alias("null_groups"),
-        ).first()
-    )
-    keys = repeated.filter(~F.col("_null_key")).select(*key_columns, F.lit(True).alias(flag))
-    return RepeatedKeys(
-        keys=keys,
-        key_columns=key_columns,
-        flag=flag,
-        estimated_bytes=int(stats["bytes"] or 0),
-        null_key_repeats=bool(stats["null_groups"]),
-    )
+        )
+        stats = measured if stats is None else stats.unionByName(measured)
+        sets.append((key_columns, flag, repeated))
+    by_spec = {r["spec"]: r for r in stats.collect()}
+    out = []
+    for i, (key_columns, flag, repeated) in enumerate(sets):
+        keys = repeated.filter(~F.col("_null_key")).select(*key_columns, F.lit(True).alias(flag))
+        out.append(
+            RepeatedKeys(
+                keys=keys,
+                key_columns=key_columns,
+                flag=flag,
+                estimated_bytes=int(by_spec[i]["bytes"] or 0),
+                null_key_repeats=bool(by_spec[i]["null_groups"]),
+            )
+        )
+    return out
+
+
+def find_repeated_keys(
+    df: DataFrame,
+    key_columns: Sequence[str],
+    flag: str,
+    eligible: Column | None = None,
+) -> RepeatedKeys:
+    """Keys occurring twice or more among eligible rows (see
+    `find_repeated_key_sets`)."""
+    return find_repeated_key_sets(df, [(key_columns, flag, eligible)])[0]
 
 
 def attach_repeat_flag(
