@@ -18,9 +18,27 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A small file with one row group is scanned by one task, which would then
+    parse and check every row alone. Large inputs arrive in many splits and
+    pass through untouched, so this adds no shuffle at scale.
+    """
+    spark = df.sparkSession
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A Parquet table by name."""
-    return spark.read.parquet(table_path(folder, name))
+    """A Parquet table by name, spread over the cores when it is small."""
+    return spread_small_input(spark.read.parquet(table_path(folder, name)))
 
 
 def read_bet_feed(spark: SparkSession, folder: str) -> DataFrame:
