@@ -117,3 +117,13 @@ def validate_then_features(
     valid bets read back without checking them again."""
     _, outputs = validate_and_write(coerce_bets(raw), output_dir)
     return feature_job(raw.sparkSession, outputs.valid_path, output_dir, generated_at)
+
+
+def csv_file_validation_job(
+    spark: SparkSession, csv_path: str, output_dir: str, strict: bool = True
+) -> DataFrame:
+    """Validation of bet CSV files on storage, read by header name with the
+    missing-value tokens; long rows refuse the read in strict mode."""
+    from rowgate.sources.csv_files import read_text_csv
+
+    return validation_job(read_text_csv(spark, csv_path, strict=strict), output_dir)
