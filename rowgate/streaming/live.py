@@ -8,10 +8,9 @@ neither lost nor counted twice.
 
 `start_hourly_stream` counts bets per hour of bet time. A row is late when it
 arrives more than `lateness` after its bet time; late rows are counted apart
-and never added to the on-time totals. Partial counts of each micro-batch are
-stored under the micro-batch id; an hour is published once the latest arrival
-seen is more than `lateness` past the end of the hour, when it can no longer
-receive an on-time row.
+and never added to the on-time totals. Spark's streaming state holds the
+hourly totals; each micro-batch publishes them as a new version and emits
+the hours that can no longer receive an on-time row, each hour once.
 """
 
 from __future__ import annotations
@@ -67,16 +66,29 @@ def start_validation_stream(
 
 
 class HourlyBetCounts:
-    """Per-hour on-time and late bet counts, kept batch by batch."""
+    """Per-hour on-time and late bet counts kept by Spark's streaming state.
+
+    The hourly totals are a streaming aggregation in complete mode: Spark's
+    state store holds one row per hour (bounded by the time span of the feed,
+    not by its volume) and restores it from the checkpoint on restart. Every
+    micro-batch hands the complete hourly table to `publish`, which writes it
+    as version `epoch`, then the hours that closed with that batch, then a
+    commit marker. A replayed micro-batch rewrites the same paths, so a stop
+    at any point neither loses nor double counts rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str, lateness_hours: float = 6.0):
         self.spark = spark
         self.root = root
         self.lateness_us = int(lateness_hours * 3600 * 1_000_000)
 
-    def partials(self, batch: DataFrame) -> DataFrame:
-        """Per-hour counts of one batch; rows without a bet time are ignored."""
-        typed = batch.select(
+    def _path(self, *parts: str) -> str:
+        return os.path.join(self.root, *parts)
+
+    def hourly(self, rows: DataFrame) -> DataFrame:
+        """Per-hour counts of raw feed rows, batch or stream; rows without a
+        bet time are ignored."""
+        typed = rows.select(
             parse_timestamp("bet_datetime").alias("bet_datetime"),
             parse_double("betting_amount").alias("betting_amount"),
             "received_at",
@@ -90,38 +102,83 @@ class HourlyBetCounts:
             F.max("received_at").alias("latest_arrival"),
         )
 
-    def merge(self, batch: DataFrame, batch_id: str) -> None:
-        """Store one batch's partial counts; rewriting the same id replaces them."""
-        path = os.path.join(self.root, "partials", f"batch={batch_id}")
-        self.partials(batch).write.mode("overwrite").parquet(path)
+    def _batch_path(self, kind: str, epoch: int) -> str:
+        return self._path(kind, f"batch-{epoch:012d}")
 
-    def _all(self) -> DataFrame | None:
+    def _markers(self) -> DataFrame | None:
+        """Commit markers, one small row per committed micro-batch."""
         try:
-            return self.spark.read.parquet(os.path.join(self.root, "partials"))
+            return (
+                self.spark.read.schema("epoch BIGINT")
+                .option("recursiveFileLookup", "true")
+                .json(self._path("committed"))
+            )
         except AnalysisException:
             return None
 
+    def _latest_committed(self, below: int | None = None) -> int | None:
+        markers = self._markers()
+        if markers is None:
+            return None
+        if below is not None:
+            markers = markers.filter(F.col("epoch") < F.lit(below))
+        return markers.agg(F.max("epoch")).first()[0]
+
+    def _version(self, epoch: int) -> DataFrame:
+        return self.spark.read.parquet(self._batch_path("versions", epoch))
+
+    def _closed_in(self, table: DataFrame) -> DataFrame:
+        """Hours of a complete hourly table that no later row can reach on time.
+
+        Rows arrive in received_at order, so a later row arrives no earlier
+        than the latest arrival seen; it is late for every hour whose end plus
+        the lateness lies at or before that instant.
+        """
+        latest = table.agg(F.max("latest_arrival")).first()[0]
+        if latest is None:
+            return table.limit(0)
+        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+        margin = F.timestamp_diff("MICROSECOND", end, F.lit(latest).cast("timestamp_ntz"))
+        return table.filter(margin >= F.lit(self.lateness_us))
+
+    def publish(self, table: DataFrame, epoch: int) -> None:
+        """Store the complete hourly table of one micro-batch and emit the
+        hours it closed; rewriting the same epoch replaces its files."""
+        if self._latest_committed(below=epoch + 1) == epoch:
+            return
+        previous = self._latest_committed(below=epoch)
+        table.write.mode("overwrite").parquet(self._batch_path("versions", epoch))
+        closed = self._closed_in(self._version(epoch))
+        if previous is not None:
+            before = self._closed_in(self._version(previous)).select("window_start")
+            closed = closed.join(before, "window_start", "left_anti")
+        closed.select(
+            "window_start",
+            "bets",
+            "total_betting_amount",
+            F.lit(epoch).cast("bigint").alias("closed_in_epoch"),
+        ).write.mode("overwrite").parquet(self._batch_path("closed", epoch))
+        self.spark.range(1).select(F.lit(epoch).cast("bigint").alias("epoch")).write.mode(
+            "overwrite"
+        ).json(self._batch_path("committed", epoch))
+
     def totals(self) -> DataFrame | None:
-        """Counts per hour over every stored batch."""
-        parts = self._all()
-        if parts is None:
+        """Counts per hour as of the latest committed micro-batch."""
+        latest = self._latest_committed()
+        if latest is None:
             return None
-        return parts.groupBy("window_start").agg(
-            F.sum("bets").cast("bigint").alias("bets"),
-            F.sum("late_bets").cast("bigint").alias("late_bets"),
-            F.sum("total_betting_amount").alias("total_betting_amount"),
-        )
+        return self._version(latest).select("window_start", "bets", "late_bets", "total_betting_amount")
 
     def closed(self) -> DataFrame | None:
-        """Hours that can no longer receive an on-time row."""
-        parts = self._all()
-        if parts is None:
+        """Every hour emitted as closed, with its on-time figures and the
+        micro-batch that closed it; files of an uncommitted batch are left out."""
+        markers = self._markers()
+        if markers is None:
             return None
-        latest = parts.agg(F.max("latest_arrival")).first()[0]
-        totals = self.totals()
-        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-        limit = F.timestamp_diff("MICROSECOND", end, F.lit(latest).cast("timestamp_ntz"))
-        return totals.filter(limit > F.lit(self.lateness_us))
+        emitted = self.spark.read.option("recursiveFileLookup", "true").parquet(self._path("closed"))
+        return emitted.join(
+            markers, emitted["closed_in_epoch"] == markers["epoch"], "left_semi"
+        )
 
 
 def start_hourly_stream(
@@ -132,9 +189,10 @@ def start_hourly_stream(
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Keep per-hour bet counts current as feed files land."""
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        counts.merge(batch, f"epoch{epoch:08d}")
-
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+    writer = (
+        counts.hourly(stream)
+        .writeStream.outputMode("complete")
+        .foreachBatch(lambda table, epoch: counts.publish(table, epoch))
+        .option("checkpointLocation", checkpoint_dir)
+    )
     return _trigger(writer, available_now, interval).start()
