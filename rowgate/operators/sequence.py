@@ -10,6 +10,12 @@ plain window. Hot groups are range-partitioned on
 per-range counts, so every task holds a bounded slice. The stitching tables
 have one row per (hot group, range): their size is bounded by the number of
 hot groups, itself at most rows / threshold, so they are broadcast.
+
+The size check and the numbering both read their input. Rather than
+computing an expensive upstream plan (scan, parsing, validation joins) twice,
+the operators first write the few columns they get to the session's shared
+folder and read that copy back (`cut_lineage=True`, the default). The copy is
+a lineage cut: a lost executor costs re-reading it, not the upstream plan.
 """
 
 from __future__ import annotations
@@ -22,6 +28,15 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_GROUP_ROWS = 200_000
 
 
+def written_copy(df: DataFrame, job: str = "sequence-input") -> DataFrame:
+    """`df` written once as Parquet to a fresh shared folder and read back."""
+    from rowgate.plans.outputs import fresh_output_dir
+
+    path = fresh_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def hot_group_keys(df: DataFrame, group_cols: Sequence[str], hot_group_rows: int) -> list[tuple]:
     """Keys of groups with more than `hot_group_rows` rows.
 
@@ -75,8 +90,11 @@ def row_number_in_groups(
     out: str,
     hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
     partitions: int | None = None,
+    cut_lineage: bool = True,
 ) -> DataFrame:
     """Add `out`: 1, 2, 3, ... within each group in the given order."""
+    if cut_lineage:
+        df = written_copy(df)
     group_cols = list(group_cols)
     order_cols = list(order_cols)
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
@@ -118,10 +136,13 @@ def previous_in_groups(
     prefix: str = "prev_",
     hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
     partitions: int | None = None,
+    cut_lineage: bool = True,
 ) -> DataFrame:
     """Add `prefix + c` for each value column: its value on the previous row of
     the group by `order_col` (which must be distinct within a group); NULL on
     the first row."""
+    if cut_lineage:
+        df = written_copy(df)
     group_cols = list(group_cols)
     value_cols = list(value_cols)
     w = Window.partitionBy(*group_cols).orderBy(order_col)
