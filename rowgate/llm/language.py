@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rowgate.llm.shared import broadcast_if_few, stored, text_slices
 
 BUCKETS = 1 << 13
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 MOST_TRIGRAMS = 200  # trigrams of a text overlap, so a long text is not as sure as its length says
 DECLARED_RIGHT = 0.9
 SMOOTHING_ROWS = 10.0

@@ -122,7 +122,7 @@ def pack_documents(
                 keys.append(part.column("key"))
                 ids += [x + end for x in own.encode([t or "" for t in part.column("text").to_pylist()])]
                 held += part.nbytes
-                if len(ids) >= BLOCK_DOCUMENTS or held >= 8 * SLICE_BYTES:
+                if len(ids) >= BLOCK_DOCUMENTS or held >= 32 * SLICE_BYTES:
                     yield block()
                     keys, ids, held = [], [], 0
         if ids:

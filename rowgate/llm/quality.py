@@ -134,7 +134,7 @@ def score_documents(df: DataFrame, model: QualityModel, text: str = "text", key:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = QualityModel(*shared.value)
         for batch in batches:
-            for part in text_slices(batch, "text", 4_000_000):
+            for part in text_slices(batch, "text", 1_000_000):
                 scores = [own.score(t) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(scores)], ["key", "score"])
 

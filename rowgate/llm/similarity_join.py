@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from rowgate.llm.components import components
 from rowgate.llm.shared import broadcast_if_few, group_bounds, sorted_groups, stored, text_slices
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 BITMAP_BITS = 2048
 BLOCK_TEXTS = 4096
 SMALL_BLOCK = 32

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rowgate.llm.shared import broadcast_if_few, stored, text_slices
 from rowgate.llm.tokens import slice_hashes
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 WORDS_PER_CHUNK = 5
 PASSAGE_WORDS = 50
 MOST_COUNTED = 1023

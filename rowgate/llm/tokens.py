@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 
 from rowgate.llm.shared import text_slices
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 CACHED_PIECES = 400_000
 LONG_PIECE_BYTES = 48
 
