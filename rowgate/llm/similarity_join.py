@@ -29,7 +29,7 @@ from rowgate.llm.components import components
 from rowgate.llm.shared import broadcast_if_few, group_bounds, sorted_groups, stored, text_slices
 
 SLICE_BYTES = 1_000_000
-BITMAP_BITS = 2048
+LEAST_BITS = 2048
 BLOCK_TEXTS = 4096
 SMALL_BLOCK = 32
 FRONTIER = 100_000
@@ -77,21 +77,22 @@ def prefix_length(size: int, least: Fraction) -> int:
     return size - -((-least.numerator * size) // least.denominator) + 1
 
 
-def bitmap(elements: np.ndarray) -> np.ndarray:
-    """One bit for each element, as 64-bit words."""
-    bits = np.zeros(BITMAP_BITS, np.uint8)
-    bits[(elements >> np.uint64(20)) % np.uint64(BITMAP_BITS)] = 1
-    return np.packbits(bits).view(np.uint64)
+def bitmap(elements: np.ndarray) -> bytes:
+    """A bitmap with at least as many bits as there are elements, one set for each element."""
+    size = max(LEAST_BITS, 1 << max(0, len(elements) - 1).bit_length())
+    bits = np.zeros(size, np.uint8)
+    bits[(elements >> np.uint64(20)) % np.uint64(size)] = 1
+    return np.packbits(bits).tobytes()
 
 
 class SignatureTree:
     """Texts in size order under nodes with OR-combined bitmaps and size ranges."""
 
-    def __init__(self, sizes: np.ndarray, bitmaps: np.ndarray, order: np.ndarray):
+    def __init__(self, sizes: np.ndarray, bitmaps: np.ndarray, order: np.ndarray, levels: int = 64):
         slack = sizes - np.bitwise_count(bitmaps).sum(1, dtype=np.int64)
         self.order = order
         self.levels = [(bitmaps[order], sizes[order], sizes[order], slack[order])]
-        while len(self.levels[-1][1]) > 1:
+        while len(self.levels[-1][1]) > 1 and len(self.levels) < levels:
             bits, low, high, slack = self.levels[-1]
             pairs = np.arange(0, len(low), 2)
             self.levels.append((
@@ -134,20 +135,42 @@ class SignatureTree:
 
 
 def candidate_pairs(
+    block: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], least: Fraction
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Possible pairs in each block of neighbouring rows.
+
+    Texts with bitmaps of one length are looked through together, and with them
+    those of the next length that are small enough for a partner among them;
+    the halves of a longer bitmap fold into the shorter.
+    """
+    lengths = np.fromiter(map(len, bitmaps), np.int64, len(bitmaps))
+    for length in np.unique(lengths).tolist():
+        near = (lengths == 2 * length) & (sizes * least.numerator <= 8 * length * least.denominator)
+        rows = np.flatnonzero((lengths == length) | near)
+        own = np.zeros((len(rows), length // 8), np.uint64)
+        for folded in (False, True):
+            at = np.flatnonzero(near[rows] == folded)
+            if len(at):
+                joined = np.frombuffer(b"".join([bitmaps[i] for i in rows[at].tolist()]), np.uint64)
+                own[at] = np.bitwise_or.reduce(joined.reshape(len(at), 1 + folded, -1), axis=1)
+        for a, b in _pairs_in_blocks(group_bounds(block[rows]), sizes[rows], own, least):
+            yield rows[a], rows[b]
+
+
+def _pairs_in_blocks(
     bounds: np.ndarray, sizes: np.ndarray, bitmaps: np.ndarray, least: Fraction
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Possible pairs in each block; a block's rows lie between two of `bounds`.
-    Blocks of a few texts are one leaf each and are looked through together."""
+    """Possible pairs of the rows between each two of `bounds`. Blocks of a few
+    texts are one leaf each and are looked through together."""
     count = np.diff(bounds)
     end = np.repeat(bounds[1:], count)
     row = np.flatnonzero(np.repeat(count, count) <= SMALL_BLOCK)
-    leaf = SignatureTree.__new__(SignatureTree)
-    leaf.levels = [(bitmaps, sizes, sizes, sizes - np.bitwise_count(bitmaps).sum(1, dtype=np.int64))]
+    leaves = SignatureTree(sizes, bitmaps, np.arange(len(sizes)), levels=1)
     for step in range(1, SMALL_BLOCK):
         row = row[row + step < end[row]]
         if not len(row):
             break
-        fit = leaf.possible(0, row, row + step, least)
+        fit = leaves.possible(0, row, row + step, least)
         if fit.any():
             yield row[fit], row[fit] + step
     for block in np.flatnonzero(count > SMALL_BLOCK):
@@ -165,7 +188,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], words: int, least: Fraction) ->
                 sizes.append(len(own))
                 digests.append(blake2b(own.tobytes(), digest_size=16).digest())
                 prefixes.append(own[: prefix_length(len(own), least)].view(np.int64) if len(own) else own.view(np.int64))
-                bitmaps.append(bitmap(own).tobytes())
+                bitmaps.append(bitmap(own))
             offsets = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -183,13 +206,18 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], ["id", "elements"])
 
 
+def _block_numbers(run: pa.Table) -> np.ndarray:
+    """The number of each row's block in a run of whole blocks."""
+    bounds = group_bounds(run.column("block").to_numpy(), run.column("part").to_numpy())
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
 def _with_partner(batches: Iterator[pa.RecordBatch], least: Fraction) -> Iterator[pa.RecordBatch]:
     """The rows that have a possible partner in their block."""
     for run in sorted_groups(batches, ["block", "part"]):
-        bounds = group_bounds(run.column("block").to_numpy(), run.column("part").to_numpy())
-        bits = np.frombuffer(b"".join(run.column("bits").to_pylist()), np.uint64).reshape(run.num_rows, -1)
+        block = _block_numbers(run)
         found = np.zeros(run.num_rows, bool)
-        for a, b in candidate_pairs(bounds, run.column("n").to_numpy(), bits, least):
+        for a, b in candidate_pairs(block, run.column("n").to_numpy(), run.column("bits").to_pylist(), least):
             found[a] = found[b] = True
         yield from run.select(["block", "part", "id"]).filter(pa.array(found)).to_batches()
 
@@ -198,7 +226,6 @@ def _links(batches: Iterator[pa.RecordBatch], least: Fraction) -> Iterator[pa.Re
     """Links of a spanning forest over the similar texts of each block."""
     p, q = least.numerator, least.denominator
     for run in sorted_groups(batches, ["block", "part"]):
-        bounds = group_bounds(run.column("block").to_numpy(), run.column("part").to_numpy())
         sets = [np.frombuffer(x, np.uint64) for x in run.column("elements").to_pylist()]
         sizes = np.fromiter(map(len, sets), np.int64, len(sets))
         root = np.arange(len(sets))
@@ -210,7 +237,7 @@ def _links(batches: Iterator[pa.RecordBatch], least: Fraction) -> Iterator[pa.Re
             return i
 
         found = []
-        for a, b in candidate_pairs(bounds, sizes, np.stack([bitmap(x) for x in sets]), least):
+        for a, b in candidate_pairs(_block_numbers(run), sizes, [bitmap(x) for x in sets], least):
             for i, j in zip(a.tolist(), b.tolist()):
                 x, y = top(i), top(j)
                 if x != y:

@@ -76,7 +76,6 @@ def made_up_copies(seed: int) -> list[str | None]:
 def test_similar_texts_against_all_pairs(spark, monkeypatch):
     for seed, words, least, large in ((1, 4, "0.85", 4096), (2, 5, "0.8", 6)):
         monkeypatch.setattr(similarity_join, "BLOCK_TEXTS", large)
-        monkeypatch.setattr(similarity_join, "SMALL_BLOCK", 8)
         texts = made_up_copies(seed)
         df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n int")
         found = sorted(map(tuple, similarity_join.similar_texts(df, words, least).collect()))
@@ -84,14 +83,16 @@ def test_similar_texts_against_all_pairs(spark, monkeypatch):
     assert similarity_join.similar_texts(df.limit(0)).count() == 0
 
 
-def test_signature_tree_loses_no_pair():
+def test_signature_tree_loses_no_pair(monkeypatch):
+    monkeypatch.setattr(similarity_join, "LEAST_BITS", 64)
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 63, 400).astype(np.uint64)
     sets = [np.unique(rng.choice(base, rng.integers(1, 300))) for _ in range(150)]
     sizes, least = np.array([len(s) for s in sets]), Fraction("0.6")
-    bits = np.stack([similarity_join.bitmap(s) for s in sets])
+    bits = [similarity_join.bitmap(s) for s in sets]
+    assert len({len(b) for b in bits}) > 2
     found = set()
-    for a, b in similarity_join.SignatureTree(sizes, bits, np.argsort(sizes)).pairs(least):
+    for a, b in similarity_join.candidate_pairs(np.zeros(150, int), sizes, bits, least):
         found |= {tuple(sorted(p)) for p in zip(a.tolist(), b.tolist())}
     for i in range(150):
         for j in range(i):
