@@ -29,7 +29,7 @@ from rowgate.llm.components import components
 from rowgate.llm.shared import broadcast_if_few, group_bounds, sorted_groups, stored, text_slices
 
 SLICE_BYTES = 1_000_000
-LEAST_BITS = 2048
+LEAST_BITS = 256
 BLOCK_TEXTS = 4096
 SMALL_BLOCK = 32
 FRONTIER = 100_000
@@ -212,14 +212,57 @@ def _block_numbers(run: pa.Table) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+class _Forest:
+    """Which rows are linked so far; a tree is named after its first row."""
+
+    def __init__(self, rows: int):
+        self.root = np.arange(rows)
+
+    def roots(self) -> np.ndarray:
+        while True:
+            above = self.root[self.root]
+            if (above == self.root).all():
+                return self.root
+            self.root = above
+
+    def apart(self, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The pairs that are in different trees when it is their turn."""
+        roots = self.roots()
+        different = roots[a] != roots[b]
+        for i, j in zip(a[different].tolist(), b[different].tolist()):
+            if self._top(i) != self._top(j):
+                yield i, j
+
+    def join(self, i: int, j: int) -> None:
+        x, y = self._top(i), self._top(j)
+        self.root[max(x, y)] = min(x, y)
+
+    def _top(self, i: int) -> int:
+        while self.root[i] != i:
+            self.root[i] = self.root[self.root[i]]
+            i = self.root[i]
+        return i
+
+
 def _with_partner(batches: Iterator[pa.RecordBatch], least: Fraction) -> Iterator[pa.RecordBatch]:
-    """The rows that have a possible partner in their block."""
+    """The rows that have a possible partner in their block. What possible links
+    join becomes a block of its own, named after its smallest id, so texts that
+    met in many blocks meet in few from here on."""
     for run in sorted_groups(batches, ["block", "part"]):
-        block = _block_numbers(run)
-        found = np.zeros(run.num_rows, bool)
-        for a, b in candidate_pairs(block, run.column("n").to_numpy(), run.column("bits").to_pylist(), least):
-            found[a] = found[b] = True
-        yield from run.select(["block", "part", "id"]).filter(pa.array(found)).to_batches()
+        forest = _Forest(run.num_rows)
+        for a, b in candidate_pairs(
+            _block_numbers(run), run.column("n").to_numpy(), run.column("bits").to_pylist(), least
+        ):
+            for i, j in forest.apart(a, b):
+                forest.join(i, j)
+        roots, ids = forest.roots(), run.column("id").to_numpy()
+        smallest = np.full(run.num_rows, np.iinfo(np.int64).max)
+        np.minimum.at(smallest, roots, ids)
+        found = np.flatnonzero(np.bincount(roots, minlength=run.num_rows)[roots] > 1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(smallest[roots[found]]), pa.array(run.column("part").to_numpy()[found]), pa.array(ids[found])],
+            ["block", "part", "id"],
+        )
 
 
 def _links(batches: Iterator[pa.RecordBatch], least: Fraction) -> Iterator[pa.RecordBatch]:
@@ -228,23 +271,13 @@ def _links(batches: Iterator[pa.RecordBatch], least: Fraction) -> Iterator[pa.Re
     for run in sorted_groups(batches, ["block", "part"]):
         sets = [np.frombuffer(x, np.uint64) for x in run.column("elements").to_pylist()]
         sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-        root = np.arange(len(sets))
-
-        def top(i: int) -> int:
-            while root[i] != i:
-                root[i] = root[root[i]]
-                i = root[i]
-            return i
-
-        found = []
+        forest, found = _Forest(len(sets)), []
         for a, b in candidate_pairs(_block_numbers(run), sizes, [bitmap(x) for x in sets], least):
-            for i, j in zip(a.tolist(), b.tolist()):
-                x, y = top(i), top(j)
-                if x != y:
-                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if q * both >= p * (len(sets[i]) + len(sets[j]) - both):
-                        root[max(x, y)] = min(x, y)
-                        found.append((i, j))
+            for i, j in forest.apart(a, b):
+                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if q * both >= p * (len(sets[i]) + len(sets[j]) - both):
+                    forest.join(i, j)
+                    found.append((i, j))
         if found:
             ids = run.column("id").combine_chunks()
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(side)) for side in zip(*found)], ["a", "b"])
@@ -299,7 +332,7 @@ def similar_texts(
     signed = dealt.join(sketches.select("id", "n", "bits"), "id").select("block", "part", "id", "n", "bits")
     with_partner = stored(
         signed.repartition("block", "part").sortWithinPartitions("block", "part")
-        .mapInArrow(partial(_with_partner, least=share), "block long, part int, id long"),
+        .mapInArrow(partial(_with_partner, least=share), "block long, part int, id long").distinct(),
         "possible-partners",
     )
     wanted = broadcast_if_few(stored(with_partner.select("id").distinct(), "texts-with-partner"))
