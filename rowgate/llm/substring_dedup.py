@@ -88,7 +88,8 @@ def repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id") ->
     rows = df.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
     cuts = rows.filter("key is not null and text is not null").mapInArrow(cut, "key long, digest long, place long")
     first = cuts.groupBy("digest").agg(F.min("key").alias("earlier"), F.max("key").alias("latest"))
-    shared = first.filter("earlier < latest").select("digest", "earlier")
+    # Stored, so that the join deals both sides anew and Spark can split a very common digest.
+    shared = stored(first.filter("earlier < latest").select("digest", "earlier"), "shared-chunks")
     count = lambda shift: F.shiftright("place", shift).bitwiseAND(F.lit(4095))
     copied = cuts.join(shared, "digest").filter("key > earlier").select(
         "key", "earlier", F.shiftright("place", 36).alias("first"), count(24).alias("size"),
