@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowgate.operators.sequence import written_copy
+
 # Broadcast the repeated-key set only below this estimated size.
 DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
@@ -62,15 +63,17 @@ def find_repeated_key_sets(
 ) -> list[RepeatedKeys]:
     """Repeated keys for several (key columns, flag, eligible) specs at once.
 
-    Each key set is persisted, and all of them are measured in one job, so
-    the joins back neither recompute them nor guess their size. Rows with a
+    Each key set is written to a fresh shared folder, and all of them are
+    measured in one job, so the joins back neither recompute them nor guess
+    their size. Nothing stays cached, so a later call sees rows that arrived
+    in between. Rows with a
     NULL in the key are counted together: two or more set `null_key_repeats`.
     """
     sets = []
     stats = None
     for i, (key_columns, flag, eligible) in enumerate(specs):
         key_columns = tuple(key_columns)
-        repeated = _repeated(df, key_columns, eligible).persist(StorageLevel.MEMORY_AND_DISK)
+        repeated = written_copy(_repeated(df, key_columns, eligible), "repeated-keys")
         dtypes = dict(repeated.dtypes)
         measured = repeated.agg(
             F.lit(i).alias("spec"),

@@ -9,6 +9,8 @@ overwrite each other and nothing is deleted.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_SETTING, None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.gettempdir()  # one machine: its own folder is shared by all tasks
     if not root:
         raise ValueError(
             f"Set {OUTPUT_DIR_SETTING} or spark.checkpoint.dir to a folder shared by the cluster"
