@@ -24,14 +24,31 @@ BUCKETS = 1 << 17
 WIDTH = 8
 EPOCHS = 12
 CACHED_WORDS = 300_000
-
-
-def word_features(word: bytes, buckets: int = BUCKETS) -> list[int]:
-    """Buckets of the word and of its character n-grams of 2 to 4 bytes, with
-    marks for its begin and end."""
-    marked = b"<" + word[:40] + b">"
-    grams = {marked[i : i + n] for n in (2, 3, 4) for i in range(len(marked) - n + 1)}
-    return [xxhash.xxh3_64_intdigest(g) % buckets for g in (b"=" + word, *sorted(grams))]
+WORDS_AT_ONCE = 20_000
+
+
+def word_features(words: list[bytes], buckets: int = BUCKETS) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of each word and of its character n-grams of 2 to 4 bytes, with
+    marks for its begin and end, word after word; and where each word's begin."""
+    marked = [b"<" + word[:40] + b">" for word in words]
+    points = np.frombuffer(b"".join(marked), np.uint8).astype(np.uint64)
+    sizes = np.fromiter(map(len, marked), np.int64, len(marked))
+    ends = np.cumsum(sizes)
+    left = np.repeat(ends, sizes) - np.arange(len(points))
+    keys = np.zeros((len(points), 4), np.uint64)
+    used = np.zeros((len(points), 4), bool)
+    gram = points + np.uint64(1)
+    for n in (2, 3, 4):
+        gram[: 1 - n] = gram[: 1 - n] * np.uint64(257) + points[n - 1 :] + np.uint64(1)
+        keys[:, n - 2] = gram
+        used[:, n - 2] = left >= n
+    keys[ends - sizes, 3] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    used[ends - sizes, 3] = True
+    mixed = keys[used] * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    counts = np.add.reduceat(used.sum(axis=1), ends - sizes)
+    return ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64), np.cumsum(counts) - counts
 
 
 class QualityModel:
@@ -39,30 +56,26 @@ class QualityModel:
 
     def __init__(self, vectors: np.ndarray, weights: np.ndarray):
         self.vectors, self.weights = vectors, weights
+        # Each bucket's share in the difference of the two classes.
+        self.margins = vectors @ (weights[:-1, 1] - weights[:-1, 0])
         self.words: dict[bytes, float] = {}
 
-    def score(self, text: str | None) -> float:
-        """Probability from 0 to 1. A text without words gets that of a zero average."""
-        words = (text or "").encode().split()
-        known = self.words
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        margins = self.margins
-        total = 0.0
-        for word in words:
-            margin = known.get(word)
-            if margin is None:
-                margin = known[word] = float(margins[word_features(word, len(margins))].mean())
-            total += margin
+    def score(self, texts: list[bytes | None]) -> np.ndarray:
+        """Probabilities from 0 to 1. A text without words gets that of a zero average."""
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        split = [(text or b"").split() for text in texts]
+        self._learn_margins(list(set().union(*split).difference(self.words)))
+        means = [sum(map(self.words.__getitem__, words)) / max(1, len(words)) for words in split]
         bias = self.weights[-1, 1] - self.weights[-1, 0]
-        return float(1 / (1 + np.exp(-np.clip(total / max(1, len(words)) + bias, -50, 50))))
+        return 1 / (1 + np.exp(-np.clip(np.array(means) + bias, -50, 50)))
 
-    @property
-    def margins(self) -> np.ndarray:
-        """Each bucket's share in the difference of the two classes."""
-        if not hasattr(self, "_margins"):
-            self._margins = self.vectors @ (self.weights[:-1, 1] - self.weights[:-1, 0])
-        return self._margins
+    def _learn_margins(self, words: list[bytes]) -> None:
+        for begin in range(0, len(words), WORDS_AT_ONCE):
+            part = words[begin : begin + WORDS_AT_ONCE]
+            features, begins = word_features(part, len(self.margins))
+            sums = np.add.reduceat(self.margins[features].astype(float), begins)
+            self.words.update(zip(part, (sums / np.diff(begins, append=len(features))).tolist()))
 
 
 def fit(texts: list[str], labels: list[int], buckets: int = BUCKETS, epochs: int = EPOCHS, seed: int = 7) -> QualityModel:
@@ -74,11 +87,13 @@ def fit(texts: list[str], labels: list[int], buckets: int = BUCKETS, epochs: int
     documents = []
     for text in texts:
         words, counts = np.unique(np.array((text or "").encode().split(), object), return_counts=True)
+        new = [word for word in words.tolist() if word not in features]
+        if new:
+            found, begins = word_features(new, buckets)
+            features.update(zip(new, np.split(found.astype(np.int32), begins[1:])))
         ids, shares = [], []
         for word, n in zip(words.tolist(), counts.tolist()):
-            own = features.get(word)
-            if own is None:
-                own = features[word] = np.array(word_features(word, buckets), np.int32)
+            own = features[word]
             ids.append(own)
             shares.append(np.full(len(own), n / len(own)))
         if ids:
@@ -135,7 +150,7 @@ def score_documents(df: DataFrame, model: QualityModel, text: str = "text", key:
         own = QualityModel(*shared.value)
         for batch in batches:
             for part in text_slices(batch, "text", 1_000_000):
-                scores = [own.score(t) for t in part.column("text").to_pylist()]
+                scores = own.score(part.column("text").cast(pa.binary()).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(scores)], ["key", "score"])
 
     kind = df.schema[key].dataType.simpleString()
