@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional point and
 # fraction (or a fraction alone), optional exponent. Java forms such as '10d',
 # hex floats and grouped digits such as '1,250.00' are rejected.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Infinity and NaN spellings accepted in any case.
 POSITIVE_INFINITY_TEXT = ("inf", "+inf", "infinity", "+infinity")
 NEGATIVE_INFINITY_TEXT = ("-inf", "-infinity")
@@ -22,7 +22,7 @@ NAN_TEXT = ("nan", "+nan", "-nan")
 # an optional zone offset that is dropped without conversion.
 ISO_TIMESTAMP = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)?)"
-    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
+    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\z"
 )
 
 # Tokens a CSV reader treats as a missing value, in every column.
@@ -69,12 +69,18 @@ def parse_bigint(text: Column | str) -> Column:
 
     Accepts integers and numbers whose fraction is zero ('22' and '22.0' give
     the same id). Values with a non-zero fraction or outside 64 bits are NULL.
-    The value goes through an exact decimal, so ids above 2^53 keep every digit.
+    Whether there is a fraction is read from the digits and the exponent, so no
+    rounding hides a small one, and ids above 2^53 keep every digit.
     """
     text = _col(text)
-    exact = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("decimal(38,18)"))
-    return F.when(exact == F.floor(exact), exact.try_cast("bigint")).otherwise(
-        F.lit(None).cast("bigint")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^[+-]?([0-9.]+)", 1), r"\.", "")
+    significant = F.regexp_replace(digits, r"0+\z", "")
+    decimals = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1).try_cast("double"), F.lit(0.0))
+    whole = (significant == "") | (F.length(digits) - F.length(significant) - decimals + exponent >= 0)
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint")).when(
+        text.rlike(DECIMAL_NUMBER) & whole,
+        F.when(significant == "", F.lit(0)).otherwise(text.try_cast("decimal(38,0)").try_cast("bigint")),
     )
 
 

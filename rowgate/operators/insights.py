@@ -112,7 +112,11 @@ def exact_repeated_rows(raw: DataFrame) -> DataFrame:
 
 def late_arrivals_by_day(typed_with_arrival: DataFrame, lateness_hours: float = 24.0) -> DataFrame:
     """Per arrival day: rows, rows with a time, late rows, largest delay."""
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("bet_datetime"), F.col("received_at"))
+    # The difference of times without zone is the same in every session time zone.
+    delay = F.col("received_at") - F.col("bet_datetime")
+    day, hour, minute, second = (F.extract(F.lit(part), delay) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    whole_minutes = (day.cast("bigint") * 24 + hour) * 60 + minute
+    delay_us = whole_minutes * 60_000_000 + (second * 1_000_000).cast("bigint")
     limit_us = int(lateness_hours * 3600 * 1_000_000)
     return typed_with_arrival.groupBy(F.to_date("received_at").alias("received_date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),

@@ -98,6 +98,11 @@ def with_rule_flags(
     )
     df = attach_repeat_flag(typed, by_id, None, broadcast_limit_bytes)
     df = attach_repeat_flag(df, by_pair, pair_eligible(tolerance), broadcast_limit_bytes)
+    return with_row_flags(df, tolerance)
+
+
+def with_row_flags(df: DataFrame, tolerance: float = betting.TOLERANCE) -> DataFrame:
+    """Add the expected values and the flags of the rules that look at one row."""
     df = with_expected_values(df)
     rules = row_rules(tolerance)
     return df.withColumns({flag_column(name): expr for name, expr in rules.items()})
@@ -122,8 +127,12 @@ def annotate_with_flags(
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Annotated rows that keep the per-rule flag columns for reporting."""
-    df = with_rule_flags(typed, tolerance, broadcast_limit_bytes)
-    df = df.withColumns(
+    return with_outcome(with_rule_flags(typed, tolerance, broadcast_limit_bytes))
+
+
+def with_outcome(flagged: DataFrame) -> DataFrame:
+    """Add reasons and validity to rows that hold a flag for every rule."""
+    df = flagged.withColumns(
         {betting.INVALID_REASONS: reasons_from_flags(), betting.IS_VALID: valid_from_flags()}
     )
     ordered = list(betting.ANNOTATED_COLUMNS) + [flag_column(r) for r in betting.RULE_NAMES]

@@ -36,6 +36,7 @@ from rowgate.sources.tables import (
     read_typed_feed,
     read_typed_ledger,
 )
+from rowgate.streaming.incremental import FeedHistory
 
 # ---------------------------------------------------------------- inputs
 
@@ -498,29 +499,20 @@ def validate_then_features(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.validate_then_features(read_bet_feed(spark, folder), fresh_output_dir(spark, "pipeline"))
 
 
-
 # ---------------------------------------------------------------- incremental
 
-# Feed files are merged in this many steps of consecutive files.
-MERGE_STEPS = 4
-
-
-def _merged_store(spark: SparkSession, folder: str, job: str):
-    from rowgate.streaming.incremental import merge_feed_files
-    from rowgate.streaming.store import ValidationStore
 
-    feed = read_bet_feed(spark, folder)
-    files = feed.select("feed_file").distinct().count()
-    per_step = max(1, -(-files // MERGE_STEPS))
-    store = ValidationStore(spark, fresh_output_dir(spark, job))
-    return merge_feed_files(feed, store, files_per_step=per_step)
+def _merged_feed(spark: SparkSession, folder: str, job: str) -> FeedHistory:
+    history = FeedHistory(spark, fresh_output_dir(spark, job))
+    history.merge(read_bet_feed(spark, folder))
+    return history
 
 
 def incremental_validation_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Valid table after merging every feed file in arrival order."""
-    return _merged_store(spark, folder, "incremental_validation").current("valid")
+    return select_valid(_merged_feed(spark, folder, "incremental_validation").annotated())
 
 
 def incremental_feature_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature table after upserting touched customers file group by file group."""
-    return _merged_store(spark, folder, "incremental_features").current("features")
+    """Feature table after merging every feed file in arrival order."""
+    return _merged_feed(spark, folder, "incremental_features").features()

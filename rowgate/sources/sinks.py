@@ -21,10 +21,14 @@ REPORT = "validation_report.json"
 FEATURES = "customer_features.parquet"
 
 # CSV options that make values read back equal to the written ones: no
-# whitespace trimming, '"' as escape, and times to the microsecond.
+# whitespace trimming, '"' as escape, a mark for NULL that sets it apart from
+# empty text, line breaks inside quotes, and times to the microsecond.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "nullValue": "\\N",
+    "multiLine": "true",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",

@@ -1,11 +1,15 @@
-"""Merge a bet feed into the validation store one group of feed files at a time.
-
-Files are taken in order of their earliest arrival (ties by name). Step n
-merges the n-th group of `files_per_step` consecutive files. The file-to-step
-plan is computed with Spark (a distributed ranking of one row per file) and
-written into the store once, so a restart follows the same plan: it skips
-every committed step and resumes at the first unmerged file, giving the same
-final tables. With files_per_step=1 every file is its own step.
+"""Merge arriving feed files, and know the tables as they stood after each file.
+
+Files count in the order of their merge, then of their earliest arrival, then
+by name. Whether a row repeats another only changes once: with the first file
+that brings a second row of its key. So each row is kept with its own file's
+place in that order and the places from which its bet id, and its customer and
+bet number, are repeated. One distributed pass over any number of new files
+gives the valid and quarantine tables after every one of them.
+
+A merge takes the files that no earlier merge took, and counts only once its
+last file, the commit marker, is written: after a stop, the next call writes
+the unfinished merge again. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -13,53 +17,152 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from rowgate.operators.sequence import row_number_in_groups
-from rowgate.streaming.store import ValidationStore
+from rowgate import betting
+from rowgate.operators.contract import coerce_bets
+from rowgate.operators.features import customer_features
+from rowgate.operators.rules import (
+    feature_window,
+    flag_column,
+    pair_eligible,
+    with_outcome,
+    with_row_flags,
+)
+from rowgate.operators.sequence import written_copy
+
+PLACE = "place"
+ID_REPEATED = "id_repeated_from"
+PAIR_REPEATED = "pair_repeated_from"
 
 
-def step_plan(feed: DataFrame, files_per_step: int) -> DataFrame:
-    """feed_file, step: files ranked by (earliest received_at, name)."""
-    per_file = feed.groupBy("feed_file").agg(F.min("received_at").alias("_first_at"))
-    ranked = row_number_in_groups(
-        per_file.withColumn("_all", F.lit(0)),
-        ["_all"],
-        [F.col("_first_at"), F.col("feed_file")],
-        "_rank",
-        hot_group_rows=100_000,
+def with_repeat_place(rows: DataFrame, keys: list[str], takes_part: Column, column: str) -> DataFrame:
+    """Add the place from which a row's key is repeated; null if it never is.
+
+    Copies are counted per key and file before they are compared, and rows that
+    take no part stay out of the join.
+    """
+    counted = written_copy(
+        rows.filter(takes_part).groupBy(*keys, PLACE).agg(F.count(F.lit(1)).alias("_copies")), "key-places"
     )
-    return ranked.select(
-        "feed_file", F.floor((F.col("_rank") - 1) / F.lit(files_per_step)).cast("long").alias("step")
+    first = counted.groupBy(*keys).agg(F.min(PLACE).alias("_first"), F.sum("_copies").alias("_all")).filter("_all > 1")
+    second = (
+        counted.join(first, keys)
+        .filter((F.col("_copies") > 1) | (F.col(PLACE) > F.col("_first")))
+        .groupBy(*keys)
+        .agg(F.min(PLACE).alias("_again"))
     )
+    found = rows.filter(takes_part).join(second, keys, "left")
+    found = found.withColumn(column, F.when(F.col("_again").isNotNull(), F.greatest(PLACE, "_again"))).drop("_again")
+    return found.unionByName(rows.filter(~takes_part), allowMissingColumns=True)
+
+
+def with_id_repeat_place(rows: DataFrame) -> DataFrame:
+    """Add the place from which a row's bet id is repeated; null ids repeat each other."""
+    without_id = rows.filter(F.col("bet_id").isNull()).groupBy(PLACE).count().orderBy(PLACE).limit(2).collect()
+    again = [r[PLACE] for r in without_id for _ in range(min(r["count"], 2))][1:2]
+    known = with_repeat_place(rows, ["bet_id"], F.col("bet_id").isNotNull(), ID_REPEATED)
+    if not again:
+        return known
+    return known.withColumn(
+        ID_REPEATED, F.when(F.col("bet_id").isNull(), F.greatest(F.col(PLACE), F.lit(again[0]))).otherwise(F.col(ID_REPEATED))
+    )
+
+
+class FeedHistory:
+    """Bets of all merged feed files, with valid, quarantine and feature tables."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def _path(self, table: str, merge: int) -> str:
+        return os.path.join(self.root, table, f"merge-{merge:08d}")
+
+    def merges(self) -> int:
+        """How many merges are complete."""
+        try:
+            done = self.spark.read.schema("merge BIGINT").option("recursiveFileLookup", "true").json(
+                os.path.join(self.root, "committed")
+            )
+        except AnalysisException:
+            return 0
+        return done.count()
+
+    def _all(self, table: str, merges: int) -> DataFrame:
+        return self.spark.read.parquet(*[self._path(table, n) for n in range(merges)])
+
+    def merged_files(self) -> DataFrame:
+        """feed_file and place of every merged file."""
+        merges = self.merges()
+        if not merges:
+            return self.spark.createDataFrame([], f"feed_file string, {PLACE} string")
+        return self._all("files", merges)
+
+    def merge(self, feed: DataFrame, generated_at: datetime | None = None) -> bool:
+        """Merge the files of `feed` that are not merged yet; False if there are none."""
+        merge = self.merges()
+        new = feed.join(self.merged_files(), "feed_file", "left_anti")
+        arrival = F.min("received_at").cast("string")
+        place = F.concat_ws(" ", F.lit(f"{merge:08d}"), arrival, F.col("feed_file"))
+        new.groupBy("feed_file").agg(place.alias(PLACE)).write.mode("overwrite").parquet(self._path("files", merge))
+        files = self.spark.read.parquet(self._path("files", merge))
+        if merge and files.isEmpty():
+            return False
+        coerce_bets(new.join(files, "feed_file"), keep=[PLACE]).write.mode("overwrite").parquet(self._path("rows", merge))
+        rows = with_id_repeat_place(self._all("rows", merge + 1))
+        rows = with_repeat_place(
+            rows, ["customer_id", "bet_num"], F.coalesce(pair_eligible(), F.lit(False)), PAIR_REPEATED
+        )
+        rows.write.mode("overwrite").parquet(self._path("history", merge))
+        self._write_features(merge, generated_at)
+        self.spark.range(1).select(F.lit(merge).cast("bigint").alias("merge")).write.mode("overwrite").json(
+            self._path("committed", merge)
+        )
+        return True
+
+    def _write_features(self, merge: int, generated_at: datetime | None) -> None:
+        """Renew the features of customers with new bets or newly repeated ones;
+        carry the others over."""
+        history = self.spark.read.parquet(self._path("history", merge))
+        window = feature_window(self._annotated(history, None))
+        if merge:
+            latest = F.greatest(PLACE, ID_REPEATED, PAIR_REPEATED)
+            touched = history.filter(latest >= F.lit(f"{merge:08d}")).select(F.col("customer_id").alias("_touched")).distinct()
+            same = F.col("customer_id").eqNullSafe(F.col("_touched"))
+            kept = self.spark.read.parquet(self._path("features", merge - 1)).join(touched, same, "left_anti")
+            fresh = customer_features(window.join(touched, same, "left_semi"), generated_at=generated_at)
+            features = kept.select(*betting.FEATURE_COLUMNS).unionByName(fresh)
+        else:
+            features = customer_features(window, generated_at=generated_at)
+        features.write.mode("overwrite").parquet(self._path("features", merge))
+
+    @staticmethod
+    def _annotated(history: DataFrame, last: str | None) -> DataFrame:
+        def repeated(column: str) -> Column:
+            return F.col(column).isNotNull() if last is None else F.coalesce(F.col(column) <= F.lit(last), F.lit(False))
+
+        rows = history if last is None else history.filter(F.col(PLACE) <= F.lit(last))
+        flagged = rows.withColumns(
+            {
+                flag_column("duplicate_bet_id"): repeated(ID_REPEATED),
+                flag_column("duplicate_customer_bet_num"): repeated(PAIR_REPEATED),
+            }
+        )
+        return with_outcome(with_row_flags(flagged.drop(PLACE, ID_REPEATED, PAIR_REPEATED)))
 
+    def annotated(self, after: str | None = None) -> DataFrame:
+        """Annotated bets of all merged files, or as they stood after the file `after`."""
+        last = None
+        if after is not None:
+            found = self.merged_files().filter(F.col("feed_file") == F.lit(after)).first()
+            if found is None:
+                raise ValueError(f"{after} is not merged")
+            last = found[PLACE]
+        return self._annotated(self.spark.read.parquet(self._path("history", self.merges() - 1)), last)
 
-def _stored_plan(store: ValidationStore, feed: DataFrame, files_per_step: int) -> DataFrame:
-    path = os.path.join(store.root, "plan")
-    try:
-        return store.spark.read.parquet(path)
-    except AnalysisException:
-        step_plan(feed, files_per_step).write.mode("overwrite").parquet(path)
-        return store.spark.read.parquet(path)
-
-
-def merge_feed_files(
-    feed: DataFrame,
-    store: ValidationStore,
-    files_per_step: int = 1,
-    generated_at: datetime | None = None,
-) -> ValidationStore:
-    """Merge every file of the feed into the store, in arrival order."""
-    plan = _stored_plan(store, feed, files_per_step)
-    last = plan.agg(F.max("step")).first()[0]
-    done = store.merged_batches()
-    for step in range(0 if last is None else last + 1):
-        batch_id = f"step{step:08d}"
-        if batch_id in done:
-            continue
-        files = plan.filter(F.col("step") == step).select("feed_file")
-        batch = feed.join(F.broadcast(files), "feed_file", "left_semi")
-        store.merge(batch, batch_id, generated_at=generated_at)
-    return store
+    def features(self) -> DataFrame:
+        """Features of each customer's first bets over all merged files."""
+        return self.spark.read.parquet(self._path("features", self.merges() - 1))

@@ -16,6 +16,7 @@ the hours that can no longer receive an on-time row, each hour once.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +36,13 @@ FEED_SCHEMA = T.StructType(
 )
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """A stream of raw feed rows from Parquet files landing in a folder,
-    oldest file first."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+    oldest file first; a micro-batch takes all new files or so many."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -80,7 +80,7 @@ class HourlyBetCounts:
     def __init__(self, spark: SparkSession, root: str, lateness_hours: float = 6.0):
         self.spark = spark
         self.root = root
-        self.lateness_us = int(lateness_hours * 3600 * 1_000_000)
+        self.lateness = timedelta(hours=lateness_hours)
 
     def _path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
@@ -93,14 +93,14 @@ class HourlyBetCounts:
             parse_double("betting_amount").alias("betting_amount"),
             "received_at",
         ).filter(F.col("bet_datetime").isNotNull())
-        delay = F.timestamp_diff("MICROSECOND", F.col("bet_datetime"), F.col("received_at"))
-        on_time = delay <= F.lit(self.lateness_us)
-        return typed.groupBy(F.date_trunc("hour", "bet_datetime").alias("window_start")).agg(
+        on_time = F.col("received_at") - F.col("bet_datetime") <= F.lit(self.lateness)
+        counted = typed.groupBy(F.window("bet_datetime", "1 hour").alias("hour")).agg(
             F.count_if(on_time).cast("bigint").alias("bets"),
             F.count_if(~on_time).cast("bigint").alias("late_bets"),
             F.sum(F.when(on_time, F.col("betting_amount"))).alias("total_betting_amount"),
             F.max("received_at").alias("latest_arrival"),
         )
+        return counted.select(F.col("hour.start").alias("window_start"), *counted.columns[1:])
 
     def _batch_path(self, kind: str, epoch: int) -> str:
         return self._path(kind, f"batch-{epoch:012d}")
@@ -134,12 +134,11 @@ class HourlyBetCounts:
         than the latest arrival seen; it is late for every hour whose end plus
         the lateness lies at or before that instant.
         """
-        latest = table.agg(F.max("latest_arrival")).first()[0]
+        latest = table.agg(F.max("latest_arrival").cast("string")).first()[0]
         if latest is None:
             return table.limit(0)
         end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-        margin = F.timestamp_diff("MICROSECOND", end, F.lit(latest).cast("timestamp_ntz"))
-        return table.filter(margin >= F.lit(self.lateness_us))
+        return table.filter(F.lit(latest).cast("timestamp_ntz") - end >= F.lit(self.lateness))
 
     def publish(self, table: DataFrame, epoch: int) -> None:
         """Store the complete hourly table of one micro-batch and emit the

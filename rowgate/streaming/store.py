@@ -42,7 +42,6 @@ MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
         T.StructField("batch", T.StringType()),
-        T.StructField("files", T.ArrayType(T.StringType())),
         T.StructField("rows", T.StringType()),
         T.StructField("valid", T.StringType()),
         T.StructField("quarantine", T.StringType()),
@@ -81,9 +80,6 @@ class ValidationStore:
     def merged_batches(self) -> set[str]:
         return {m["batch"] for m in self.manifest()}
 
-    def merged_files(self) -> set[str]:
-        return {f for m in self.manifest() for f in (m["files"] or [])}
-
     def current(self, table: str) -> DataFrame | None:
         """The current version of 'valid', 'quarantine', 'report' or 'features'."""
         entries = self.manifest()
@@ -97,7 +93,6 @@ class ValidationStore:
         self,
         batch_raw: DataFrame,
         batch_id: str,
-        files: list[str] | None = None,
         generated_at: datetime | None = None,
     ) -> bool:
         """Merge one batch of raw feed rows; False if it was merged before."""
@@ -138,7 +133,6 @@ class ValidationStore:
         entry = {
             "seq": seq,
             "batch": batch_id,
-            "files": list(files or []),
             "rows": rows_path,
             **out,
             "committed_at": datetime.now(timezone.utc).isoformat(),

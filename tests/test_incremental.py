@@ -1,65 +1,71 @@
-"""Incremental merges survive a stop: a rerun resumes and ends equal to a
-full validation."""
+"""Merged feed files give the same tables as a full validation after every
+file, also when files arrive later or a merge is stopped."""
 
 import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowgate.operators.contract import coerce_bets
 from rowgate.operators.features import customer_features
-from rowgate.operators.rules import annotate_with_flags, feature_window, valid_rows
+from rowgate.operators.rules import annotate_bets, annotate_with_flags, drop_flags, feature_window
 from rowgate.plans.outputs import fresh_output_dir
-from rowgate.streaming.incremental import merge_feed_files
-from rowgate.streaming.store import ValidationStore
+from rowgate.streaming.incremental import FeedHistory
 
 
 class Stopped(RuntimeError):
     pass
 
 
-class StopsMidStep(ValidationStore):
-    """A store whose process dies inside the merge of one step, after some of
-    that step's tables are written but before it is committed."""
+class StopsBeforeFeatures(FeedHistory):
+    """Its process dies in a merge after some tables are written."""
 
-    def __init__(self, spark, root, stop_at):
-        super().__init__(spark, root)
-        self.stop_at = stop_at
+    def _write_features(self, *args):
+        raise Stopped()
 
-    def _upsert_features(self, *args, **kwargs):
-        if len(self.manifest()) == self.stop_at:
-            raise Stopped()
-        return super()._upsert_features(*args, **kwargs)
 
+def _rows(df):
+    return sorted(map(str, df.collect()))  # as text, NaN equals NaN
 
-def _close(a, b):
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    return a == b
+
+def _same_features(found, wanted):
+    found = {r.customer_id: tuple(r)[:-1] for r in found.collect()}
+    wanted = {r.customer_id: tuple(r)[:-1] for r in wanted.collect()}
+    assert found.keys() == wanted.keys()
+    for customer, row in wanted.items():
+        for a, b in zip(found[customer], row):
+            assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if isinstance(b, float) else a == b, customer
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_merge_resumes_after_a_stop(spark, data_dir, folder):
+def test_merges_match_a_full_validation(spark, data_dir, folder):
     feed = spark.read.parquet(os.path.join(data_dir, folder, "bet_feed.parquet"))
-    files = feed.select("feed_file").distinct().count()
-    per_step = max(1, -(-files // 4))
+    order = feed.groupBy("feed_file").agg(F.min("received_at").alias("at")).orderBy("at", "feed_file")
+    files = [r.feed_file for r in order.collect()]
+    half = len(files) // 2
     root = fresh_output_dir(spark, "merge_restart")
 
+    early = feed.filter(F.col("feed_file").isin(files[:half]))
+    assert FeedHistory(spark, root).merge(early)
     with pytest.raises(Stopped):
-        merge_feed_files(feed, StopsMidStep(spark, root, stop_at=2), files_per_step=per_step)
-    assert len(ValidationStore(spark, root).manifest()) == 2
-
-    store = merge_feed_files(feed, ValidationStore(spark, root), files_per_step=per_step)
-    steps = [m["batch"] for m in store.manifest()]
-    assert steps == sorted(set(steps)) and len(steps) == -(-files // per_step)
-
-    annotated = annotate_with_flags(coerce_bets(feed))
-    want = sorted(map(tuple, valid_rows(annotated).collect()), key=str)
-    got = sorted(map(tuple, store.current("valid").collect()), key=str)
-    assert got == want
-
-    f_want = {r.customer_id: tuple(r)[:-1] for r in customer_features(feature_window(annotated)).collect()}
-    f_got = {r.customer_id: tuple(r)[:-1] for r in store.current("features").collect()}
-    assert f_got.keys() == f_want.keys()
-    for k, row in f_want.items():
-        assert all(_close(a, b) for a, b in zip(f_got[k], row)), k
+        StopsBeforeFeatures(spark, root).merge(feed)
+    history = FeedHistory(spark, root)
+    assert {r.feed_file for r in history.merged_files().collect()} == set(files[:half])
+    assert history.merge(feed)
+    assert not history.merge(feed)
+    assert {r.feed_file for r in history.merged_files().collect()} == set(files)
+
+    for last in (0, half // 2, half, len(files) - 2):
+        so_far = coerce_bets(feed.filter(F.col("feed_file").isin(files[: last + 1])))
+        assert _rows(drop_flags(history.annotated(after=files[last]))) == _rows(annotate_bets(so_far))
+    whole = annotate_with_flags(coerce_bets(feed))
+    assert _rows(history.annotated()) == _rows(whole)
+    _same_features(history.features(), customer_features(feature_window(whole)))
+
+
+def test_an_empty_feed_gives_empty_tables(spark, data_dir):
+    feed = spark.read.parquet(os.path.join(data_dir, "odd", "bet_feed.parquet")).limit(0)
+    history = FeedHistory(spark, fresh_output_dir(spark, "merge_empty"))
+    history.merge(feed)
+    assert history.annotated().count() == 0 and history.features().count() == 0
