@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowgate import betting
@@ -191,6 +191,62 @@ def feature_cohorts_by_month(features: DataFrame) -> DataFrame:
     )
 
 
+DRIFT_FEATURES = (
+    "bets_used",
+    "total_betting_amount",
+    "mean_betting_amount",
+    "mean_price",
+    "pct_racing",
+    "pct_cash",
+    "pct_return",
+    "total_payout",
+    "total_house_return",
+)
+
+
+def feature_drift_by_month(features: DataFrame, errors: float = 3.0) -> DataFrame:
+    """Each monthly cohort's feature means beside those of the month before.
+
+    A feature has shifted when its mean moved by more than `errors` standard
+    errors. NULL, NaN and infinite values are left out. Only the monthly
+    figures, one row per month and feature, go through the window.
+    """
+    pairs = ", ".join(f"'{f}', CAST(`{f}` AS DOUBLE)" for f in DRIFT_FEATURES)
+    monthly = (
+        features.filter(F.col("customer_id").isNotNull())
+        .withColumn("cohort_month", F.trunc(F.to_date("first_bet_datetime"), "month"))
+        .selectExpr("cohort_month", f"stack({len(DRIFT_FEATURES)}, {pairs}) AS (feature, value)")
+        .filter(F.abs("value") < F.lit(float("inf")))
+        .groupBy("cohort_month", "feature")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("customers"),
+            F.avg("value").alias("mean"),
+            F.var_samp("value").alias("_variance"),
+        )
+    )
+    earlier = F.lag(F.struct("cohort_month", "customers", "mean", "_variance")).over(
+        Window.partitionBy("feature").orderBy("cohort_month")
+    )
+    compared = monthly.withColumn("_earlier", earlier).withColumn(
+        "_before", F.when(F.col("_earlier.cohort_month") == F.add_months("cohort_month", -1), F.col("_earlier"))
+    )
+    error = F.sqrt(
+        F.col("_variance") / F.col("customers") + F.col("_before._variance") / F.col("_before.customers")
+    )
+    change = F.col("mean") - F.col("_before.mean")
+    in_errors = F.when(error > 0, change / error)
+    return compared.select(
+        "cohort_month",
+        "feature",
+        "customers",
+        "mean",
+        F.col("_before.mean").alias("previous_mean"),
+        change.alias("change"),
+        in_errors.alias("change_in_errors"),
+        F.coalesce(F.abs(in_errors) > F.lit(errors), F.lit(False)).alias("shifted"),
+    )
+
+
 def features_with_window_health(
     annotated: DataFrame,
     size: int = betting.WINDOW_SIZE,

@@ -137,6 +137,16 @@ def settlement_totals_by_segment(valid: DataFrame) -> DataFrame:
     )
 
 
+def customer_lifetime_settlement(valid: DataFrame) -> DataFrame:
+    """Totals of each customer's valid bets, whatever their number; NULL customers form one group."""
+    return valid.groupBy("customer_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("bets"),
+        F.sum("betting_amount").alias("total_betting_amount"),
+        F.sum("payout").alias("total_payout"),
+        F.sum("house_return").alias("total_house_return"),
+    )
+
+
 def daily_house_return(valid: DataFrame) -> DataFrame:
     """Valid bets per day: turnover, payouts, house result and margin."""
     per = valid.groupBy(bet_date().alias("bet_date")).agg(

@@ -337,6 +337,11 @@ def feature_cohorts_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return features.feature_cohorts_by_month(_features_feed(spark, folder))
 
 
+def feature_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly feature means compared with the month before."""
+    return features.feature_drift_by_month(_features_feed(spark, folder))
+
+
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Behaviour segment of every real customer from its features."""
     feats = _features_feed(spark, folder).filter(F.col("customer_id").isNotNull())
@@ -395,6 +400,11 @@ def settlement_totals_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     return insights.settlement_totals_by_segment(_valid_feed(spark, folder))
 
 
+def customer_lifetime_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Stakes, payouts and house return of each customer over all valid bets."""
+    return insights.customer_lifetime_settlement(_valid_feed(spark, folder))
+
+
 def daily_house_return(spark: SparkSession, folder: str) -> DataFrame:
     """Daily turnover, payouts and house result from valid bets."""
     return insights.daily_house_return(_valid_feed(spark, folder))

@@ -345,6 +345,10 @@ SELECT category, stake_type, bet_result, count(*)::BIGINT AS bets,
        count(DISTINCT customer_id)::BIGINT AS customers, sum(betting_amount) AS total_betting_amount,
        sum(payout) AS total_payout, sum(house_return) AS total_house_return
 FROM a WHERE is_valid GROUP BY 1, 2, 3"""
+CUSTOMER_LIFETIME_SETTLEMENT_SQL = f"""{_A}
+SELECT customer_id, count(*)::BIGINT AS bets, sum(betting_amount) AS total_betting_amount,
+       sum(payout) AS total_payout, sum(house_return) AS total_house_return
+FROM a WHERE is_valid GROUP BY 1"""
 DAILY_HOUSE_RETURN_SQL = f"""{_A}
 SELECT CAST(bet_datetime AS DATE) AS bet_date, count(*)::BIGINT AS bets,
        count(DISTINCT customer_id)::BIGINT AS customers, sum(betting_amount) AS total_betting_amount,

@@ -43,6 +43,7 @@ CASES = {
     "exact_repeated_rows": ref.EXACT_REPEATED_ROWS_SQL,
     "late_arrivals_by_day": ref.LATE_ARRIVALS_BY_DAY_SQL,
     "settlement_totals_by_segment": ref.SETTLEMENT_TOTALS_BY_SEGMENT_SQL,
+    "customer_lifetime_settlement": ref.CUSTOMER_LIFETIME_SETTLEMENT_SQL,
     "daily_house_return": ref.DAILY_HOUSE_RETURN_SQL,
     "validate_typed_bets": ref.TYPED_LEDGER_REPORT_SQL,
     "typed_quarantine_rows": ref.TYPED_QUARANTINE_ROWS_SQL,
