@@ -15,11 +15,7 @@ from pyspark.sql import functions as F
 
 from rowgate import betting
 from rowgate.operators.rules import in_feature_window, in_health_window
-from rowgate.operators.sequence import (
-    DEFAULT_HOT_GROUP_ROWS,
-    previous_in_groups,
-    row_number_in_groups,
-)
+from rowgate.operators.sequence import previous_in_groups, running_totals
 
 
 def generation_instant(at: datetime | None = None) -> Column:
@@ -107,18 +103,19 @@ def twentieth_bet_datetime(window_rows: DataFrame, size: int = betting.WINDOW_SI
     return window_rows.groupBy("customer_id").agg(nth_bet_time(size).alias("twentieth_bet_datetime"))
 
 
-def valid_bet_order(
-    window_rows: DataFrame, hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS
-) -> DataFrame:
-    """Number each customer's window rows 1, 2, 3, ... by bet_num, then time."""
+def valid_bet_order(window_rows: DataFrame) -> DataFrame:
+    """Number each customer's window rows 1, 2, 3, ... by bet_num, then time.
+
+    A known customer has one valid row for each bet_num, so a plain window does.
+    Rows without a customer are one group of any size and are numbered in ranges.
+    """
     rows = window_rows.select("customer_id", "bet_num", "bet_datetime")
-    return row_number_in_groups(
-        rows,
-        ["customer_id"],
-        [F.col("bet_num").asc(), F.col("bet_datetime").asc_nulls_last()],
-        "valid_bet_order",
-        hot_group_rows=hot_group_rows,
+    order = [F.col("bet_num").asc(), F.col("bet_datetime").asc_nulls_last()]
+    known = rows.filter(F.col("customer_id").isNotNull()).withColumn(
+        "valid_bet_order", F.row_number().over(Window.partitionBy("customer_id").orderBy(*order)).cast("bigint")
     )
+    unknown = rows.filter(F.col("customer_id").isNull())
+    return known.unionByName(running_totals(unknown, order, {"valid_bet_order": F.lit(1)}))
 
 
 def window_coverage(window_rows: DataFrame, size: int = betting.WINDOW_SIZE) -> DataFrame:
@@ -142,9 +139,7 @@ def window_coverage(window_rows: DataFrame, size: int = betting.WINDOW_SIZE) ->
     )
 
 
-def bet_order_time_conflicts(
-    valid: DataFrame, hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS
-) -> DataFrame:
+def bet_order_time_conflicts(valid: DataFrame) -> DataFrame:
     """Valid bets dated earlier than the customer's previous valid bet by bet_num.
 
     Considers all bet numbers of non-NULL customers, whose bet_num values are
@@ -153,10 +148,7 @@ def bet_order_time_conflicts(
     rows = valid.filter(F.col("customer_id").isNotNull()).select(
         "customer_id", "bet_num", "bet_datetime"
     )
-    with_prev = previous_in_groups(
-        rows, ["customer_id"], "bet_num", ["bet_num", "bet_datetime"], "prev_",
-        hot_group_rows=hot_group_rows,
-    )
+    with_prev = previous_in_groups(rows, "customer_id", "bet_num", ["bet_num", "bet_datetime"])
     return with_prev.filter(F.col("bet_datetime") < F.col("prev_bet_datetime")).select(
         "customer_id", "bet_num", "bet_datetime", "prev_bet_num", "prev_bet_datetime"
     )

@@ -1,21 +1,9 @@
-"""Row numbers and previous-row lookups within groups that may be very large.
+"""Running totals and previous rows that stay bounded in every task.
 
-`row_number()` or `lag()` over `Window.partitionBy(group)` puts each group in
-one task. That is fine for ordinary customers, but one group (a hot customer,
-or the NULL customer) can hold a large share of all rows. These operators
-first find groups above a row threshold with a combining aggregate; when
-there is none, the plain window is the whole plan. Ordinary groups take the
-plain window. Hot groups are range-partitioned on
-(group, order), numbered locally inside each range, and stitched together with
-per-range counts, so every task holds a bounded slice. The stitching tables
-have one row per (hot group, range): their size is bounded by the number of
-hot groups, itself at most rows / threshold, so they are broadcast.
-
-The size check and the numbering both read their input. Rather than
-computing an expensive upstream plan (scan, parsing, validation joins) twice,
-the operators first write the few columns they get to the session's shared
-folder and read that copy back (`cut_lineage=True`, the default). The copy is
-a lineage cut: a lost executor costs re-reading it, not the upstream plan.
+A window over a whole table, or over one customer who holds a large share of
+it, would put all those rows in one task. Here rows are first cut into slices
+that keep their order; windows run inside slices, and a table of a few figures
+for each slice carries results from one slice to the next.
 """
 
 from __future__ import annotations
@@ -25,11 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_GROUP_ROWS = 200_000
+SLICE_WIDTH = 100_000
 
 
 def written_copy(df: DataFrame, job: str = "sequence-input") -> DataFrame:
-    """`df` written once as Parquet to a fresh shared folder and read back."""
+    """`df` written once as Parquet to a fresh shared folder and read back.
+
+    It cuts the lineage: what reads it more than once sees the same rows, and a
+    lost executor costs a read of the copy, not the work before it.
+    """
     from rowgate.plans.outputs import fresh_output_dir
 
     path = fresh_output_dir(df.sparkSession, job)
@@ -37,144 +29,59 @@ def written_copy(df: DataFrame, job: str = "sequence-input") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def hot_group_keys(df: DataFrame, group_cols: Sequence[str], hot_group_rows: int) -> list[tuple]:
-    """Keys of groups with more than `hot_group_rows` rows.
+def running_totals(df: DataFrame, order_by: Sequence[Column], totals: dict[str, Column]) -> DataFrame:
+    """Add, for each entry of `totals`, the sum of its value over all rows up to this one.
 
-    A combining aggregate; at most rows / hot_group_rows keys come back, so
-    collecting them is bounded.
+    The total of `F.lit(1)` is the row number. Rows that tie in `order_by` count
+    one after the other. The range of each row is stored with it, so both reads
+    of the ranges agree.
     """
-    group_cols = list(group_cols)
-    hot = (
-        df.groupBy(*group_cols)
-        .agg(F.count(F.lit(1)).alias("_group_rows"))
-        .filter(F.col("_group_rows") > hot_group_rows)
-        .select(*group_cols)
+    values = {f"_value_{name}": value.cast("bigint") for name, value in totals.items()}
+    rows = written_copy(df.withColumns(values).withColumn("_tie", F.monotonically_increasing_id()))
+    order = [*order_by, F.col("_tie")]
+    ranges = written_copy(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.partitionBy(F.lit(0)).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranges.groupBy("_range")
+        .agg(*[F.sum(f"_value_{name}").alias(f"_sum_{name}") for name in totals])
+        .select("_range", *[F.coalesce(F.sum(f"_sum_{name}").over(before), F.lit(0)).alias(f"_carried_{name}") for name in totals])
     )
-    return [tuple(r) for r in hot.collect()]
-
-
-def split_hot_groups(
-    df: DataFrame, group_cols: Sequence[str], keys: list[tuple]
-) -> tuple[DataFrame, DataFrame]:
-    """(rows of other groups, rows of the given hot groups).
-
-    The hot keys are few (see `hot_group_keys`), so they are broadcast. NULL
-    keys match each other.
-    """
-    group_cols = list(group_cols)
-    schema = df.select(*group_cols).schema
-    hot = df.sparkSession.createDataFrame(keys, schema).select(
-        *[F.col(c).alias(f"_hot_{c}") for c in group_cols]
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranges.withColumns({f"_inside_{name}": F.sum(f"_value_{name}").over(inside) for name in totals})
+    # One row for each range, so never more than there are shuffle partitions.
+    return summed.join(F.broadcast(carried), "_range").select(
+        *df.columns, *[(F.col(f"_carried_{name}") + F.col(f"_inside_{name}")).alias(name) for name in totals]
     )
-    hot_b = F.broadcast(hot)
-    cond = None
-    for c in group_cols:
-        term = df[c].eqNullSafe(hot_b[f"_hot_{c}"])
-        cond = term if cond is None else cond & term
-    ordinary = df.join(hot_b, cond, "left_anti")
-    heavy = df.join(hot_b, cond, "left_semi")
-    return ordinary, heavy
-
-
-def _ranged(df: DataFrame, group_cols, order_cols, partitions: int | None) -> DataFrame:
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartitionByRange(n, *group_cols, *order_cols).withColumn(
-        "_range", F.spark_partition_id()
-    )
-
-
-def row_number_in_groups(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[Column | str],
-    out: str,
-    hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
-    partitions: int | None = None,
-    cut_lineage: bool = True,
-) -> DataFrame:
-    """Add `out`: 1, 2, 3, ... within each group in the given order."""
-    if cut_lineage:
-        df = written_copy(df)
-    group_cols = list(group_cols)
-    order_cols = list(order_cols)
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    keys = hot_group_keys(df, group_cols, hot_group_rows)
-    if not keys:
-        return df.withColumn(out, F.row_number().over(w).cast("bigint"))
-    ordinary, heavy = split_hot_groups(df, group_cols, keys)
-    numbered = ordinary.withColumn(out, F.row_number().over(w).cast("bigint"))
-
-    ranged = _ranged(heavy, group_cols, order_cols, partitions)
-    local = ranged.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy("_range", *group_cols).orderBy(*order_cols)),
-    )
-    sizes = ranged.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-    offsets = F.broadcast(
-        offsets.select(*[F.col(c).alias(f"_o_{c}") for c in group_cols], F.col("_range").alias("_o_range"), "_offset")
-    )
-    cond = local["_range"] == offsets["_o_range"]
-    for c in group_cols:
-        cond = cond & local[c].eqNullSafe(offsets[f"_o_{c}"])
-    stitched = (
-        local.join(offsets, cond, "inner")
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .select(*df.columns, out)
-    )
-    return numbered.select(*df.columns, out).unionByName(stitched)
 
 
 def previous_in_groups(
     df: DataFrame,
-    group_cols: Sequence[str],
+    group: str,
     order_col: str,
     value_cols: Sequence[str],
     prefix: str = "prev_",
-    hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
-    partitions: int | None = None,
-    cut_lineage: bool = True,
+    slice_width: float = SLICE_WIDTH,
 ) -> DataFrame:
-    """Add `prefix + c` for each value column: its value on the previous row of
-    the group by `order_col` (which must be distinct within a group); NULL on
-    the first row."""
-    if cut_lineage:
-        df = written_copy(df)
-    group_cols = list(group_cols)
-    value_cols = list(value_cols)
-    w = Window.partitionBy(*group_cols).orderBy(order_col)
-    keys = hot_group_keys(df, group_cols, hot_group_rows)
-    if not keys:
-        return df.withColumns({prefix + c: F.lag(c).over(w) for c in value_cols})
-    ordinary, heavy = split_hot_groups(df, group_cols, keys)
-    plain = ordinary.withColumns({prefix + c: F.lag(c).over(w) for c in value_cols})
+    """Add `prefix + c` for each value column: its value on the group's previous
+    row by `order_col`; NULL on the first.
 
-    ranged = _ranged(heavy, group_cols, [order_col], partitions)
-    lw = Window.partitionBy("_range", *group_cols).orderBy(order_col)
-    local = ranged.withColumns({"_lp_" + c: F.lag(c).over(lw) for c in value_cols}).withColumn(
-        "_is_first", F.row_number().over(lw) == 1
-    )
-    ends = ranged.groupBy(*group_cols, "_range").agg(
-        *[F.max_by(c, order_col).alias("_last_" + c) for c in value_cols]
+    `order_col` is a sequence number: distinct within a group, so a slice of it
+    holds a bounded number of rows. The last row of each slice is also put into
+    the group's next one, where it only serves as the row before the first.
+    """
+    rows = written_copy(df).withColumn("_slice", F.floor(F.col(order_col) / F.lit(float(slice_width))))
+    last = rows.groupBy(group, "_slice").agg(
+        F.max_by(F.struct(order_col, *[F.col(c).alias(f"_value_{c}") for c in value_cols]), order_col).alias("_last")
     )
-    ew = Window.partitionBy(*group_cols).orderBy("_range")
-    ends = ends.select(
-        *[F.col(c).alias(f"_e_{c}") for c in group_cols],
-        F.col("_range").alias("_e_range"),
-        *[F.lag("_last_" + c).over(ew).alias("_ep_" + c) for c in value_cols],
+    following = F.lead("_slice").over(Window.partitionBy(group).orderBy("_slice"))
+    carried = (
+        last.withColumn("_slice", following)
+        .filter(F.col("_slice").isNotNull())
+        .select(group, "_slice", "_last.*", F.lit(True).alias("_carried"))
     )
-    ends = F.broadcast(ends)
-    cond = local["_range"] == ends["_e_range"]
-    for c in group_cols:
-        cond = cond & local[c].eqNullSafe(ends[f"_e_{c}"])
-    stitched = local.join(ends, cond, "inner").withColumns(
-        {
-            prefix + c: F.when(F.col("_is_first"), F.col("_ep_" + c)).otherwise(F.col("_lp_" + c))
-            for c in value_cols
-        }
+    own = rows.withColumns({f"_value_{c}": F.col(c) for c in value_cols}).withColumn("_carried", F.lit(False))
+    order = Window.partitionBy(group, "_slice").orderBy(order_col)
+    found = own.unionByName(carried, allowMissingColumns=True).withColumns(
+        {prefix + c: F.lag(f"_value_{c}").over(order) for c in value_cols}
     )
-    cols = [*df.columns, *[prefix + c for c in value_cols]]
-    return plain.select(*cols).unionByName(stitched.select(*cols))
+    return found.filter(~F.col("_carried")).select(*df.columns, *[prefix + c for c in value_cols])

@@ -1,36 +1,43 @@
-"""Row numbers and previous rows within groups, hot groups included, against a
-plain window as brute force."""
-
-import random
+"""Running totals and previous rows over sliced tables equal a plain window."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rowgate.operators.sequence import previous_in_groups, row_number_in_groups
+from rowgate.operators.sequence import previous_in_groups, running_totals
+
+
+def _different(found, wanted):
+    return found.exceptAll(wanted).count() + wanted.exceptAll(found).count()
+
+
+def test_totals_of_many_ties_and_nulls_match_plain_window(spark):
+    df = spark.range(20_000).select(
+        F.when(F.col("id") % 9 > 0, F.col("id") * 7919 % 50).alias("k"), (F.col("id") * 31 % 20_000).alias("id"), F.lit("x").alias("note")
+    )
+    order = [F.col("k").asc_nulls_last(), F.col("id").desc()]
+    found = running_totals(df, order, {"n": F.lit(1), "total": F.col("id")})
+    window = Window.partitionBy(F.lit(0)).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    wanted = df.withColumn("n", F.row_number().over(window).cast("bigint")).withColumn("total", F.sum("id").over(window))
+    assert _different(found, wanted) == 0
 
 
-def _rows():
-    rnd = random.Random(7)
-    rows = []
-    for i in range(3000):
-        g = "hot" if i % 3 else rnd.choice(["a", "b", None, "c"])
-        rows.append((g, float(rnd.randint(1, 400)), i))
-    rows.append((None, 5.0, 99999))
-    rows.append(("solo", 1.0, 100000))
-    return rows
+def test_equal_rows_get_different_numbers(spark):
+    df = spark.range(500).select(F.lit(1).alias("k"))
+    assert sorted(r.n for r in running_totals(df, [F.col("k")], {"n": F.lit(1)}).collect()) == list(range(1, 501))
 
 
-def test_row_numbers_match_plain_window(spark):
-    df = spark.createDataFrame(_rows(), "g string, k double, id long")
-    got = row_number_in_groups(df, ["g"], [F.col("k"), F.col("id")], "n", hot_group_rows=50, partitions=7)
-    want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("k", "id")))
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+def test_no_rows_give_no_rows(spark):
+    df = spark.createDataFrame([], "g string, k double")
+    assert running_totals(df, [F.col("k")], {"n": F.lit(1)}).count() == 0
+    assert previous_in_groups(df, "g", "k", ["k"]).count() == 0
 
 
-def test_previous_rows_match_plain_lag(spark):
-    rows = [(g, float(i), i) for i, (g, _, _) in enumerate(_rows())]
-    df = spark.createDataFrame(rows, "g string, k double, v long")
-    got = previous_in_groups(df, ["g"], "k", ["k", "v"], "p_", hot_group_rows=50, partitions=7)
-    w = Window.partitionBy("g").orderBy("k")
-    want = df.withColumn("p_k", F.lag("k").over(w)).withColumn("p_v", F.lag("v").over(w))
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+def test_previous_rows_of_one_large_group_match_plain_lag(spark):
+    large = spark.range(1_100_000).select(F.lit("large").alias("g"), (F.col("id") * 3 + 1).cast("double").alias("k"))
+    small = spark.range(900).select(
+        F.when(F.col("id") % 3 > 0, F.concat(F.lit("g"), F.col("id") % 3)).alias("g"), (F.col("id") * 9_999).cast("double").alias("k")
+    )
+    df = large.unionByName(small).withColumn("v", F.when(F.hash("k") % 5 != 0, F.hash("k"))).withColumn("note", F.lit("x"))
+    window = Window.partitionBy("g").orderBy("k")
+    wanted = df.withColumn("prev_k", F.lag("k").over(window)).withColumn("prev_v", F.lag("v").over(window))
+    assert _different(previous_in_groups(df, "g", "k", ["k", "v"]), wanted) == 0
