@@ -36,7 +36,7 @@ def running_totals(df: DataFrame, order_by: Sequence[Column], totals: dict[str,
     one after the other. The range of each row is stored with it, so both reads
     of the ranges agree.
     """
-    values = {f"_value_{name}": value.cast("bigint") for name, value in totals.items()}
+    values = {f"_value_{name}": F.coalesce(value.cast("bigint"), F.lit(0)) for name, value in totals.items()}
     rows = written_copy(df.withColumns(values).withColumn("_tie", F.monotonically_increasing_id()))
     order = [*order_by, F.col("_tie")]
     ranges = written_copy(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")

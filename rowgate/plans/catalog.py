@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate import betting
-from rowgate.operators import estimates, features, insights, report, segments
+from rowgate.operators import estimates, features, forecast, insights, report, segments, snapshots
 from rowgate.operators.contract import coerce_bets as coerce
 from rowgate.operators.contract import unparsable_values as count_unparsable
 from rowgate.functions.parsing import parse_timestamp
 from rowgate.operators.csv_text import ingest_lines, malformed_lines, require_columns_per_file
+from rowgate.operators.recovery import valid_after_collapse
 from rowgate.operators.rules import (
     annotate_with_flags,
     drop_flags,
@@ -28,15 +29,17 @@ from rowgate.operators.rules import (
     valid_rows as select_valid,
     with_expected_values,
 )
+from rowgate.operators.sequence import written_copy
 from rowgate.plans import jobs
 from rowgate.plans.outputs import fresh_output_dir
 from rowgate.sources.tables import (
     read_bet_feed,
     read_feed_lines,
+    read_table,
     read_typed_feed,
     read_typed_ledger,
 )
-from rowgate.streaming.incremental import FeedHistory
+from rowgate.streaming.incremental import FeedHistory, take_in_csv_files
 
 # ---------------------------------------------------------------- inputs
 
@@ -512,17 +515,55 @@ def validate_then_features(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental
 
 
-def _merged_feed(spark: SparkSession, folder: str, job: str) -> FeedHistory:
-    history = FeedHistory(spark, fresh_output_dir(spark, job))
+def _merged_feed(spark: SparkSession, folder: str, job: str, with_features: bool) -> FeedHistory:
+    history = FeedHistory(spark, fresh_output_dir(spark, job), with_features)
     history.merge(read_bet_feed(spark, folder))
     return history
 
 
 def incremental_validation_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Valid table after merging every feed file in arrival order."""
-    return select_valid(_merged_feed(spark, folder, "incremental_validation").annotated())
+    return select_valid(_merged_feed(spark, folder, "incremental_validation", False).annotated())
 
 
 def incremental_feature_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Feature table after merging every feed file in arrival order."""
-    return _merged_feed(spark, folder, "incremental_features").features()
+    return _merged_feed(spark, folder, "incremental_features", True).features()
+
+
+def csv_intake_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the CSV files in order of arrival; returns what each one changed."""
+    history = FeedHistory(spark, fresh_output_dir(spark, "csv_intake"), with_features=False)
+    take_in_csv_files(history, read_feed_lines(spark, folder), read_table(spark, folder, "file_arrivals"))
+    return history.log().select(
+        "merge_no",
+        F.col("feed_file").alias("file_name"),
+        F.col("received_at").alias("arrived_at"),
+        F.col("reason").isNull().alias("accepted"),
+        "rows",
+        "total_valid_bets",
+        "total_invalid_bets",
+    )
+
+
+# ---------------------------------------------------------------- from the whole history
+
+
+def recover_repeated_bets(spark: SparkSession, folder: str) -> DataFrame:
+    """Bets that are good once repeated deliveries count as one. They are written
+    with the other valid bets as one table."""
+    bets = coerce(read_bet_feed(spark, folder), keep=["received_at"])
+    return written_copy(valid_after_collapse(bets), "completed-valid-bets").filter("deliveries > 1")
+
+
+def feature_snapshots_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer features as they stood at each month's end."""
+    return snapshots.feature_snapshots_by_month(coerce(read_bet_feed(spark, folder), keep=["received_at"]))
+
+
+def later_stake_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast of each customer's mean stake after the first twenty bets. The
+    error on held-out customers is written beside that of the median."""
+    found = written_copy(forecast.later_stake_forecast(_valid_feed(spark, folder)), "stake-forecast")
+    written_copy(forecast.forecast_errors(found), "stake-forecast-errors")
+    return found

@@ -1,20 +1,19 @@
 """Merge arriving feed files, and know the tables as they stood after each file.
 
 Files count in the order of their merge, then of their earliest arrival, then
-by name. Whether a row repeats another only changes once: with the first file
-that brings a second row of its key. So each row is kept with its own file's
-place in that order and the places from which its bet id, and its customer and
-bet number, are repeated. One distributed pass over any number of new files
-gives the valid and quarantine tables after every one of them.
+by name. Each row is kept with its own file's place in that order and the
+places from which it is a repeat. One distributed pass over any number of new
+files gives the valid and quarantine tables after every one of them.
 
 A merge takes the files that no earlier merge took, and counts only once its
-last file, the commit marker, is written: after a stop, the next call writes
-the unfinished merge again. Nothing is deleted.
+last file, the commit marker, is written: after a stop, the next call merges
+the same files again under a new name. Nothing is deleted or overwritten.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,121 +22,94 @@ from pyspark.sql.utils import AnalysisException
 
 from rowgate import betting
 from rowgate.operators.contract import coerce_bets
+from rowgate.operators.csv_text import file_verdicts, ingest_lines
 from rowgate.operators.features import customer_features
-from rowgate.operators.rules import (
-    feature_window,
-    flag_column,
-    pair_eligible,
-    with_outcome,
-    with_row_flags,
+from rowgate.operators.repeats import (
+    ID_REPEATED,
+    INVALID_FROM,
+    PAIR_REPEATED,
+    PLACE,
+    valid_spans,
+    with_repeat_places,
 )
-from rowgate.operators.sequence import written_copy
-
-PLACE = "place"
-ID_REPEATED = "id_repeated_from"
-PAIR_REPEATED = "pair_repeated_from"
-
-
-def with_repeat_place(rows: DataFrame, keys: list[str], takes_part: Column, column: str) -> DataFrame:
-    """Add the place from which a row's key is repeated; null if it never is.
-
-    Copies are counted per key and file before they are compared, and rows that
-    take no part stay out of the join.
-    """
-    counted = written_copy(
-        rows.filter(takes_part).groupBy(*keys, PLACE).agg(F.count(F.lit(1)).alias("_copies")), "key-places"
-    )
-    first = counted.groupBy(*keys).agg(F.min(PLACE).alias("_first"), F.sum("_copies").alias("_all")).filter("_all > 1")
-    second = (
-        counted.join(first, keys)
-        .filter((F.col("_copies") > 1) | (F.col(PLACE) > F.col("_first")))
-        .groupBy(*keys)
-        .agg(F.min(PLACE).alias("_again"))
-    )
-    found = rows.filter(takes_part).join(second, keys, "left")
-    found = found.withColumn(column, F.when(F.col("_again").isNotNull(), F.greatest(PLACE, "_again"))).drop("_again")
-    return found.unionByName(rows.filter(~takes_part), allowMissingColumns=True)
-
-
-def with_id_repeat_place(rows: DataFrame) -> DataFrame:
-    """Add the place from which a row's bet id is repeated; null ids repeat each other."""
-    without_id = rows.filter(F.col("bet_id").isNull()).groupBy(PLACE).count().orderBy(PLACE).limit(2).collect()
-    again = [r[PLACE] for r in without_id for _ in range(min(r["count"], 2))][1:2]
-    known = with_repeat_place(rows, ["bet_id"], F.col("bet_id").isNotNull(), ID_REPEATED)
-    if not again:
-        return known
-    return known.withColumn(
-        ID_REPEATED, F.when(F.col("bet_id").isNull(), F.greatest(F.col(PLACE), F.lit(again[0]))).otherwise(F.col(ID_REPEATED))
-    )
+from rowgate.operators.rules import feature_window, flag_column, with_outcome, with_row_flags
+from rowgate.operators.sequence import running_totals
 
 
 class FeedHistory:
-    """Bets of all merged feed files, with valid, quarantine and feature tables."""
+    """Bets of all merged feed files, with valid and quarantine tables and, unless
+    `with_features` is off, the customers' features."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, with_features: bool = True):
         self.spark = spark
         self.root = root
+        self.with_features = with_features
 
-    def _path(self, table: str, merge: int) -> str:
-        return os.path.join(self.root, table, f"merge-{merge:08d}")
+    def _path(self, table: str, merge: str) -> str:
+        return os.path.join(self.root, table, merge)
 
-    def merges(self) -> int:
-        """How many merges are complete."""
+    def merges(self) -> list[str]:
+        """Names of the complete merges, in order."""
         try:
-            done = self.spark.read.schema("merge BIGINT").option("recursiveFileLookup", "true").json(
+            done = self.spark.read.schema("merge STRING").option("recursiveFileLookup", "true").json(
                 os.path.join(self.root, "committed")
             )
         except AnalysisException:
-            return 0
-        return done.count()
+            return []
+        return sorted(r["merge"] for r in done.collect())
+
+    def _all(self, table: str, merges: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[self._path(table, merge) for merge in merges])
 
-    def _all(self, table: str, merges: int) -> DataFrame:
-        return self.spark.read.parquet(*[self._path(table, n) for n in range(merges)])
+    def _stored(self, df: DataFrame, table: str, merge: str) -> DataFrame:
+        df.write.parquet(self._path(table, merge))
+        return self._all(table, [merge])
 
     def merged_files(self) -> DataFrame:
-        """feed_file and place of every merged file."""
+        """feed_file, received_at and place of every merged file, with what else the merge was told of it."""
         merges = self.merges()
         if not merges:
             return self.spark.createDataFrame([], f"feed_file string, {PLACE} string")
         return self._all("files", merges)
 
     def merge(self, feed: DataFrame, generated_at: datetime | None = None) -> bool:
-        """Merge the files of `feed` that are not merged yet; False if there are none."""
-        merge = self.merges()
-        new = feed.join(self.merged_files(), "feed_file", "left_anti")
-        arrival = F.min("received_at").cast("string")
-        place = F.concat_ws(" ", F.lit(f"{merge:08d}"), arrival, F.col("feed_file"))
-        new.groupBy("feed_file").agg(place.alias(PLACE)).write.mode("overwrite").parquet(self._path("files", merge))
-        files = self.spark.read.parquet(self._path("files", merge))
-        if merge and files.isEmpty():
+        """Merge the files of a raw feed that are not merged yet; False if there are none."""
+        bets = coerce_bets(feed, keep=["feed_file"])
+        files = feed.groupBy("feed_file").agg(F.min("received_at").alias("received_at"))
+        return self.merge_bets(bets, files, generated_at)
+
+    def merge_bets(self, bets: DataFrame, files: DataFrame, generated_at: datetime | None = None) -> bool:
+        """Merge typed bets by their feed_file. `files` lists each file once, with received_at."""
+        done = self.merges()
+        number = f"{len(done):08d}"
+        merge = f"{number}-{uuid.uuid4().hex}"
+        new = files.join(self.merged_files().select("feed_file"), "feed_file", "left_anti")
+        place = F.concat_ws(" ", F.lit(number), F.col("received_at").cast("string"), "feed_file")
+        new = self._stored(new.withColumn(PLACE, place), "files", merge)
+        if done and new.isEmpty():
             return False
-        coerce_bets(new.join(files, "feed_file"), keep=[PLACE]).write.mode("overwrite").parquet(self._path("rows", merge))
-        rows = with_id_repeat_place(self._all("rows", merge + 1))
-        rows = with_repeat_place(
-            rows, ["customer_id", "bet_num"], F.coalesce(pair_eligible(), F.lit(False)), PAIR_REPEATED
-        )
-        rows.write.mode("overwrite").parquet(self._path("history", merge))
-        self._write_features(merge, generated_at)
-        self.spark.range(1).select(F.lit(merge).cast("bigint").alias("merge")).write.mode("overwrite").json(
-            self._path("committed", merge)
-        )
+        placed = bets.join(new.select("feed_file", PLACE), "feed_file").select(*betting.BET_COLUMNS, PLACE)
+        self._stored(placed, "rows", merge)
+        history = self._stored(with_repeat_places(self._all("rows", [*done, merge])), "history", merge)
+        if self.with_features:
+            self._write_features(history, merge, done, generated_at)
+        self.spark.range(1).select(F.lit(merge).alias("merge")).write.json(self._path("committed", merge))
         return True
 
-    def _write_features(self, merge: int, generated_at: datetime | None) -> None:
+    def _write_features(self, history: DataFrame, merge: str, done: list[str], generated_at: datetime | None) -> None:
         """Renew the features of customers with new bets or newly repeated ones;
         carry the others over."""
-        history = self.spark.read.parquet(self._path("history", merge))
         window = feature_window(self._annotated(history, None))
-        if merge:
+        if done:
             latest = F.greatest(PLACE, ID_REPEATED, PAIR_REPEATED)
-            touched = history.filter(latest >= F.lit(f"{merge:08d}")).select(F.col("customer_id").alias("_touched")).distinct()
+            touched = history.filter(latest >= F.lit(f"{len(done):08d}")).select(F.col("customer_id").alias("_touched")).distinct()
             same = F.col("customer_id").eqNullSafe(F.col("_touched"))
-            kept = self.spark.read.parquet(self._path("features", merge - 1)).join(touched, same, "left_anti")
+            kept = self._all("features", done[-1:]).join(touched, same, "left_anti")
             fresh = customer_features(window.join(touched, same, "left_semi"), generated_at=generated_at)
             features = kept.select(*betting.FEATURE_COLUMNS).unionByName(fresh)
         else:
             features = customer_features(window, generated_at=generated_at)
-        features.write.mode("overwrite").parquet(self._path("features", merge))
+        self._stored(features, "features", merge)
 
     @staticmethod
     def _annotated(history: DataFrame, last: str | None) -> DataFrame:
@@ -153,6 +125,9 @@ class FeedHistory:
         )
         return with_outcome(with_row_flags(flagged.drop(PLACE, ID_REPEATED, PAIR_REPEATED)))
 
+    def _latest(self, table: str) -> DataFrame:
+        return self._all(table, self.merges()[-1:])
+
     def annotated(self, after: str | None = None) -> DataFrame:
         """Annotated bets of all merged files, or as they stood after the file `after`."""
         last = None
@@ -161,8 +136,37 @@ class FeedHistory:
             if found is None:
                 raise ValueError(f"{after} is not merged")
             last = found[PLACE]
-        return self._annotated(self.spark.read.parquet(self._path("history", self.merges() - 1)), last)
+        return self._annotated(self._latest("history"), last)
 
     def features(self) -> DataFrame:
         """Features of each customer's first bets over all merged files."""
-        return self.spark.read.parquet(self._path("features", self.merges() - 1))
+        return self._latest("features")
+
+    def log(self) -> DataFrame:
+        """One row per merged file, in order: merge_no, the file, its rows, and
+        the valid and invalid bets of all files up to it."""
+        history = self._latest("history")
+        came = history.groupBy(PLACE).agg(F.count(F.lit(1)).alias("rows"))
+        turns = F.inline(
+            F.array(
+                F.struct(F.col(PLACE).alias(PLACE), F.lit(1).alias("turn")),
+                F.struct(F.col(INVALID_FROM).alias(PLACE), F.lit(-1).alias("turn")),
+            )
+        )
+        turned = valid_spans(history).select(turns).filter(F.col(PLACE).isNotNull()).groupBy(PLACE).agg(F.sum("turn").alias("_valid"))
+        files = self.merged_files().join(came, PLACE, "left").join(turned, PLACE, "left").fillna(0, ["rows", "_valid"])
+        totals = {"merge_no": F.lit(1), "_rows": F.col("rows"), "total_valid_bets": F.col("_valid")}
+        counted = running_totals(files, [F.col(PLACE)], totals)
+        return counted.withColumn("total_invalid_bets", F.col("_rows") - F.col("total_valid_bets")).drop("_rows", "_valid")
+
+
+def take_in_csv_files(history: FeedHistory, lines: DataFrame, arrivals: DataFrame) -> bool:
+    """Merge the CSV files that have arrived since the last call; False if there are none.
+
+    `arrivals` holds file_name and arrived_at, of which the earliest counts.
+    Rejected files are merged without bets, with the `reason` in the list of files.
+    """
+    arrived = arrivals.groupBy("file_name").agg(F.min("arrived_at").alias("received_at"))
+    files = file_verdicts(lines).join(arrived, "file_name").withColumnRenamed("file_name", "feed_file")
+    bets = ingest_lines(lines).withColumnRenamed("file_name", "feed_file")
+    return history.merge_bets(bets, files.select("feed_file", "received_at", "reason"))
