@@ -31,7 +31,7 @@ from rowgate.operators.rules import (
 )
 from rowgate.operators.sequence import written_copy
 from rowgate.plans import jobs
-from rowgate.plans.outputs import fresh_output_dir
+from rowgate.plans.outputs import fresh_output_dir, job_output_dir
 from rowgate.sources.tables import (
     read_bet_feed,
     read_feed_lines,
@@ -415,10 +415,8 @@ def daily_house_return(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A stable sample of quarantined bets per rule."""
-    from pyspark import StorageLevel
-
     annotated = _annotated_feed(spark, folder).filter(~F.col(betting.IS_VALID))
-    return insights.quarantine_review_sample(annotated.persist(StorageLevel.MEMORY_AND_DISK))
+    return insights.quarantine_review_sample(written_copy(annotated, "quarantined-bets"))
 
 
 # ---------------------------------------------------------------- estimates
@@ -468,11 +466,13 @@ def csv_validation_job(spark: SparkSession, folder: str) -> DataFrame:
     from rowgate.sources import sinks
 
     lines = read_feed_lines(spark, folder)
-    out = fresh_output_dir(spark, "csv_validation")
-    sinks.write_csv(rejected_files(lines), sinks.output_path(out, "rejected_files.csv"))
     typed = ingest_lines(lines).select(*betting.BET_COLUMNS)
-    report_df, _ = jobs.validate_and_write(typed, out)
-    return report_df
+
+    def write(run: str) -> DataFrame:
+        sinks.write_csv(rejected_files(lines), sinks.output_path(run, "rejected_files.csv"))
+        return jobs.validate_and_write(typed, run)[0]
+
+    return sinks.publish_run(spark, job_output_dir(spark, "csv_validation", folder), write)
 
 
 # ---------------------------------------------------------------- jobs
@@ -480,7 +480,7 @@ def csv_validation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the raw feed, write the three outputs, return the report."""
-    return jobs.validation_job(read_bet_feed(spark, folder), fresh_output_dir(spark, "validation"))
+    return jobs.validation_job(read_bet_feed(spark, folder), job_output_dir(spark, "validation", folder))
 
 
 def validate_typed_bets(spark: SparkSession, folder: str) -> DataFrame:
@@ -499,17 +499,17 @@ def feature_job(spark: SparkSession, folder: str) -> DataFrame:
     """Features of the ledger taken as already validated, written as Parquet."""
     from rowgate.sources.tables import table_path
 
-    return jobs.feature_job(spark, table_path(folder, "bet_ledger"), fresh_output_dir(spark, "features"))
+    return jobs.feature_job(spark, table_path(folder, "bet_ledger"), job_output_dir(spark, "features", folder))
 
 
 def raw_to_features(spark: SparkSession, folder: str) -> DataFrame:
     """Raw feed straight to the written feature table."""
-    return jobs.raw_to_features(read_bet_feed(spark, folder), fresh_output_dir(spark, "raw_features"))
+    return jobs.raw_to_features(read_bet_feed(spark, folder), job_output_dir(spark, "raw_features", folder))
 
 
 def validate_then_features(spark: SparkSession, folder: str) -> DataFrame:
     """Validation outputs, then features from the written valid bets."""
-    return jobs.validate_then_features(read_bet_feed(spark, folder), fresh_output_dir(spark, "pipeline"))
+    return jobs.validate_then_features(read_bet_feed(spark, folder), job_output_dir(spark, "pipeline", folder))
 
 
 # ---------------------------------------------------------------- incremental

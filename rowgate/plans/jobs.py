@@ -1,8 +1,9 @@
 """File-to-file jobs: validation, feature build and both together.
 
-Each job is one lazy plan per output. The validation job persists the
-annotated table once, so its three outputs do not repeat the scan, the
-parsing and the uniqueness joins; only the one report row reaches the driver.
+The validation job writes the annotated table once, so its three outputs do not
+repeat the scan, the parsing and the uniqueness joins; only the one report row
+reaches the driver. Each run has a folder of its own in the job's `output_dir`;
+`sinks.latest_run` finds the latest complete one.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from rowgate import betting
@@ -23,6 +23,7 @@ from rowgate.operators.rules import (
     quarantine_rows,
     valid_rows,
 )
+from rowgate.operators.sequence import written_copy
 from rowgate.sources import sinks
 
 
@@ -35,26 +36,22 @@ class ValidationOutputs:
     report_path: str
 
 
-def validate_and_write(typed: DataFrame, output_dir: str) -> tuple[DataFrame, ValidationOutputs]:
+def validate_and_write(typed: DataFrame, run_dir: str) -> tuple[DataFrame, ValidationOutputs]:
     """Validate a typed bet table and write its three outputs.
 
     Returns the report read back from the written JSON, and the output paths.
     Bad rows never fail the job.
     """
-    spark = typed.sparkSession
-    annotated = annotate_with_flags(typed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        outputs = ValidationOutputs(
-            valid_path=sinks.output_path(output_dir, sinks.VALID_BETS),
-            quarantine_path=sinks.output_path(output_dir, sinks.INVALID_BETS),
-            report_path=sinks.output_path(output_dir, sinks.REPORT),
-        )
-        sinks.write_parquet(valid_rows(annotated), outputs.valid_path)
-        sinks.write_csv(quarantine_rows(annotated), outputs.quarantine_path)
-        sinks.write_report_json(report_as_nested_json(validation_report(annotated)), outputs.report_path)
-    finally:
-        annotated.unpersist()
-    return sinks.read_report_json(spark, outputs.report_path), outputs
+    annotated = written_copy(annotate_with_flags(typed), "annotated-bets")
+    outputs = ValidationOutputs(
+        valid_path=sinks.output_path(run_dir, sinks.VALID_BETS),
+        quarantine_path=sinks.output_path(run_dir, sinks.INVALID_BETS),
+        report_path=sinks.output_path(run_dir, sinks.REPORT),
+    )
+    sinks.write_parquet(valid_rows(annotated), outputs.valid_path)
+    sinks.write_csv(quarantine_rows(annotated), outputs.quarantine_path)
+    sinks.write_report_json(report_as_nested_json(validation_report(annotated)), outputs.report_path)
+    return sinks.read_report_json(typed.sparkSession, outputs.report_path), outputs
 
 
 def validation_job(raw: DataFrame, output_dir: str) -> DataFrame:
@@ -63,14 +60,14 @@ def validation_job(raw: DataFrame, output_dir: str) -> DataFrame:
     Fails before any work, naming every missing column, if the contract is
     not met. Returns the report as one row.
     """
-    report, _ = validate_and_write(coerce_bets(raw), output_dir)
-    return report
+    typed = coerce_bets(raw)
+    return sinks.publish_run(raw.sparkSession, output_dir, lambda run: validate_and_write(typed, run)[0])
 
 
 def typed_validation_job(typed: DataFrame, output_dir: str) -> DataFrame:
     """Like `validation_job` for a table that is already typed."""
-    report, _ = validate_and_write(normalize_typed_bets(typed), output_dir)
-    return report
+    bets = normalize_typed_bets(typed)
+    return sinks.publish_run(typed.sparkSession, output_dir, lambda run: validate_and_write(bets, run)[0])
 
 
 def feature_job(
@@ -82,32 +79,31 @@ def feature_job(
     """Features from a bet table taken as already validated; written and
     returned read back, ordered by customer with NULL last."""
     valid = spark.read.parquet(valid_bets_path)
-    return build_features_from_valid(valid, output_dir, generated_at)
+    return sinks.publish_run(spark, output_dir, lambda run: build_features_from_valid(valid, run, generated_at))
 
 
 def build_features_from_valid(
-    valid: DataFrame, output_dir: str, generated_at: datetime | None = None
+    valid: DataFrame, run_dir: str, generated_at: datetime | None = None
 ) -> DataFrame:
     """Feature table of rows taken as valid, written as Parquet."""
-    spark = valid.sparkSession
     window = valid.filter(
         valid["bet_num"].between(1.0, float(betting.WINDOW_SIZE))
     ).select(*betting.FEATURE_INPUT_COLUMNS)
-    features = sort_features(customer_features(window, generated_at=generated_at))
-    path = sinks.output_path(output_dir, sinks.FEATURES)
-    sinks.write_parquet(features, path)
-    return sort_features(spark.read.parquet(path))
+    return _write_features(customer_features(window, generated_at=generated_at), run_dir)
+
+
+def _write_features(features: DataFrame, run_dir: str) -> DataFrame:
+    path = sinks.output_path(run_dir, sinks.FEATURES)
+    sinks.write_parquet(sort_features(features), path)
+    return sort_features(features.sparkSession.read.parquet(path))
 
 
 def raw_to_features(raw: DataFrame, output_dir: str, generated_at: datetime | None = None) -> DataFrame:
     """Raw feed straight to the feature table in one lazy plan; only the
     feature table is written."""
-    spark = raw.sparkSession
     annotated = annotate_with_flags(coerce_bets(raw))
-    features = sort_features(customer_features(feature_window(annotated), generated_at=generated_at))
-    path = sinks.output_path(output_dir, sinks.FEATURES)
-    sinks.write_parquet(features, path)
-    return sort_features(spark.read.parquet(path))
+    features = customer_features(feature_window(annotated), generated_at=generated_at)
+    return sinks.publish_run(raw.sparkSession, output_dir, lambda run: _write_features(features, run))
 
 
 def validate_then_features(
@@ -115,8 +111,13 @@ def validate_then_features(
 ) -> DataFrame:
     """Validation with its three outputs, then features from the written
     valid bets read back without checking them again."""
-    _, outputs = validate_and_write(coerce_bets(raw), output_dir)
-    return feature_job(raw.sparkSession, outputs.valid_path, output_dir, generated_at)
+    typed = coerce_bets(raw)
+
+    def write(run: str) -> DataFrame:
+        _, outputs = validate_and_write(typed, run)
+        return build_features_from_valid(raw.sparkSession.read.parquet(outputs.valid_path), run, generated_at)
+
+    return sinks.publish_run(raw.sparkSession, output_dir, write)
 
 
 def csv_file_validation_job(

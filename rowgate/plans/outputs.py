@@ -2,12 +2,14 @@
 
 Outputs go to a shared folder the cluster names: the session setting
 `spark.rowgate.outputDir` if present, otherwise a folder under
-`spark.checkpoint.dir`. Each run takes a fresh sub-folder, so runs never
-overwrite each other and nothing is deleted.
+`spark.checkpoint.dir`. Intermediate tables take a fresh sub-folder; a job over
+the same tables always has the same one, and puts each of its runs in there.
+Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -35,3 +37,9 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a job."""
     return os.path.join(shared_root(spark), "rowgate-runs", f"{job}-{uuid.uuid4().hex}")
+
+
+def job_output_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """The folder that holds all runs of a job over the tables in `folder`."""
+    tables = hashlib.sha256(folder.encode()).hexdigest()[:16]
+    return os.path.join(shared_root(spark), "rowgate-jobs", f"{job}-{tables}")

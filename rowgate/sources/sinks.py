@@ -1,13 +1,17 @@
 """Writers and read-back helpers for the job outputs.
 
-Outputs are Spark output directories with the names of the files they
-replace. Every writer overwrites, so a rerun after a stop replaces the output
-instead of appending to a partial one.
+Outputs are Spark output directories with the names of single files. Every run
+of a job writes to a new folder inside the job's own, and counts once all its
+outputs are there. So a run after a stop replaces all outputs at once, and
+nothing is overwritten.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +41,13 @@ CSV_OPTIONS = {
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Overwrite a Parquet output directory."""
-    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+    """Write a Parquet output directory."""
+    df.write.option("compression", "snappy").parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV output directory with a header."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write a CSV output directory with a header."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -67,7 +71,7 @@ def quarantine_schema() -> T.StructType:
 
 def write_report_json(report_json: DataFrame, path: str) -> None:
     """Write the one-row `json` column as one text file holding the object."""
-    report_json.coalesce(1).write.mode("overwrite").text(path)
+    report_json.coalesce(1).write.text(path)
 
 
 def report_json_schema() -> T.StructType:
@@ -102,3 +106,17 @@ def read_report_json(spark: SparkSession, path: str) -> DataFrame:
 def output_path(output_dir: str, name: str) -> str:
     """Location of one named output inside an output directory."""
     return os.path.join(output_dir, name)
+
+
+def publish_run(spark: SparkSession, output_dir: str, write: Callable[[str], DataFrame]) -> DataFrame:
+    """Let `write` fill the folder of a new run, then make that run the latest."""
+    run = f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    result = write(output_path(output_dir, run))
+    spark.range(1).select(F.lit(run).alias("run")).write.json(os.path.join(output_dir, "complete", run))
+    return result
+
+
+def latest_run(spark: SparkSession, output_dir: str) -> str:
+    """Folder of the job's latest complete run."""
+    complete = spark.read.schema("run STRING").option("recursiveFileLookup", "true").json(os.path.join(output_dir, "complete"))
+    return output_path(output_dir, complete.agg(F.max("run")).first()[0])

@@ -16,9 +16,10 @@ the hours that can no longer receive an on-time row, each hour once.
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -102,30 +103,31 @@ class HourlyBetCounts:
         )
         return counted.select(F.col("hour.start").alias("window_start"), *counted.columns[1:])
 
-    def _batch_path(self, kind: str, epoch: int) -> str:
-        return self._path(kind, f"batch-{epoch:012d}")
+    def _batch_path(self, kind: str, attempt: str) -> str:
+        return self._path(kind, attempt)
 
     def _markers(self) -> DataFrame | None:
         """Commit markers, one small row per committed micro-batch."""
         try:
             return (
-                self.spark.read.schema("epoch BIGINT")
+                self.spark.read.schema("epoch BIGINT, attempt STRING")
                 .option("recursiveFileLookup", "true")
                 .json(self._path("committed"))
             )
         except AnalysisException:
             return None
 
-    def _latest_committed(self, below: int | None = None) -> int | None:
+    def _latest_committed(self, below: int | None = None) -> Row | None:
+        """epoch and attempt of the latest committed micro-batch."""
         markers = self._markers()
         if markers is None:
             return None
         if below is not None:
             markers = markers.filter(F.col("epoch") < F.lit(below))
-        return markers.agg(F.max("epoch")).first()[0]
+        return markers.agg(F.max(F.struct("epoch", "attempt"))).first()[0]
 
-    def _version(self, epoch: int) -> DataFrame:
-        return self.spark.read.parquet(self._batch_path("versions", epoch))
+    def _version(self, attempt: str) -> DataFrame:
+        return self.spark.read.parquet(self._batch_path("versions", attempt))
 
     def _closed_in(self, table: DataFrame) -> DataFrame:
         """Hours of a complete hourly table that no later row can reach on time.
@@ -142,31 +144,34 @@ class HourlyBetCounts:
 
     def publish(self, table: DataFrame, epoch: int) -> None:
         """Store the complete hourly table of one micro-batch and emit the
-        hours it closed; rewriting the same epoch replaces its files."""
-        if self._latest_committed(below=epoch + 1) == epoch:
+        hours it closed. Files of an attempt that was stopped stay without a
+        commit marker, so nobody reads them."""
+        done = self._latest_committed(below=epoch + 1)
+        if done is not None and done.epoch == epoch:
             return
-        previous = self._latest_committed(below=epoch)
-        table.write.mode("overwrite").parquet(self._batch_path("versions", epoch))
-        closed = self._closed_in(self._version(epoch))
+        previous, attempt = self._latest_committed(below=epoch), f"batch-{epoch:012d}-{uuid.uuid4().hex}"
+        table.write.parquet(self._batch_path("versions", attempt))
+        closed = self._closed_in(self._version(attempt))
         if previous is not None:
-            before = self._closed_in(self._version(previous)).select("window_start")
+            before = self._closed_in(self._version(previous.attempt)).select("window_start")
             closed = closed.join(before, "window_start", "left_anti")
         closed.select(
             "window_start",
             "bets",
             "total_betting_amount",
             F.lit(epoch).cast("bigint").alias("closed_in_epoch"),
-        ).write.mode("overwrite").parquet(self._batch_path("closed", epoch))
-        self.spark.range(1).select(F.lit(epoch).cast("bigint").alias("epoch")).write.mode(
-            "overwrite"
-        ).json(self._batch_path("committed", epoch))
+            F.lit(attempt).alias("attempt"),
+        ).write.parquet(self._batch_path("closed", attempt))
+        self.spark.range(1).select(F.lit(epoch).cast("bigint").alias("epoch"), F.lit(attempt).alias("attempt")).write.json(
+            self._batch_path("committed", attempt)
+        )
 
     def totals(self) -> DataFrame | None:
         """Counts per hour as of the latest committed micro-batch."""
         latest = self._latest_committed()
         if latest is None:
             return None
-        return self._version(latest).select("window_start", "bets", "late_bets", "total_betting_amount")
+        return self._version(latest.attempt).select("window_start", "bets", "late_bets", "total_betting_amount")
 
     def closed(self) -> DataFrame | None:
         """Every hour emitted as closed, with its on-time figures and the
@@ -175,9 +180,7 @@ class HourlyBetCounts:
         if markers is None:
             return None
         emitted = self.spark.read.option("recursiveFileLookup", "true").parquet(self._path("closed"))
-        return emitted.join(
-            markers, emitted["closed_in_epoch"] == markers["epoch"], "left_semi"
-        )
+        return emitted.join(markers, "attempt", "left_semi").drop("attempt")
 
 
 def start_hourly_stream(

@@ -22,9 +22,9 @@ until an operator removes them.
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +35,7 @@ from rowgate.operators.contract import coerce_bets
 from rowgate.operators.features import customer_features
 from rowgate.operators.report import validation_report
 from rowgate.operators.rules import annotate_with_flags, feature_window, quarantine_rows, valid_rows
+from rowgate.operators.sequence import written_copy
 
 ARRIVAL_COLUMNS = ("feed_file", "received_at")
 
@@ -100,35 +101,30 @@ class ValidationStore:
         if batch_id in {m["batch"] for m in entries}:
             return False
         seq = len(entries)
-        version = f"v{seq:08d}"
-        rows_path = self._path("rows", f"batch={batch_id}")
+        version = f"v{seq:08d}-{uuid.uuid4().hex}"
+        rows_path = self._path("rows", version)
         keep = [c for c in ARRIVAL_COLUMNS if c in batch_raw.columns]
-        coerce_bets(batch_raw, keep=keep).write.mode("overwrite").parquet(rows_path)
+        coerce_bets(batch_raw, keep=keep).write.parquet(rows_path)
 
         earlier = [m["rows"] for m in entries]
         new_rows = self.spark.read.parquet(rows_path)
         all_rows = self.spark.read.parquet(*earlier, rows_path) if earlier else new_rows
-        annotated = annotate_with_flags(all_rows.select(*betting.BET_COLUMNS)).persist(
-            StorageLevel.MEMORY_AND_DISK
+        annotated = written_copy(annotate_with_flags(all_rows.select(*betting.BET_COLUMNS)), "annotated-bets")
+        out = {
+            "valid": self._path("valid", version),
+            "quarantine": self._path("quarantine", version),
+            "report": self._path("report", version),
+            "features": self._path("features", version),
+        }
+        valid_rows(annotated).write.parquet(out["valid"])
+        quarantine_rows(annotated).write.parquet(out["quarantine"])
+        validation_report(annotated).write.parquet(out["report"])
+        previous = self.spark.read.parquet(entries[-1]["features"]) if entries else None
+        earlier_rows = self.spark.read.parquet(*earlier) if earlier else None
+        features = self._upsert_features(
+            annotated, new_rows, earlier_rows, previous, generated_at
         )
-        try:
-            out = {
-                "valid": self._path("valid", version),
-                "quarantine": self._path("quarantine", version),
-                "report": self._path("report", version),
-                "features": self._path("features", version),
-            }
-            valid_rows(annotated).write.mode("overwrite").parquet(out["valid"])
-            quarantine_rows(annotated).write.mode("overwrite").parquet(out["quarantine"])
-            validation_report(annotated).write.mode("overwrite").parquet(out["report"])
-            previous = self.spark.read.parquet(entries[-1]["features"]) if entries else None
-            earlier_rows = self.spark.read.parquet(*earlier) if earlier else None
-            features = self._upsert_features(
-                annotated, new_rows, earlier_rows, previous, generated_at
-            )
-            features.write.mode("overwrite").parquet(out["features"])
-        finally:
-            annotated.unpersist()
+        features.write.parquet(out["features"])
 
         entry = {
             "seq": seq,
@@ -137,9 +133,9 @@ class ValidationStore:
             **out,
             "committed_at": datetime.now(timezone.utc).isoformat(),
         }
-        self.spark.createDataFrame([entry], MANIFEST_SCHEMA).coalesce(1).write.mode(
-            "overwrite"
-        ).json(self._path("manifest", f"{version}-{batch_id}"))
+        self.spark.createDataFrame([entry], MANIFEST_SCHEMA).coalesce(1).write.json(
+            self._path("manifest", version)
+        )
         return True
 
     def _upsert_features(

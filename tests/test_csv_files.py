@@ -9,7 +9,7 @@ from rowgate import betting
 from rowgate.operators.contract import MissingColumnsError
 from rowgate.plans import jobs
 from rowgate.sources.csv_files import LongRowError, read_bets_csv, read_text_csv
-from rowgate.sources.sinks import quarantine_schema, read_csv
+from rowgate.sources.sinks import latest_run, publish_run, quarantine_schema, read_csv
 
 HEADER = "note,bet_id,customer_id,bet_datetime,bet_num,betting_amount,price,category,stake_type,bet_result,payout,house_return"
 
@@ -60,10 +60,29 @@ def test_csv_validation_round_trip(spark, out_dir):
     _write(folder, "bets.csv", [HEADER, *ROWS])
     report = jobs.validation_job(read_text_csv(spark, folder), os.path.join(out_dir, "out")).first()
     assert report.total_bets_input == 3
-    back = read_csv(spark, os.path.join(out_dir, "out", "invalid_bets.csv"), quarantine_schema())
+    run = latest_run(spark, os.path.join(out_dir, "out"))
+    back = read_csv(spark, os.path.join(run, "invalid_bets.csv"), quarantine_schema())
     written = {r.bet_id: r for r in back.collect()}
     assert written[2].customer_id == " c1 "
     assert report.total_invalid_bets == len(written)
-    valid = spark.read.parquet(os.path.join(out_dir, "out", "valid_bets.parquet"))
+    valid = spark.read.parquet(os.path.join(run, "valid_bets.parquet"))
     assert valid.columns == list(betting.BET_COLUMNS)
     assert valid.filter(F.col("bet_id") == 1).count() == 1
+
+
+def test_a_stopped_run_leaves_the_latest_outputs(spark, out_dir):
+    def write(run):
+        spark.range(3).write.parquet(os.path.join(run, "rows"))
+        return spark.read.parquet(os.path.join(run, "rows"))
+
+    def stopped(run):
+        write(run)
+        raise RuntimeError("stopped")
+
+    assert publish_run(spark, out_dir, write).count() == 3
+    first = latest_run(spark, out_dir)
+    with pytest.raises(RuntimeError, match="stopped"):
+        publish_run(spark, out_dir, stopped)
+    assert latest_run(spark, out_dir) == first
+    publish_run(spark, out_dir, write)
+    assert latest_run(spark, out_dir) > first

@@ -14,6 +14,7 @@ from rowgate.operators.features import customer_features
 from rowgate.operators.report import report_row_to_dict, validation_report
 from rowgate.operators.rules import annotate_with_flags, feature_window, quarantine_rows, valid_rows
 from rowgate.plans import jobs
+from rowgate.sources.sinks import latest_run, quarantine_schema, read_csv
 from tests.bets import csv_rows, text_frame
 
 # Bets invented for this test: two sound ones, and at least one for every rule.
@@ -102,14 +103,14 @@ def test_quarantine_lists_three_reasons_in_order(dirty):
 
 
 def test_validation_job_writes_all_outputs(spark, dirty, out_dir):
+    jobs.validation_job(dirty.limit(1), out_dir)
     report = jobs.validation_job(dirty, out_dir)
     assert report_row_to_dict(report.first()) == DIRTY_REPORT
+    out_dir = latest_run(spark, out_dir)
     written = json.loads("".join(r.value for r in spark.read.text(os.path.join(out_dir, "validation_report.json")).collect()))
     assert list(written) == list(DIRTY_REPORT)
     assert written == DIRTY_REPORT
     assert spark.read.parquet(os.path.join(out_dir, "valid_bets.parquet")).count() == 2
-    from rowgate.sources.sinks import quarantine_schema, read_csv
-
     back = read_csv(spark, os.path.join(out_dir, "invalid_bets.csv"), quarantine_schema())
     assert back.count() == 10
     assert set(back.columns) >= {"invalid_reasons", "expected_payout"}
@@ -145,7 +146,7 @@ def test_features_use_only_bets_one_to_twenty(spark, out_dir):
     assert (f["mean_betting_amount"], f["mean_price"]) == (8.0, 3.75)
     assert (f["pct_racing"], f["pct_cash"], f["pct_return"]) == (0.5, 1.0, 0.5)
     assert (f["total_payout"], f["total_house_return"]) == (24.0, -8.0)
-    stamp = spark.read.parquet(os.path.join(out_dir, "customer_features.parquet")).schema["feature_generated_at"]
+    stamp = spark.read.parquet(os.path.join(latest_run(spark, out_dir), "customer_features.parquet")).schema["feature_generated_at"]
     assert stamp.dataType.typeName() == "timestamp"
 
 
