@@ -1,9 +1,10 @@
-"""Passages that an earlier document has too, by content-defined chunking.
+"""Passages that an earlier document has too, word for word.
 
-A gear hash rolls over the bytes of a text, and a chunk ends before a word
-where the hash of the last sixteen bytes is small. An insertion moves only the
-chunks it touches. Chunks meet by digest; neighbouring chunks that an earlier
-document has make up a repeated passage.
+A passage is repeated if each PASSAGE_WORDS words in a row of it, a window,
+stand in an earlier document. To compare few windows, each is first known by its
+anchor: the smallest hash of ANCHOR_WORDS words in a row within it. Equal windows
+have equal anchors, and neighbouring windows mostly share theirs. Only windows
+whose anchor another document has are compared, by a hash of all their words.
 """
 
 from __future__ import annotations
@@ -19,93 +20,117 @@ from rowgate.llm.shared import broadcast_if_few, stored, text_slices
 from rowgate.llm.tokens import slice_hashes
 
 SLICE_BYTES = 1_000_000
-WORDS_PER_CHUNK = 5
 PASSAGE_WORDS = 50
-MOST_COUNTED = 1023
+ANCHOR_WORDS = 16
 
-# A random value for each byte; a sum of shifted values is the gear hash.
-GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, np.uint32)
+
+def _white(data: np.ndarray) -> np.ndarray:
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Bytes that begin a word; words stand between ASCII white space."""
-    white = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    white = _white(data)
     return np.flatnonzero(~white[1:] & white[:-1]) + 1
 
 
-def _rolling(data: np.ndarray) -> np.ndarray:
-    """The gear hash of the sixteen bytes up to each byte, by doubling the window."""
-    total = GEAR[data]
-    for width in (1, 2, 4, 8):
-        total[width:] += total[:-width] << np.uint32(width)
-    return total
-
-
-def chunks(texts: list[str]) -> tuple[np.ndarray, ...]:
-    """(text, digest, first word, words, words of the chunk before, words of the
-    chunk after) for every chunk of the texts."""
+def _word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(text, hash) of every word of the texts."""
     parts = [t.encode() for t in texts]
     data = np.frombuffer(b" " + b" ".join(parts) + b" ", np.uint8)
     begins = np.cumsum([1, *(len(p) + 1 for p in parts)])
-    words = _word_starts(data)
-    owner = np.searchsorted(begins, words, side="right") - 1
-    cut = _rolling(data)[words - 1] < np.uint32((1 << 32) // WORDS_PER_CHUNK)
-    cut[np.flatnonzero(np.diff(owner, prepend=-1))] = True
-    at = np.flatnonzero(cut)
-    size = np.diff(np.append(at, len(words)))
-    text = owner[at]
-    stops = np.append(words[at[1:]], len(data))[: len(at)]
-    digest = slice_hashes(data, words[at], np.minimum(stops, begins[text + 1] - 1))
-    same = text[1:] == text[:-1]
-    before, after = np.zeros_like(size), np.zeros_like(size)
-    before[1:][same], after[:-1][same] = size[:-1][same], size[1:][same]
-    return text, digest.view(np.int64), at - np.searchsorted(owner, text), size, before, after
+    words, white = _word_starts(data), _white(data)
+    ends = np.flatnonzero(white[1:] & ~white[:-1]) + 1
+    return np.searchsorted(begins, words, side="right") - 1, slice_hashes(data, words, ends)
+
+
+def _widened(hashes: np.ndarray, width: int, wanted: int) -> np.ndarray:
+    """Hashes of `wanted` words in a row from hashes of `width`, each joined with a later one."""
+    while width < wanted:
+        step = min(width, wanted - width)
+        mixed = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+        mixed += hashes[step:]
+        mixed *= np.uint64(0xD6E8FEB86659FD93)
+        hashes, width = mixed ^ (mixed >> np.uint64(32)), width + step
+    return hashes
+
+
+def windows(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """(text, first word, anchor, hash) of every window of the texts."""
+    owner, hashes = _word_hashes(texts)
+    if len(owner) < PASSAGE_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    short = _widened(hashes, 1, ANCHOR_WORDS)
+    anchor, width, wanted = short, 1, PASSAGE_WORDS - ANCHOR_WORDS + 1
+    while width < wanted:
+        step = min(width, wanted - width)
+        anchor, width = np.minimum(anchor[:-step], anchor[step:]), width + step
+    whole = np.flatnonzero(owner[: len(anchor)] == owner[PASSAGE_WORDS - 1 :])
+    text = owner[whole]
+    digest = _widened(short, ANCHOR_WORDS, PASSAGE_WORDS)
+    return text, whole - np.searchsorted(owner, text), anchor[whole].view(np.int64), digest[whole].view(np.int64)
 
 
 def repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """(key, first_word, words, earlier_id) of each passage that a row with a smaller key has too.
-
-    Words are counted from 0. The ends of a passage may lack a few words, up to
-    a chunk on either side, so a passage counts if it can have PASSAGE_WORDS words
-    with the chunks around it, and a third of them for certain. The row with the
-    smallest key is not listed for a passage that only it and later rows have.
-    Repeats within one text, null and empty texts give no row; other columns are
-    left out.
+    """(key, first_word, words, earlier_id) of each passage that rows with a smaller key have too.
+
+    Words are counted from 0 and compared without the white space between them. A
+    passage is as long as can be and has at least PASSAGE_WORDS words; two may
+    overlap by less than that. `earlier_id` is the smallest key whose text has the
+    passage's first PASSAGE_WORDS words; what follows may come from other rows. The
+    row with the smallest key is not listed for a passage that only it and later
+    rows have. Repeats within one text, null and empty texts give no row; other
+    columns are left out.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", SLICE_BYTES):
-                owner, digest, first, size, before, after = chunks(part.column("text").to_pylist())
-                # One number holds what a run of chunks needs: 28 bits for the first word, 12 for each count.
-                place = first << 36
-                for shift, count in ((24, size), (12, before), (0, after)):
-                    place |= np.minimum(count, MOST_COUNTED) << shift
+                owner, _, anchor, _ = windows(part.column("text").to_pylist())
+                # One row for neighbouring windows with the same anchor.
+                new = np.ones(len(owner), bool)
+                new[1:] = (owner[1:] != owner[:-1]) | (anchor[1:] != anchor[:-1])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key").take(pa.array(owner)), pa.array(digest), pa.array(place)], ["key", "digest", "place"]
+                    [part.column("key").take(pa.array(owner[new])), pa.array(anchor[new])], ["key", "anchor"]
                 )
 
-    rows = df.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    cuts = rows.filter("key is not null and text is not null").mapInArrow(cut, "key long, digest long, place long")
-    first = cuts.groupBy("digest").agg(F.min("key").alias("earlier"), F.max("key").alias("latest"))
-    # Stored, so that the join deals both sides anew and Spark can split a very common digest.
-    shared = stored(first.filter("earlier < latest").select("digest", "earlier"), "shared-chunks")
-    count = lambda shift: F.shiftright("place", shift).bitwiseAND(F.lit(4095))
-    copied = cuts.join(shared, "digest").filter("key > earlier").select(
-        "key", "earlier", F.shiftright("place", 36).alias("first"), count(24).alias("size"),
-        count(12).alias("before"), count(0).alias("after"),
-    )
-    in_text = Window.partitionBy("key").orderBy("first")
-    last_end = F.lag(F.col("first") + F.col("size")).over(in_text)
-    runs = copied.withColumn("new", (F.coalesce(last_end, F.lit(-1)) != F.col("first")).cast("int")).withColumn(
-        "run", F.sum("new").over(in_text)
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text", SLICE_BYTES):
+                owner, first, anchor, digest = windows(part.column("text").to_pylist())
+                lists = part.column("anchors")
+                wanted = np.zeros(len(owner), bool)
+                begins = np.searchsorted(owner, np.arange(part.num_rows + 1))
+                for i, (begin, end) in enumerate(zip(begins, begins[1:])):
+                    wanted[begin:end] = np.isin(anchor[begin:end], lists[i].values.to_numpy())
+                at = np.flatnonzero(wanted)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("key").take(pa.array(owner[at])), pa.array(digest[at]), pa.array(first[at])],
+                    ["key", "digest", "first"],
+                )
+
+    def shared(table: DataFrame, by: str) -> DataFrame:
+        """(by, earlier) of what several rows have. Stored, so that a join deals both
+        sides anew and Spark can split a very common one."""
+        ends = table.groupBy(by).agg(F.min("key").alias("earlier"), F.max("key").alias("latest"))
+        return stored(ends.filter("earlier < latest").select(by, "earlier"), f"shared-{by}s")
+
+    rows = df.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text")).filter(
+        "key is not null and text is not null"
     )
-    found = runs.groupBy("key", "run").agg(
-        F.min("first").alias("first_word"), F.sum("size").alias("words"), F.max_by("earlier", F.struct("size", "first")).alias("earlier_id"),
-        (F.min_by("before", "first") + F.max_by("after", "first")).alias("around"),
+    known = rows.mapInArrow(anchors, "key long, anchor long")
+    by_text = known.join(shared(known, "anchor"), "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+    compared = stored(
+        rows.join(by_text, "key").mapInArrow(candidates, "key long, digest long, first long"), "compared-windows"
     )
-    return found.filter(
-        (F.col("words") + F.col("around") >= PASSAGE_WORDS) & (F.col("words") >= PASSAGE_WORDS // 3)
+    copied = compared.join(shared(compared, "digest"), "digest").filter("key > earlier")
+    # Within a passage, a window's place and its rank grow alike.
+    run = F.col("first") - F.dense_rank().over(Window.partitionBy("key").orderBy("first"))
+    return copied.select("key", "first", "earlier", run.alias("run")).groupBy("key", "run").agg(
+        F.min("first").alias("first_word"),
+        (F.max("first") - F.min("first") + PASSAGE_WORDS).alias("words"),
+        F.min_by("earlier", "first").alias("earlier_id"),
     ).select(F.col("key").alias(key), "first_word", "words", "earlier_id")
 
 
@@ -129,11 +154,11 @@ def without_passages(df: DataFrame, passages: DataFrame, text: str = "text", key
                 if value and spans:
                     data = value.encode()
                     starts = _word_starts(np.frombuffer(b" " + data, np.uint8)) - 1
-                    ends, kept = np.append(starts, len(data)), [0]
-                    for span in spans:
-                        kept += [ends[span["first_word"]], ends[span["first_word"] + span["words"]]]
-                    kept.append(len(data))
-                    value = b"".join(data[i:j] for i, j in zip(kept[::2], kept[1::2])).decode()
+                    ends, kept, at = np.append(starts, len(data)), [], 0
+                    for span in spans:  # in order; one may begin within the last
+                        kept.append(data[at : ends[span["first_word"]]])
+                        at = max(at, ends[span["first_word"] + span["words"]])
+                    value = b"".join([*kept, data[at:]]).decode()
                 texts.append(value)
             arrays = [pa.array(texts, pa.string()) if c == text else batch.column(c) for c in columns]
             yield pa.RecordBatch.from_arrays(arrays, columns)

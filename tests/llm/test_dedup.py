@@ -126,3 +126,42 @@ def test_repeated_passages_are_found_and_cut(spark):
             assert own.startswith(" ".join(text.split()[:17])) and own.endswith(text.split("\n")[1])
             assert len(text.split()) - len(own.split()) == found[i].words
     assert substring_dedup.repeated_passages(df.limit(0)).count() == 0
+
+
+def copied_stretches(texts: list[str], least: int) -> set[tuple[int, int, int, int]]:
+    """(text, first word, words, earlier text), by comparing every `least` words in a row."""
+    seen, found = {}, set()
+    for i, text in enumerate(texts):
+        own = text.split()
+        grams = [tuple(own[j : j + least]) for j in range(len(own) - least + 1)]
+        begin = None
+        for j, gram in enumerate([*grams, None]):
+            if gram in seen and begin is None:
+                begin = j
+            elif gram not in seen and begin is not None:
+                found.add((i, begin, j - begin + least - 1, seen[grams[begin]]))
+                begin = None
+        for gram in grams:
+            seen.setdefault(gram, i)
+    return found
+
+
+def test_only_passages_copied_in_a_row_are_listed(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9)))
+    phrases = [" ".join(word() for _ in range(12)) for _ in range(40)]
+    texts = [" ".join(rng.sample(phrases, 15)) for _ in range(60)]  # the same phrases, in another order
+    texts += ["the " * n + word() for n in (4, 471, 60, 30)]
+    for size in (49, 50, 51, 80) * 5:
+        begin = rng.randrange(90)
+        copy = rng.choice(texts[:60]).split()[begin : begin + size]
+        texts.append(" ".join([word() for _ in range(20)] + copy + [word() for _ in range(20)]))
+    texts.append(" ".join(w if i % 70 else word() for i, w in enumerate(texts[3].split())))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = substring_dedup.repeated_passages(df)
+    wanted = copied_stretches(texts, 50)
+    assert set(map(tuple, found.collect())) == wanted and len(wanted) > 15
+    cut = dict(substring_dedup.without_passages(df, found).collect())
+    for i, text in enumerate(texts):
+        gone = {j for doc, first, words, _ in wanted if doc == i for j in range(first, first + words)}
+        assert cut[i].split() == [w for j, w in enumerate(text.split()) if j not in gone]
