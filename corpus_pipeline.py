@@ -25,7 +25,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or without a likely language."""
+    """Drop documents without letters, in an unknown language or without a likely one."""
     profiles = language.fit_profiles(docs, LANGUAGES)
     found = language.identify_languages(docs, profiles, LANGUAGES, declared="lang", host="source")
     return _without(docs, found.filter("not accepted"))

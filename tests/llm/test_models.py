@@ -89,6 +89,30 @@ def test_languages_and_their_evidence(spark):
     assert tuple(row) == ("fr", "a.example.fr", "fr")
 
 
+def test_texts_in_other_languages_are_not_accepted(spark):
+    rng = random.Random(6)
+    speech = {
+        "en": "the of and to in that is was he for it with house water small night under people their through".split(),
+        "de": "der die und das nicht von sie ist mit ein auf haus wasser klein nacht unter leute ihre durch".split(),
+    }
+    rows = [(i, " ".join(rng.choices(speech[lang], k=rng.choice((2, 8, 40)))), lang)
+            for i in range(300) for lang in [("en", "de")[i % 2]]]
+    rows += [(400, rows[0][1] + " 4f5e:77/0x1b #=93 @12.50 {8}", "en")]
+    others = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+        "人人生而自由,在尊严和权利上一律平等。",
+        "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=200)),
+    ]
+    rows += [(500 + i, text, None) for i, text in enumerate(others)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for languages in (("en", "de"), ("en", "de", "es")):  # no text declares es
+        profiles = language.fit_profiles(df, languages)
+        found = language.identify_languages(df, profiles, languages, declared="lang").collect()
+        assert {r.doc_id for r in found if not r.accepted} == {500 + i for i in range(len(others))}
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(3)
     good = lambda: " ".join(rng.choices("river stone morning letter window garden quiet paper".split(), k=20))
