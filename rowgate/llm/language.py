@@ -12,6 +12,7 @@ gives every trigram the same chance explains those better than any profile.
 
 from __future__ import annotations
 
+import html as markup
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -36,6 +37,13 @@ def markup_language(html: str | Column) -> Column:
     return F.when(found != "", found)
 
 
+def markup_text(html: str | Column) -> Column:
+    """What a page says: without tags, comments, scripts and styles, and with its character references resolved."""
+    tags = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)|<[/!?]?[a-z][^>]*>"
+    resolved = F.udf(lambda text: None if text is None else markup.unescape(text), "string")
+    return resolved(F.regexp_replace(html, tags, " "))
+
+
 def address_host(url: str | Column) -> Column:
     """The host of an address, or null."""
     found = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))

@@ -45,10 +45,21 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Language of each document, from its text, its declared language and its source's other documents."""
-    documents = _table(spark, folder, "documents")
+    """Language of each document and each page; a row has a doc_id or a page_id.
+
+    Evidence is the text, the declared language, and the other texts of the same
+    source or host. Profiles are learned from documents.
+    """
+    documents, pages = _table(spark, folder, "documents"), _table(spark, folder, "pages")
     profiles = language.fit_profiles(documents, LANGUAGES)
-    return language.identify_languages(documents, profiles, LANGUAGES, declared="lang", host="source")
+    host = language.address_host("url")
+    of_pages = language.identify_languages(
+        pages.withColumn("text", language.markup_text("html")), profiles, LANGUAGES, key="page_id",
+        declared=language.markup_language("html"), host=host, suffix=language.address_suffix(host),
+    )
+    return language.identify_languages(documents, profiles, LANGUAGES, declared="lang", host="source").unionByName(
+        of_pages, allowMissingColumns=True
+    )
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

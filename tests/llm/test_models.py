@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from rowgate.llm import archive, language, quality, vector_search
+from rowgate.llm import archive, language, quality, queries, vector_search
 
 
 def test_archives_give_back_every_page(spark, out_dir):
@@ -113,6 +113,27 @@ def test_texts_in_other_languages_are_not_accepted(spark):
         assert {r.doc_id for r in found if not r.accepted} == {500 + i for i in range(len(others))}
 
 
+def test_pages_get_a_language_too(spark, out_dir):
+    speech = {"en": "the of and to in that is was he for", "de": "der die und das nicht für sie ist mit ein"}
+    documents = [(i, speech[lang], lang, "x") for i in range(40) for lang in [("en", "de")[i % 2]]]
+    page = '<!DOCTYPE html><html lang="{}"><style>p{{}}</style><script>if (a < b) the("</p>")</script><!-- the <p> --><p class="of">{}</p>'
+    pages = [
+        (0, "http://a.example.de/x", page.format("de", "der die und nicht f&uuml;r sie")),
+        (1, "http://b.example.com", page.format("en", "that is <b>was</b> he for")),
+        (2, "http://b.example.com", None),
+    ]
+    spark.createDataFrame(documents, "doc_id long, text string, lang string, source string").write.parquet(f"{out_dir}/documents.parquet")
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string")
+    pages.write.parquet(f"{out_dir}/pages.parquet")
+    texts = [row[0] for row in pages.orderBy("page_id").select(language.markup_text("html")).collect()]
+    assert [text and text.split() for text in texts] == ["der die und nicht für sie".split(), "that is was he for".split(), None]
+    found = queries.document_languages(spark, out_dir).collect()
+    assert sorted(r.doc_id for r in found if r.page_id is None) == list(range(40))
+    assert {r.page_id: (r.language, r.accepted) for r in found if r.doc_id is None} == {
+        0: ("de", True), 1: ("en", True), 2: ("en", False)
+    }
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(3)
     good = lambda: " ".join(rng.choices("river stone morning letter window garden quiet paper".split(), k=20))
