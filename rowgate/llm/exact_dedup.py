@@ -12,10 +12,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.llm.shared import stored
+from rowgate.llm.shared import broadcast_if_few, stored
 
 SLOTS = 4
 MOST_KICKS = 200
@@ -101,10 +101,14 @@ class CuckooIndex:
         return (tuple(entry) for entry in self.entries if entry is not None)
 
 
+def _digest(text: Column) -> Column:
+    normal = F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    return F.unhex(F.sha2(normal, 256))
+
+
 def text_digests(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(key, digest): SHA-256 of the text with each run of ASCII white space as one space."""
-    normal = F.regexp_replace(F.coalesce(df[text].cast("string"), F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    return df.select(df[key].alias("key"), F.unhex(F.sha2(normal, 256)).alias("digest")).withColumnRenamed("key", key)
+    return df.select(df[key].alias("key"), _digest(df[text]).alias("digest")).withColumnRenamed("key", key)
 
 
 def repeated_digests(digests: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -141,16 +145,38 @@ def deduplicate(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataF
 
     Texts are equal when they are the same after each run of ASCII white space
     became one space; null counts as empty. The row with the smallest integer
-    key stays. Rows that share a key and a text are one group that counts each
-    of them. Other columns are left out; an empty table gives an empty result.
+    key stays, and only one of the rows that share that key and the text. Other
+    columns are left out; an empty table gives an empty result.
     """
     digests = stored(text_digests(df, text, key), "text-digests")
     groups = stored(repeated_digests(digests, key), "repeated-texts")
     keep = F.coalesce("keep_id", F.col(key).cast("long"))
-    return digests.join(groups, "digest", "left").select(
+    # Rows with the same key and text are counted, then listed again by number.
+    rows = digests.groupBy("digest", key).agg(F.count(F.lit(1)).cast("int").alias("n"))
+    return rows.join(groups, "digest", "left").select(
         key,
         keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-        (F.col(key) == keep).alias("kept"),
+        (F.col(key) == keep).alias("first"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        F.explode(F.sequence(F.lit(1), "n")).alias("number"),
+    ).select(key, "keep_id", "group_size", (F.col("first") & (F.col("number") == 1)).alias("kept"), "text_sha256")
+
+
+def without_copies(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The rows of `df` that `deduplicate` keeps, with all their columns.
+
+    Of rows that share a key and a text any one stays. Rows that share only the
+    key are told apart by their texts.
+    """
+    found = deduplicate(df, text, key).filter("not kept").select(
+        F.col(key).alias("_key"), "keep_id", F.unhex("text_sha256").alias("_digest")
+    )
+    dropped = stored(
+        found.groupBy("_key", "_digest").agg((F.first("keep_id") == F.col("_key")).alias("_repeated")), "dropped-copies"
+    )
+    marked = df.withColumn("_text", _digest(df[text])).join(
+        broadcast_if_few(dropped, 500_000), (F.col("_key") == df[key]) & (F.col("_digest") == F.col("_text")), "left"
     )
+    single = marked.filter("_repeated is null").select(*df.columns)
+    return single.unionByName(marked.filter("_repeated").dropDuplicates(["_key", "_digest"]).select(*df.columns))

@@ -36,6 +36,19 @@ def test_copies_that_differ_in_white_space(spark):
     assert exact_dedup.deduplicate(df.limit(0)).count() == 0
 
 
+def test_rows_that_were_loaded_twice(spark):
+    rows = [(1, "a b", "x"), (1, "a  b", "x"), (2, "a b", "x"), (2, "a b", "x"), (2, "c", "x"), (3, "d", "x"), (4, None, "x"), (4, None, "x")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = exact_dedup.deduplicate(df).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found) == [
+        (1, 1, 4, False), (1, 1, 4, True), (2, 1, 4, False), (2, 1, 4, False), (2, 2, 1, True), (3, 3, 1, True),
+        (4, 4, 2, False), (4, 4, 2, True),
+    ]
+    kept = exact_dedup.without_copies(df)
+    assert kept.columns == df.columns
+    assert sorted((r.doc_id, " ".join((r.text or "").split())) for r in kept.collect()) == [(1, "a b"), (2, "c"), (3, "d"), (4, "")]
+
+
 def test_components_of_long_and_joined_paths(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 101), (7, 7), (101, 100)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
