@@ -178,3 +178,11 @@ def test_only_passages_copied_in_a_row_are_listed(spark):
     for i, text in enumerate(texts):
         gone = {j for doc, first, words, _ in wanted if doc == i for j in range(first, first + words)}
         assert cut[i].split() == [w for j, w in enumerate(text.split()) if j not in gone]
+
+
+def test_one_word_repeated_thousands_of_times_is_one_passage(spark):
+    texts = ["start " + "the " * 3000, "the " * 3000 + "end"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = substring_dedup.repeated_passages(df)
+    assert list(map(tuple, found.collect())) == [(1, 0, 3000, 0)]
+    assert dict(substring_dedup.without_passages(df, found).collect()) == {0: texts[0], 1: "end"}
