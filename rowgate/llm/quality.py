@@ -24,31 +24,62 @@ BUCKETS = 1 << 17
 WIDTH = 8
 EPOCHS = 12
 CACHED_WORDS = 300_000
-WORDS_AT_ONCE = 20_000
+BYTES_AT_ONCE = 1 << 19
+
+
+def _grams(points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(n, key of the n bytes from each byte on) for n from 2 to 4; the last n - 1 keys are of fewer bytes."""
+    gram = points + np.uint64(1)
+    for n in (2, 3, 4):
+        gram[: 1 - n] = gram[: 1 - n] * np.uint64(257) + points[n - 1 :] + np.uint64(1)
+        yield n, gram
+
+
+def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
+    mixed = keys * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    return ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
 
 
 def word_features(words: list[bytes], buckets: int = BUCKETS) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of each word and of its character n-grams of 2 to 4 bytes, with
     marks for its begin and end, word after word; and where each word's begin."""
-    marked = [b"<" + word[:40] + b">" for word in words]
+    marked = [b"<" + word + b">" for word in words]
     points = np.frombuffer(b"".join(marked), np.uint8).astype(np.uint64)
     sizes = np.fromiter(map(len, marked), np.int64, len(marked))
     ends = np.cumsum(sizes)
     left = np.repeat(ends, sizes) - np.arange(len(points))
     keys = np.zeros((len(points), 4), np.uint64)
     used = np.zeros((len(points), 4), bool)
-    gram = points + np.uint64(1)
-    for n in (2, 3, 4):
-        gram[: 1 - n] = gram[: 1 - n] * np.uint64(257) + points[n - 1 :] + np.uint64(1)
+    for n, gram in _grams(points):
         keys[:, n - 2] = gram
         used[:, n - 2] = left >= n
     keys[ends - sizes, 3] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     used[ends - sizes, 3] = True
-    mixed = keys[used] * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(32)
-    mixed *= np.uint64(0xD6E8FEB86659FD93)
     counts = np.add.reduceat(used.sum(axis=1), ends - sizes)
-    return ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64), np.cumsum(counts) - counts
+    return _buckets(keys[used], buckets), np.cumsum(counts) - counts
+
+
+def long_word_features(word: bytes, buckets: int = BUCKETS) -> np.ndarray:
+    """How often each bucket is among the features of one word, taken slice by slice."""
+    marked = b"<" + word + b">"
+    total = np.bincount(_buckets(np.array([xxhash.xxh3_64_intdigest(word)], np.uint64), buckets), minlength=buckets)
+    for begin in range(0, len(marked), BYTES_AT_ONCE):
+        # Three more bytes complete the n-grams that begin at the end of the slice.
+        points = np.frombuffer(marked[begin : begin + BYTES_AT_ONCE + 3], np.uint8).astype(np.uint64)
+        for n, gram in _grams(points):
+            own = gram[: max(0, min(BYTES_AT_ONCE, len(points) - n + 1))]
+            total += np.bincount(_buckets(own, buckets), minlength=buckets)
+    return total
+
+
+def _by_length(words: list[bytes]) -> tuple[list[list[bytes]], list[bytes]]:
+    """Words in lists of about BYTES_AT_ONCE, and those that are longer by themselves."""
+    short = [word for word in words if len(word) <= BYTES_AT_ONCE]
+    part = np.cumsum(np.fromiter(map(len, short), np.int64, len(short))) // BYTES_AT_ONCE
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(short)]
+    return [short[i:j] for i, j in zip(edges, edges[1:]) if j > i], [w for w in words if len(w) > BYTES_AT_ONCE]
 
 
 class QualityModel:
@@ -71,8 +102,11 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(np.array(means) + bias, -50, 50)))
 
     def _learn_margins(self, words: list[bytes]) -> None:
-        for begin in range(0, len(words), WORDS_AT_ONCE):
-            part = words[begin : begin + WORDS_AT_ONCE]
+        parts, long = _by_length(words)
+        for word in long:
+            counts = long_word_features(word, len(self.margins))
+            self.words[word] = float(counts @ self.margins.astype(float) / counts.sum())
+        for part in parts:
             features, begins = word_features(part, len(self.margins))
             sums = np.add.reduceat(self.margins[features].astype(float), begins)
             self.words.update(zip(part, (sums / np.diff(begins, append=len(features))).tolist()))
@@ -83,19 +117,23 @@ def fit(texts: list[str], labels: list[int], buckets: int = BUCKETS, epochs: int
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / WIDTH, 1 / WIDTH, (buckets, WIDTH))
     weights = np.zeros((WIDTH + 1, 2))
-    features: dict[bytes, np.ndarray] = {}
+    features: dict[bytes, tuple[np.ndarray, int | np.ndarray]] = {}  # buckets, and what a word's weight is divided by
     documents = []
     for text in texts:
         words, counts = np.unique(np.array((text or "").encode().split(), object), return_counts=True)
-        new = [word for word in words.tolist() if word not in features]
-        if new:
-            found, begins = word_features(new, buckets)
-            features.update(zip(new, np.split(found.astype(np.int32), begins[1:])))
+        parts, long = _by_length([word for word in words.tolist() if word not in features])
+        for part in parts:
+            found, begins = word_features(part, buckets)
+            features.update((w, (own, len(own))) for w, own in zip(part, np.split(found.astype(np.int32), begins[1:])))
+        for word in long:
+            total = long_word_features(word, buckets)
+            own = np.flatnonzero(total).astype(np.int32)
+            features[word] = own, total.sum() / total[own]
         ids, shares = [], []
         for word, n in zip(words.tolist(), counts.tolist()):
-            own = features[word]
+            own, divisor = features[word]
             ids.append(own)
-            shares.append(np.full(len(own), n / len(own)))
+            shares.append(np.full(len(own), n / divisor))
         if ids:
             bucket, at = np.unique(np.concatenate(ids), return_inverse=True)
             documents.append((bucket, np.bincount(at, np.concatenate(shares)) / counts.sum()))

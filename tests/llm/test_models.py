@@ -134,6 +134,20 @@ def test_pages_get_a_language_too(spark, out_dir):
     }
 
 
+def test_quality_reads_long_words_to_their_end(monkeypatch):
+    rng = random.Random(8)
+    text = lambda own: "".join(rng.choices("一二三四五", k=20) + rng.choices(own, k=60))  # no white space
+    texts, labels = [text(("山水花鳥", "買賣錢貨")[i % 2]) for i in range(300)], [i % 2 for i in range(300)]
+    for size in (1 << 19, 100):  # whole, and in slices
+        monkeypatch.setattr(quality, "BYTES_AT_ONCE", size)
+        scores = quality.fit(texts[:200], labels[:200]).score([t.encode() for t in texts[200:]])
+        assert ((scores > 0.5) == np.array(labels[200:], bool)).all()
+    for length in (*range(195, 206), 1000):
+        word = rng.randbytes(length)
+        whole = np.bincount(quality.word_features([word])[0], minlength=quality.BUCKETS)
+        assert (quality.long_word_features(word) == whole).all()
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(3)
     good = lambda: " ".join(rng.choices("river stone morning letter window garden quiet paper".split(), k=20))
