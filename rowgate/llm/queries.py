@@ -14,6 +14,7 @@ from rowgate.llm import (
     archive,
     exact_dedup,
     language,
+    line_dedup,
     packing,
     quality,
     similarity_join,
@@ -108,3 +109,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def copied_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of some fifty words or more that an earlier document has too."""
     return substring_dedup.repeated_passages(_table(spark, folder, "documents"))
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the long lines that five documents or more have."""
+    found = line_dedup.without_common_lines(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
