@@ -1,10 +1,14 @@
 """Passages that an earlier document has too, word for word.
 
-A passage is repeated if each PASSAGE_WORDS words in a row of it, a window,
-stand in an earlier document. To compare few windows, each is first known by its
-anchor: the smallest hash of ANCHOR_WORDS words in a row within it. Equal windows
-have equal anchors, and neighbouring windows mostly share theirs. Only windows
-whose anchor another document has are compared, by a hash of all their words.
+Texts are cut into chunks where a rolling hash of the last GEAR_WORDS words, the
+gear hash, is smallest within CUT_WORDS places. Cuts follow the words around them
+alone, so an insertion changes only the chunks next to it. Chunks that several
+documents have, known by their digests, show where texts may agree.
+
+A passage is repeated if each PASSAGE_WORDS words in a row of it, a window, stand
+in an earlier document. Every window that two texts share holds a whole chunk with
+the same digest in both. So only windows with a shared chunk are compared, by a
+hash of all their words.
 """
 
 from __future__ import annotations
@@ -16,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowgate.llm.shared import broadcast_if_few, stored, text_slices
+from rowgate.llm.shared import BROADCAST_ROWS, stored, text_slices
 from rowgate.llm.tokens import slice_hashes
 
 SLICE_BYTES = 1_000_000
 PASSAGE_WORDS = 50
-ANCHOR_WORDS = 16
+GEAR_WORDS = 8
+CUT_WORDS = (PASSAGE_WORDS - GEAR_WORDS + 3) // 4  # so that two cuts next to each other lie in every window
 
 
 def _white(data: np.ndarray) -> np.ndarray:
@@ -56,20 +61,33 @@ def _widened(hashes: np.ndarray, width: int, wanted: int) -> np.ndarray:
     return hashes
 
 
-def windows(texts: list[str]) -> tuple[np.ndarray, ...]:
-    """(text, first word, anchor, hash) of every window of the texts."""
-    owner, hashes = _word_hashes(texts)
+def chunks(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first word, last word, digest) of every chunk, from each word's text and hash.
+
+    A chunk reaches from one cut to the next, with the words that the hash at its first cut covers.
+    """
+    if len(owner) < GEAR_WORDS + CUT_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    gear = np.zeros(len(hashes), np.uint64)
+    for back in range(GEAR_WORDS):
+        gear[back:] += hashes[: len(hashes) - back] << np.uint64(64 // GEAR_WORDS * back)
+    mixed = (gear ^ (gear >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
+    mixed ^= mixed >> np.uint64(32)
+    smallest = np.lib.stride_tricks.sliding_window_view(mixed, CUT_WORDS).argmin(axis=1) + np.arange(len(mixed) - CUT_WORDS + 1)
+    cuts = smallest[np.append(True, smallest[1:] != smallest[:-1])]
+    total = np.cumsum(mixed)
+    first, last = cuts[:-1] - GEAR_WORDS + 1, cuts[1:]
+    digest = (total[last] - total[cuts[:-1]]) * np.uint64(0x9E3779B97F4A7C15) ^ mixed[cuts[:-1]]
+    whole = (first >= 0) & (owner[first] == owner[last])
+    return first[whole], last[whole], digest[whole].view(np.int64)
+
+
+def windows(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(first word, hash) of every window that lies within one text."""
     if len(owner) < PASSAGE_WORDS:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    short = _widened(hashes, 1, ANCHOR_WORDS)
-    anchor, width, wanted = short, 1, PASSAGE_WORDS - ANCHOR_WORDS + 1
-    while width < wanted:
-        step = min(width, wanted - width)
-        anchor, width = np.minimum(anchor[:-step], anchor[step:]), width + step
-    whole = np.flatnonzero(owner[: len(anchor)] == owner[PASSAGE_WORDS - 1 :])
-    text = owner[whole]
-    digest = _widened(short, ANCHOR_WORDS, PASSAGE_WORDS)
-    return text, whole - np.searchsorted(owner, text), anchor[whole].view(np.int64), digest[whole].view(np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    whole = np.flatnonzero(owner[: 1 - PASSAGE_WORDS] == owner[PASSAGE_WORDS - 1 :])
+    return whole, _widened(hashes, 1, PASSAGE_WORDS)[whole].view(np.int64)
 
 
 def repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -84,29 +102,33 @@ def repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id") ->
     columns are left out.
     """
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", SLICE_BYTES):
-                owner, _, anchor, _ = windows(part.column("text").to_pylist())
-                # One row for neighbouring windows with the same anchor.
-                new = np.ones(len(owner), bool)
-                new[1:] = (owner[1:] != owner[:-1]) | (anchor[1:] != anchor[:-1])
+                owner, hashes = _word_hashes(part.column("text").to_pylist())
+                first, _, digest = chunks(owner, hashes)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key").take(pa.array(owner[new])), pa.array(anchor[new])], ["key", "anchor"]
+                    [part.column("key").take(pa.array(owner[first])), pa.array(digest)], ["key", "chunk"]
                 )
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", SLICE_BYTES):
-                owner, first, anchor, digest = windows(part.column("text").to_pylist())
-                lists = part.column("anchors")
-                wanted = np.zeros(len(owner), bool)
-                begins = np.searchsorted(owner, np.arange(part.num_rows + 1))
+                owner, hashes = _word_hashes(part.column("text").to_pylist())
+                first, last, digest = chunks(owner, hashes)
+                lists, found = part.column("chunks"), np.zeros(len(digest), bool)
+                begins = np.searchsorted(owner[first], np.arange(part.num_rows + 1))
                 for i, (begin, end) in enumerate(zip(begins, begins[1:])):
-                    wanted[begin:end] = np.isin(anchor[begin:end], lists[i].values.to_numpy())
-                at = np.flatnonzero(wanted)
+                    found[begin:end] = np.isin(digest[begin:end], lists[i].values.to_numpy())
+                # A window has a chunk if it begins at the chunk's first word or before, and ends at its last or after.
+                turns = np.zeros(len(owner) + 1, np.int64)
+                np.add.at(turns, np.maximum(last[found] - PASSAGE_WORDS + 1, 0), 1)
+                np.add.at(turns, first[found] + 1, -1)
+                at, window = windows(owner, hashes)
+                wanted = np.cumsum(turns)[at] > 0
+                at, window = at[wanted], window[wanted]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key").take(pa.array(owner[at])), pa.array(digest[at]), pa.array(first[at])],
+                    [part.column("key").take(pa.array(owner[at])), pa.array(window), pa.array(at - np.searchsorted(owner, owner[at]))],
                     ["key", "digest", "first"],
                 )
 
@@ -119,8 +141,8 @@ def repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id") ->
     rows = df.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text")).filter(
         "key is not null and text is not null"
     )
-    known = rows.mapInArrow(anchors, "key long, anchor long")
-    by_text = known.join(shared(known, "anchor"), "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+    known = rows.mapInArrow(cut, "key long, chunk long")
+    by_text = known.join(shared(known, "chunk"), "chunk").groupBy("key").agg(F.collect_set("chunk").alias("chunks"))
     compared = stored(
         rows.join(by_text, "key").mapInArrow(candidates, "key long, digest long, first long"), "compared-windows"
     )
@@ -140,12 +162,10 @@ def without_passages(df: DataFrame, passages: DataFrame, text: str = "text", key
     A text of which nothing is left becomes empty, not null.
     """
     columns = df.columns
-    spans = broadcast_if_few(stored(
-        passages.groupBy(F.col(key).alias("_key")).agg(
-            F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_spans")
-        ),
-        "passages-by-text",
-    ))
+    listed = stored(passages.select(F.col(key).alias("_key"), "first_word", "words"), "passages")
+    spans = listed.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_spans"))
+    if listed.count() <= BROADCAST_ROWS:
+        spans = F.broadcast(spans)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -256,7 +256,8 @@ class PairMerger:
 
 
 class PieceCache:
-    """Token runs of merged pieces, found by the pieces' 64-bit hashes."""
+    """Token runs of merged pieces, found by the pieces' 64-bit hashes. Other pieces may
+    share a hash, so the caller checks what it finds."""
 
     def __init__(self):
         self.clear(0)
@@ -267,6 +268,7 @@ class PieceCache:
         self.hashes = np.zeros(1 << self.bits, np.uint64)
         self.begin = np.zeros(1 << self.bits, np.int64)
         self.size = np.zeros(1 << self.bits, np.int64)
+        self.length = np.zeros(1 << self.bits, np.int64)
         self.tokens = np.zeros(0, np.uint32)
         self.count = 0
 
@@ -284,8 +286,8 @@ class PieceCache:
             todo = todo[~hit & (there != 0)]
         return found
 
-    def add(self, hashes: np.ndarray, ids: list[bytes]) -> None:
-        """Keep the packed ids of pieces with new, distinct hashes."""
+    def add(self, hashes: np.ndarray, lengths: np.ndarray, ids: list[bytes]) -> None:
+        """Keep the lengths in characters and the packed ids of pieces with new, distinct hashes."""
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         begins = np.cumsum(sizes) - sizes + len(self.tokens)
         self.tokens = np.concatenate([self.tokens, np.frombuffer(b"".join(ids), "<u4")])
@@ -296,7 +298,7 @@ class PieceCache:
             free = todo[self.hashes[at[todo]] == 0]
             self.hashes[at[free]] = hashes[free]
             put = free[self.hashes[at[free]] == hashes[free]]
-            self.begin[at[put]], self.size[at[put]] = begins[put], sizes[put]
+            self.begin[at[put]], self.size[at[put]], self.length[at[put]] = begins[put], sizes[put], lengths[put]
             todo = todo[self.hashes[at[todo]] != hashes[todo]]
             at[todo] = (at[todo] + 1) & ((1 << self.bits) - 1)
 
@@ -361,7 +363,12 @@ class Encoder:
         total = np.r_[0, np.cumsum(sizes)]
         shift = np.repeat(self.cache.begin[slots] - total[:-1], sizes)
         packed = self.cache.tokens[shift + np.arange(len(shift))].astype("<u4").tobytes()
-        cuts = (total[np.r_[first - np.arange(len(first)), len(begins)]] * 4).tolist()
+        first_pieces = np.r_[first - np.arange(len(first)), len(begins)]
+        # Tokens of the right lengths that spell the same bytes are those of the same pieces.
+        if (self.cache.length[slots] != ends - begins).any() or self.decode(packed, self.ends(packed)) != "".join(texts).encode():
+            ids = self.merger.merge([joined[i:j].encode() for i, j in zip(begins.tolist(), ends.tolist())])
+            return [b"".join(ids[i:j]) for i, j in zip(first_pieces.tolist(), first_pieces[1:].tolist())]
+        cuts = (total[first_pieces] * 4).tolist()
         return [packed[i:j] for i, j in zip(cuts, cuts[1:])]
 
     def _slots(self, joined: str, hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -378,7 +385,7 @@ class Encoder:
             new, at = np.unique(hashes[unseen], return_index=True)
             at = unseen[at]
             texts = [joined[i:j].encode() for i, j in zip(begins[at].tolist(), ends[at].tolist())]
-            self.cache.add(new, self.merger.merge(texts))
+            self.cache.add(new, ends[at] - begins[at], self.merger.merge(texts))
             slots[unseen] = self.cache.find(hashes[unseen])
         return slots
 

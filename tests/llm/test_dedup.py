@@ -186,3 +186,34 @@ def test_one_word_repeated_thousands_of_times_is_one_passage(spark):
     found = substring_dedup.repeated_passages(df)
     assert list(map(tuple, found.collect())) == [(1, 0, 3000, 0)]
     assert dict(substring_dedup.without_passages(df, found).collect()) == {0: texts[0], 1: "end"}
+
+
+def _chunks_of(text: str) -> list[int]:
+    return substring_dedup.chunks(*substring_dedup._word_hashes([text]))[2].tolist()
+
+
+def test_an_insertion_changes_only_the_chunks_around_it():
+    rng = random.Random(8)
+    words = [f"w{rng.randint(0, 500)}" for _ in range(2000)]
+    before, after = _chunks_of(" ".join(words)), _chunks_of(" ".join([*words[:1000], "new", *words[1000:]]))
+    assert len(before) > 200 and len(set(before) - set(after)) <= 8
+
+
+def test_every_shared_window_has_a_shared_chunk():
+    rng = random.Random(9)
+    for size in (50,) * 300:
+        kinds = rng.choice([2, 5, 1000])
+        word = lambda: f"w{rng.randint(1, kinds)}"
+        shared = [word() for _ in range(size)]
+        texts = [" ".join([*(word() for _ in range(rng.randint(0, 40))), *shared, *(word() for _ in range(rng.randint(0, 40)))]) for _ in range(2)]
+        assert set(_chunks_of(texts[0])) & set(_chunks_of(texts[1]))
+
+
+def test_only_documents_with_a_shared_chunk_are_compared(spark, monkeypatch):
+    texts = ["start " + " ".join(f"w{i}" for i in range(60)), " ".join(f"w{i}" for i in range(60)) + " end"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert substring_dedup.repeated_passages(df).count() == 1
+    nothing = df.sparkSession.createDataFrame([], "chunk long, earlier long")
+    stored = substring_dedup.stored
+    monkeypatch.setattr(substring_dedup, "stored", lambda table, job: nothing if job == "shared-chunks" else stored(table, job))
+    assert substring_dedup.repeated_passages(df).count() == 0

@@ -117,3 +117,12 @@ def test_an_edit_encodes_only_its_surroundings(spark):
     assert rows[1].edited_tokens == len(own.encode([text[:20000] + "other" + text[20004:]])[0]) // 4
     assert 0 < rows[1].encoded_characters < 2000
     assert (rows[2].n_tokens, rows[2].edited_tokens, rows[3].encoded_characters) == (0, 0, 0)
+
+
+def test_words_with_the_same_hash_keep_their_own_tokens(library):
+    # Made up for the test: two words that any power-sum hash modulo 2 ** 64 takes for the same.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = word.translate(str.maketrans("ab", "ba"))
+    own = tokens.Encoder(tokens.read_ranks(RANKS))
+    for texts in ([word, other], [other], ["x " + word + " y", other + " z"]):
+        assert [np.frombuffer(x, "<u4").tolist() for x in own.encode(texts)] == [library.encode_ordinary(t) for t in texts]
