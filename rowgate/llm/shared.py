@@ -32,6 +32,24 @@ def broadcast_if_few(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def with_row_keys(df: DataFrame, name: str, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Add a column `name` that tells rows apart which share a key but not their text.
+
+    It is the key itself, but for the other texts of a repeated key, and for null
+    keys, a number from 2 ** 62 up that follows from key and text.
+    """
+    version = F.xxhash64(text)
+    several = stored(
+        df.groupBy(F.col(key).alias("_key")).agg(F.min(version).alias("_first"), F.max(version).alias("_last"))
+        .filter("_first <> _last").select("_key", "_first"),
+        "keys-of-several-texts",
+    )
+    other = F.col(key).isNull() | F.coalesce(F.col("_first") != version, F.lit(False))
+    number = F.lit(2**62) + F.shiftrightunsigned(F.xxhash64(key, text), 2)
+    joined = df.join(broadcast_if_few(several), df[key] == F.col("_key"), "left")
+    return joined.select(*df.columns, F.when(other, number).otherwise(F.col(key)).alias(name))
+
+
 def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about `most_bytes` of text each, so
     that a batch of very long texts is not worked on at once."""

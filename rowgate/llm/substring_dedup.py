@@ -14,6 +14,7 @@ hash of all their words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from rowgate.llm.shared import BROADCAST_ROWS, stored, text_slices
 from rowgate.llm.tokens import slice_hashes
 
 SLICE_BYTES = 1_000_000
+LONG_WORD_BYTES = 256
 PASSAGE_WORDS = 50
 GEAR_WORDS = 8
 CUT_WORDS = (PASSAGE_WORDS - GEAR_WORDS + 3) // 4  # so that two cuts next to each other lie in every window
@@ -46,7 +48,10 @@ def _word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     begins = np.cumsum([1, *(len(p) + 1 for p in parts)])
     words, white = _word_starts(data), _white(data)
     ends = np.flatnonzero(white[1:] & ~white[:-1]) + 1
-    return np.searchsorted(begins, words, side="right") - 1, slice_hashes(data, words, ends)
+    hashes = slice_hashes(data, words, ends)
+    for i in np.flatnonzero(ends - words > LONG_WORD_BYTES).tolist():  # there, patterned words can share a slice hash
+        hashes[i] = int.from_bytes(sha256(data[words[i] : ends[i]].tobytes()).digest()[:8], "little")
+    return np.searchsorted(begins, words, side="right") - 1, hashes
 
 
 def _widened(hashes: np.ndarray, width: int, wanted: int) -> np.ndarray:
