@@ -22,6 +22,23 @@ INVALID_FROM = "invalid_from"
 ROW_RULES = tuple(r for r in betting.RULE_NAMES if r not in ("duplicate_bet_id", "duplicate_customer_bet_num"))
 
 
+def first_two_places(places: str) -> Column:
+    """The two earliest places in the lists of a group's rows."""
+    return F.slice(F.array_sort(F.flatten(F.collect_list(places))), 1, 2)
+
+
+def earliest_two(rows: DataFrame, keys: list[str], also: dict[str, Column] | None = None) -> DataFrame:
+    """For each key: `places`, those of its first two rows or its only one, and the smallest
+    of each entry of `also`. Rows are counted per place first, so a key's list is as long as
+    there are places, not rows."""
+    smallest = {name: F.min(name).alias(name) for name in also or {}}
+    counted = rows.groupBy(*keys, PLACE).agg(
+        F.least(F.count(F.lit(1)), F.lit(2)).cast("int").alias("_copies"), *[value.alias(name) for name, value in (also or {}).items()]
+    )
+    listed = counted.withColumn("places", F.array_repeat(PLACE, F.col("_copies")))
+    return listed.groupBy(*keys).agg(first_two_places("places").alias("places"), *smallest.values())
+
+
 def with_repeat_place(rows: DataFrame, keys: list[str], takes_part: Column, column: str) -> DataFrame:
     """Add the place from which a row's key is repeated; null if it never is.
 

@@ -10,6 +10,7 @@ would expand the rows, with one shuffle of one row per customer and task.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,15 @@ from rowgate import betting
 from rowgate.operators.rules import flag_column, in_feature_window, in_health_window
 
 
-def _per_customer(annotated: DataFrame, size: int) -> DataFrame:
+COUNTS = ("rows", "valid_rows", "window_rows", "window_invalid_rows", "feature_rows", *betting.RULE_NAMES)
+
+
+def customer_counts(annotated: DataFrame, size: int = betting.WINDOW_SIZE, also: Sequence[str] = ()) -> DataFrame:
+    """Counts of each customer's rows, valid rows, window rows and failures per rule; of each
+    customer and values of `also`, if that is given. They can be added up, see `combined_counts`."""
     valid = F.col(betting.IS_VALID)
     win = in_health_window(size)
-    return annotated.groupBy("customer_id").agg(
+    return annotated.groupBy("customer_id", *also).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(valid).alias("valid_rows"),
         F.count_if(win).alias("window_rows"),
@@ -34,9 +40,16 @@ def _per_customer(annotated: DataFrame, size: int) -> DataFrame:
     )
 
 
+def combined_counts(counts: DataFrame) -> DataFrame:
+    """One row for each customer from several tables of `customer_counts`."""
+    return counts.groupBy("customer_id").agg(
+        *[F.sum(c).alias(c) for c in COUNTS], F.bool_or("invalid_first_bet").alias("invalid_first_bet")
+    )
+
+
 def customer_quality_profile(annotated: DataFrame, size: int = betting.WINDOW_SIZE) -> DataFrame:
     """One row per customer (NULL as one group) with its quality counts."""
-    per = _per_customer(annotated, size)
+    per = customer_counts(annotated, size)
     return per.select(
         "customer_id",
         F.col("rows").cast("bigint").alias("rows"),
@@ -55,7 +68,11 @@ def validation_report(annotated: DataFrame, size: int = betting.WINDOW_SIZE) ->
     Input: an annotation that keeps its rule flags. Empty input gives zeros
     and a ratio of 0.0.
     """
-    per = _per_customer(annotated, size)
+    return report_from_counts(customer_counts(annotated, size), size)
+
+
+def report_from_counts(per: DataFrame, size: int = betting.WINDOW_SIZE) -> DataFrame:
+    """The report from one row of counts for each customer."""
     known = F.col("customer_id").isNotNull()
 
     def total(c: str):

@@ -4,73 +4,31 @@ Files count in the order of their merge, then of their earliest arrival, then
 by name. Each row is kept with its own file's place in that order and the
 places from which it is a repeat. One distributed pass over any number of new
 files gives the valid and quarantine tables after every one of them.
-
-A merge takes the files that no earlier merge took, and counts only once its
-last file, the commit marker, is written: after a stop, the next call merges
-the same files again under a new name. Nothing is deleted or overwritten.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from rowgate import betting
 from rowgate.operators.contract import coerce_bets
 from rowgate.operators.csv_text import file_verdicts, ingest_lines
-from rowgate.operators.features import customer_features
-from rowgate.operators.repeats import (
-    ID_REPEATED,
-    INVALID_FROM,
-    PAIR_REPEATED,
-    PLACE,
-    valid_spans,
-    with_repeat_places,
-)
-from rowgate.operators.rules import feature_window, flag_column, with_outcome, with_row_flags
+from rowgate.operators.repeats import PLACE
 from rowgate.operators.sequence import running_totals
+from rowgate.streaming.store import BetStore
 
 
-class FeedHistory:
-    """Bets of all merged feed files, with valid and quarantine tables and, unless
-    `with_features` is off, the customers' features."""
-
-    def __init__(self, spark: SparkSession, root: str, with_features: bool = True):
-        self.spark = spark
-        self.root = root
-        self.with_features = with_features
-
-    def _path(self, table: str, merge: str) -> str:
-        return os.path.join(self.root, table, merge)
-
-    def merges(self) -> list[str]:
-        """Names of the complete merges, in order."""
-        try:
-            done = self.spark.read.schema("merge STRING").option("recursiveFileLookup", "true").json(
-                os.path.join(self.root, "committed")
-            )
-        except AnalysisException:
-            return []
-        return sorted(r["merge"] for r in done.collect())
-
-    def _all(self, table: str, merges: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*[self._path(table, merge) for merge in merges])
-
-    def _stored(self, df: DataFrame, table: str, merge: str) -> DataFrame:
-        df.write.parquet(self._path(table, merge))
-        return self._all(table, [merge])
+class FeedHistory(BetStore):
+    """A store of the bets of all merged feed files. A merge takes the files that no earlier merge took."""
 
     def merged_files(self) -> DataFrame:
         """feed_file, received_at and place of every merged file, with what else the merge was told of it."""
         merges = self.merges()
         if not merges:
             return self.spark.createDataFrame([], f"feed_file string, {PLACE} string")
-        return self._all("files", merges)
+        return self.spark.read.parquet(*[self._path("files", merge) for merge in merges])
 
     def merge(self, feed: DataFrame, generated_at: datetime | None = None) -> bool:
         """Merge the files of a raw feed that are not merged yet; False if there are none."""
@@ -80,81 +38,31 @@ class FeedHistory:
 
     def merge_bets(self, bets: DataFrame, files: DataFrame, generated_at: datetime | None = None) -> bool:
         """Merge typed bets by their feed_file. `files` lists each file once, with received_at."""
-        done = self.merges()
-        number = f"{len(done):08d}"
-        merge = f"{number}-{uuid.uuid4().hex}"
+        number = len(self.merges())
+        merge = self._new_name(number)
         new = files.join(self.merged_files().select("feed_file"), "feed_file", "left_anti")
-        place = F.concat_ws(" ", F.lit(number), F.col("received_at").cast("string"), "feed_file")
-        new = self._stored(new.withColumn(PLACE, place), "files", merge)
-        if done and new.isEmpty():
+        place = F.concat_ws(" ", F.lit(f"{number:08d}"), F.col("received_at").cast("string"), "feed_file")
+        new.withColumn(PLACE, place).write.parquet(self._path("files", merge))
+        new = self.spark.read.parquet(self._path("files", merge))
+        if new.isEmpty():
             return False
-        placed = bets.join(new.select("feed_file", PLACE), "feed_file").select(*betting.BET_COLUMNS, PLACE)
-        self._stored(placed, "rows", merge)
-        history = self._stored(with_repeat_places(self._all("rows", [*done, merge])), "history", merge)
-        if self.with_features:
-            self._write_features(history, merge, done, generated_at)
-        self.spark.range(1).select(F.lit(merge).alias("merge")).write.json(self._path("committed", merge))
+        self._merge(bets.join(new.select("feed_file", PLACE), "feed_file"), merge, merge, generated_at)
         return True
 
-    def _write_features(self, history: DataFrame, merge: str, done: list[str], generated_at: datetime | None) -> None:
-        """Renew the features of customers with new bets or newly repeated ones;
-        carry the others over."""
-        window = feature_window(self._annotated(history, None))
-        if done:
-            latest = F.greatest(PLACE, ID_REPEATED, PAIR_REPEATED)
-            touched = history.filter(latest >= F.lit(f"{len(done):08d}")).select(F.col("customer_id").alias("_touched")).distinct()
-            same = F.col("customer_id").eqNullSafe(F.col("_touched"))
-            kept = self._all("features", done[-1:]).join(touched, same, "left_anti")
-            fresh = customer_features(window.join(touched, same, "left_semi"), generated_at=generated_at)
-            features = kept.select(*betting.FEATURE_COLUMNS).unionByName(fresh)
-        else:
-            features = customer_features(window, generated_at=generated_at)
-        self._stored(features, "features", merge)
-
-    @staticmethod
-    def _annotated(history: DataFrame, last: str | None) -> DataFrame:
-        def repeated(column: str) -> Column:
-            return F.col(column).isNotNull() if last is None else F.coalesce(F.col(column) <= F.lit(last), F.lit(False))
-
-        rows = history if last is None else history.filter(F.col(PLACE) <= F.lit(last))
-        flagged = rows.withColumns(
-            {
-                flag_column("duplicate_bet_id"): repeated(ID_REPEATED),
-                flag_column("duplicate_customer_bet_num"): repeated(PAIR_REPEATED),
-            }
-        )
-        return with_outcome(with_row_flags(flagged.drop(PLACE, ID_REPEATED, PAIR_REPEATED)))
-
-    def _latest(self, table: str) -> DataFrame:
-        return self._all(table, self.merges()[-1:])
-
     def annotated(self, after: str | None = None) -> DataFrame:
         """Annotated bets of all merged files, or as they stood after the file `after`."""
-        last = None
-        if after is not None:
-            found = self.merged_files().filter(F.col("feed_file") == F.lit(after)).first()
-            if found is None:
-                raise ValueError(f"{after} is not merged")
-            last = found[PLACE]
-        return self._annotated(self._latest("history"), last)
-
-    def features(self) -> DataFrame:
-        """Features of each customer's first bets over all merged files."""
-        return self._latest("features")
+        if after is None:
+            return super().annotated()
+        found = self.merged_files().filter(F.col("feed_file") == F.lit(after)).first()
+        if found is None:
+            raise ValueError(f"{after} is not merged")
+        return super().annotated(found[PLACE])
 
     def log(self) -> DataFrame:
         """One row per merged file, in order: merge_no, the file, its rows, and
         the valid and invalid bets of all files up to it."""
-        history = self._latest("history")
-        came = history.groupBy(PLACE).agg(F.count(F.lit(1)).alias("rows"))
-        turns = F.inline(
-            F.array(
-                F.struct(F.col(PLACE).alias(PLACE), F.lit(1).alias("turn")),
-                F.struct(F.col(INVALID_FROM).alias(PLACE), F.lit(-1).alias("turn")),
-            )
-        )
-        turned = valid_spans(history).select(turns).filter(F.col(PLACE).isNotNull()).groupBy(PLACE).agg(F.sum("turn").alias("_valid"))
-        files = self.merged_files().join(came, PLACE, "left").join(turned, PLACE, "left").fillna(0, ["rows", "_valid"])
+        logs = self.spark.read.parquet(*[self._path("log", merge) for merge in self.merges()])
+        files = self.merged_files().join(logs.select(PLACE, "rows", "_valid"), PLACE, "left").fillna(0, ["rows", "_valid"])
         totals = {"merge_no": F.lit(1), "_rows": F.col("rows"), "total_valid_bets": F.col("_valid")}
         counted = running_totals(files, [F.col(PLACE)], totals)
         return counted.withColumn("total_invalid_bets", F.col("_rows") - F.col("total_valid_bets")).drop("_rows", "_valid")

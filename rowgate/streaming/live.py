@@ -1,6 +1,6 @@
 """Structured Streaming over a folder where feed files land.
 
-`start_validation_stream` hands every micro-batch to a `ValidationStore`
+`start_validation_stream` hands every micro-batch to a `BetStore`
 through `foreachBatch`. The stream's checkpoint records which files each
 micro-batch read; the store records which micro-batches it committed. A
 micro-batch replayed after a stop is skipped by the store, so rows are
@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from rowgate.functions.parsing import parse_double, parse_timestamp
-from rowgate.streaming.store import ValidationStore
+from rowgate.streaming.store import BetStore
 
 FEED_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in (
@@ -52,7 +52,7 @@ def _trigger(writer, available_now: bool, interval: str):
 
 def start_validation_stream(
     stream: DataFrame,
-    store: ValidationStore,
+    store: BetStore,
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str = "1 minute",
@@ -60,7 +60,7 @@ def start_validation_stream(
     """Keep the store's valid, quarantine, report and feature tables current."""
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        store.merge(batch, f"epoch{epoch:08d}")
+        store.merge_batch(batch, f"epoch{epoch:08d}")
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()

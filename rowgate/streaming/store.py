@@ -1,163 +1,284 @@
-"""A persistent validation store that takes bet batches one at a time.
-
-Validation is a property of all rows received so far: a new row can make an
-earlier valid row a duplicate. The store keeps every merged batch as typed
-Parquet, and after each batch publishes a new version of the valid table, the
-quarantine table, the report and the feature table. A version becomes current
-only when its manifest entry is written, after all of its outputs, so a stop
-at any point leaves the previous version current and a rerun of the same
-batch replaces its half-written files.
-
-Re-validation reads all merged rows but needs no row shuffle: the uniqueness
-rules join the rows with their repeated keys (see `rowgate.operators.
-uniqueness`). The feature table is upserted: only customers touched by the
-batch (its own customers and those of earlier rows sharing one of its bet
-ids) are recomputed; other rows, with their stamps, are carried over.
-
-All paths go through Spark's readers and writers, so the store works on any
-file system the cluster mounts. Nothing is deleted; superseded versions stay
-until an operator removes them.
+"""A store of validated bets that takes one batch after another.
+
+A new bet can turn an earlier one into a duplicate, so validity depends on all
+bets so far. The store keeps its tables in hash buckets, and a batch reads and
+rewrites only the buckets it can change:
+
+- `ids` has each bet id with the places of its first two bets, by bet id. It says
+  which earlier bets the batch repeats, and in which bucket of bets they are.
+- `bets` has the annotated bets, by customer, with valid and quarantined ones in
+  folders of their own. Bets of one customer and number always share a bucket.
+- `counts` and `features` have the figures of each bucket's customers, from which
+  the report and the feature table are put together.
+
+A customer's bets are dealt in slices of numbers, and bets without a customer by
+what they hold, so no bucket grows with one customer.
+
+Each merge writes the new versions of its buckets to folders of its own. They
+count once the merge's last file, the marker, is there: after a stop, the next
+call does the same merge again. Nothing is deleted or overwritten; old versions
+stay until an operator removes them.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from datetime import datetime, timezone
+from collections.abc import Iterable
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from rowgate import betting
-from rowgate.operators.contract import coerce_bets
+from rowgate.operators.contract import BET_SCHEMA, coerce_bets
 from rowgate.operators.features import customer_features
-from rowgate.operators.report import validation_report
-from rowgate.operators.rules import annotate_with_flags, feature_window, quarantine_rows, valid_rows
-from rowgate.operators.sequence import written_copy
-
-ARRIVAL_COLUMNS = ("feed_file", "received_at")
-
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("batch", T.StringType()),
-        T.StructField("rows", T.StringType()),
-        T.StructField("valid", T.StringType()),
-        T.StructField("quarantine", T.StringType()),
-        T.StructField("report", T.StringType()),
-        T.StructField("features", T.StringType()),
-        T.StructField("committed_at", T.StringType()),
-    ]
+from rowgate.operators.repeats import (
+    ID_REPEATED,
+    INVALID_FROM,
+    PAIR_REPEATED,
+    PLACE,
+    earliest_two,
+    first_two_places,
+    valid_spans,
+)
+from rowgate.operators.report import combined_counts, customer_counts, report_from_counts
+from rowgate.operators.rules import (
+    drop_flags,
+    feature_window,
+    flag_column,
+    pair_eligible,
+    quarantine_rows,
+    valid_rows,
+    with_outcome,
+    with_row_flags,
 )
+from rowgate.operators.sequence import SLICE_WIDTH, written_copy
 
+BUCKETS = 64
+PAIR = ["customer_id", "bet_num"]
+PLACED = T.StructType([*BET_SCHEMA.fields, *(T.StructField(c, T.StringType()) for c in (PLACE, ID_REPEATED, PAIR_REPEATED))])
 
-class ValidationStore:
-    """Valid, quarantine, report and feature tables kept current batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str):
+class BetStore:
+    """Valid and quarantined bets, the report and the features, current after each merged batch.
+
+    `buckets` counts for a new store only. A bucket is worked on by one task, so
+    choose enough for the bets that the store will hold.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, with_features: bool = True, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root
+        self.with_features = with_features
+        self.buckets = buckets
 
-    def _path(self, *parts: str) -> str:
-        return os.path.join(self.root, *parts)
+    # ------------------------------------------------------------ versions
 
-    # ------------------------------------------------------------ manifest
+    def _path(self, table: str, merge: str) -> str:
+        return os.path.join(self.root, table, f"merge={merge}")
 
-    def manifest(self) -> list[dict]:
-        """Committed batches in merge order (small: one row per batch)."""
+    def _marks(self) -> list:
+        """merge, batch and buckets of each complete merge, in order: a small row for each."""
         try:
-            df = (
-                self.spark.read.schema(MANIFEST_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .json(self._path("manifest"))
-            )
-            rows = df.collect()
+            found = self.spark.read.schema("merge STRING, batch STRING, buckets INT").option("recursiveFileLookup", "true")
+            marks = sorted(found.json(os.path.join(self.root, "committed")).collect(), key=lambda r: r.merge)
         except AnalysisException:
             return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+        if marks:
+            self.buckets = marks[0].buckets
+        return marks
+
+    def merges(self) -> list[str]:
+        """Names of the complete merges, in order."""
+        return [mark.merge for mark in self._marks()]
+
+    def _versions(self) -> dict[tuple[str, int], str]:
+        """Which merge wrote the current version of each bucket of each table."""
+        merges = self.merges()
+        if not merges:
+            return {}
+        state = self.spark.read.schema("table STRING, number INT, written STRING").parquet(self._path("state", merges[-1]))
+        return {(r.table, r.number): r.written for r in state.collect()}
 
-    def merged_batches(self) -> set[str]:
-        return {m["batch"] for m in self.manifest()}
+    def _read(self, table: str, schema: T.StructType | str, versions: dict, only: Iterable[int] | None = None) -> DataFrame:
+        wanted = None if only is None else set(only)
+        paths = [
+            f"{self._path(table, merge)}/bucket={bucket}"
+            for (name, bucket), merge in sorted(versions.items())
+            if name == table and (wanted is None or bucket in wanted)
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        columns = self.spark.createDataFrame([], schema).columns
+        return self.spark.read.schema(schema).option("basePath", os.path.join(self.root, table)).parquet(*paths).select(*columns)
 
-    def current(self, table: str) -> DataFrame | None:
-        """The current version of 'valid', 'quarantine', 'report' or 'features'."""
-        entries = self.manifest()
-        if not entries:
-            return None
-        return self.spark.read.parquet(entries[-1][table])
+    def _write(self, df: DataFrame, table: str, merge: str, versions: dict, touched: Iterable[int], *parts: str) -> None:
+        """Write the touched buckets, which `df` holds whole, and note their new versions."""
+        df.repartition("bucket").write.partitionBy("bucket", *parts).parquet(self._path(table, merge))
+        there = self.spark.read.schema("bucket INT").parquet(self._path(table, merge)).distinct().collect()
+        for bucket in touched:
+            versions.pop((table, bucket), None)
+        versions.update({(table, r.bucket): merge for r in there})
+
+    # ------------------------------------------------------------ buckets
+
+    def _customer_bucket(self, part: Column) -> Column:
+        return F.pmod(F.xxhash64("customer_id", part.cast("bigint")), F.lit(self.buckets)).cast("int")
+
+    def _bet_bucket(self) -> Column:
+        number = F.when((F.col("bet_num") >= 0) & (F.col("bet_num") < 2.0**53), F.floor(F.col("bet_num") / float(SLICE_WIDTH)))
+        spread = F.pmod(F.xxhash64("bet_id", "bet_datetime", "betting_amount"), F.lit(max(1, self.buckets // 8)))
+        return self._customer_bucket(F.when(F.col("customer_id").isNull(), spread).otherwise(F.coalesce(number, F.lit(0))))
 
     # ------------------------------------------------------------ merge
 
-    def merge(
-        self,
-        batch_raw: DataFrame,
-        batch_id: str,
-        generated_at: datetime | None = None,
-    ) -> bool:
-        """Merge one batch of raw feed rows; False if it was merged before."""
-        entries = self.manifest()
-        if batch_id in {m["batch"] for m in entries}:
+    def merge_batch(self, raw: DataFrame, batch: str, generated_at: datetime | None = None) -> bool:
+        """Merge raw feed rows as one batch; False if a batch of that name was merged before."""
+        marks = self._marks()
+        if batch in {mark.batch for mark in marks}:
             return False
-        seq = len(entries)
-        version = f"v{seq:08d}-{uuid.uuid4().hex}"
-        rows_path = self._path("rows", version)
-        keep = [c for c in ARRIVAL_COLUMNS if c in batch_raw.columns]
-        coerce_bets(batch_raw, keep=keep).write.parquet(rows_path)
-
-        earlier = [m["rows"] for m in entries]
-        new_rows = self.spark.read.parquet(rows_path)
-        all_rows = self.spark.read.parquet(*earlier, rows_path) if earlier else new_rows
-        annotated = written_copy(annotate_with_flags(all_rows.select(*betting.BET_COLUMNS)), "annotated-bets")
-        out = {
-            "valid": self._path("valid", version),
-            "quarantine": self._path("quarantine", version),
-            "report": self._path("report", version),
-            "features": self._path("features", version),
-        }
-        valid_rows(annotated).write.parquet(out["valid"])
-        quarantine_rows(annotated).write.parquet(out["quarantine"])
-        validation_report(annotated).write.parquet(out["report"])
-        previous = self.spark.read.parquet(entries[-1]["features"]) if entries else None
-        earlier_rows = self.spark.read.parquet(*earlier) if earlier else None
-        features = self._upsert_features(
-            annotated, new_rows, earlier_rows, previous, generated_at
+        self._merge(coerce_bets(raw).withColumn(PLACE, F.lit(f"{len(marks):08d}")), self._new_name(len(marks)), batch, generated_at)
+        return True
+
+    @staticmethod
+    def _new_name(number: int) -> str:
+        return f"{number:08d}-{uuid.uuid4().hex}"
+
+    def _merge(self, bets: DataFrame, merge: str, batch: str, generated_at: datetime | None = None) -> None:
+        """Merge typed bets, whose places come after those of all earlier bets."""
+        versions = self._versions()
+        bets.select(*betting.BET_COLUMNS, PLACE).withColumn("bucket", self._bet_bucket()).write.parquet(self._path("arrived", merge))
+        new = self.spark.read.parquet(self._path("arrived", merge))
+
+        again = self._merge_ids(new, merge, versions)
+        touched = {r[0] for r in new.select("bucket").union(again.select("turned")).distinct().collect()} - {None}
+        old = self._read("bets", PLACED, versions, touched).withColumn("bucket", self._bet_bucket())
+        rows = self._with_repeats(old, new, again)
+        annotated = drop_flags(self._outcome(rows, F.col(ID_REPEATED).isNotNull(), F.col(PAIR_REPEATED).isNotNull()))
+        self._write(annotated, "bets", merge, versions, touched, betting.IS_VALID)
+
+        rows = self._read("bets", PLACED, versions, touched).withColumn("bucket", self._bet_bucket())
+        self._write_log(rows, new, merge)
+        flagged = self._outcome(rows, F.col(ID_REPEATED).isNotNull(), F.col(PAIR_REPEATED).isNotNull())
+        self._write(customer_counts(flagged, also=["bucket"]), "counts", merge, versions, touched)
+        if self.with_features:
+            self._write_features(flagged, merge, versions, touched, generated_at)
+
+        state = [(table, bucket, written) for (table, bucket), written in versions.items()]
+        self.spark.createDataFrame(state, "table STRING, number INT, written STRING").coalesce(1).write.parquet(self._path("state", merge))
+        mark = self.spark.range(1).select(F.lit(merge).alias("merge"), F.lit(batch).alias("batch"), F.lit(self.buckets).alias("buckets"))
+        mark.write.json(self._path("committed", merge))
+
+    def _merge_ids(self, new: DataFrame, merge: str, versions: dict) -> DataFrame:
+        """Bring the new bets' ids into their buckets. Returns those that are repeated now: bet_id,
+        again (the place of the second bet) and turned (the bucket of an earlier bet that was the only one)."""
+        own = F.pmod(F.xxhash64("bet_id"), F.lit(self.buckets)).cast("int")
+        touched = [r[0] for r in new.select(own).distinct().collect()]
+        schema = "bet_id BIGINT, places ARRAY<STRING>, holder INT"
+        known = self._read("ids", schema, versions, touched).withColumn("new", F.lit(False))
+        arrived = earliest_two(new, ["bet_id"], {"holder": F.min("bucket")}).withColumn("new", F.lit(True))
+        merged = known.unionByName(arrived).groupBy("bet_id").agg(
+            first_two_places("places").alias("places"),
+            F.min("holder").alias("holder"),
+            F.bool_or("new").alias("new"),
+            F.max(F.when(~F.col("new") & (F.size("places") == 1), F.col("holder"))).alias("turned"),
         )
-        features.write.parquet(out["features"])
-
-        entry = {
-            "seq": seq,
-            "batch": batch_id,
-            "rows": rows_path,
-            **out,
-            "committed_at": datetime.now(timezone.utc).isoformat(),
-        }
-        self.spark.createDataFrame([entry], MANIFEST_SCHEMA).coalesce(1).write.json(
-            self._path("manifest", version)
+        self._write(merged.withColumn("bucket", own), "ids", merge, versions, touched)
+        written = self._read("ids", f"{schema}, new BOOLEAN, turned INT", versions, touched)
+        return written.filter("new AND size(places) = 2").select("bet_id", F.col("places")[1].alias("again"), "turned")
+
+    @staticmethod
+    def _with_repeats(old: DataFrame, new: DataFrame, again: DataFrame) -> DataFrame:
+        """The old and new bets of the touched buckets, with the places from which they are repeats."""
+        takes_part = F.coalesce(pair_eligible(), F.lit(False))
+        arrived = written_copy(earliest_two(new.filter(takes_part), PAIR), "arrived-pairs")
+        known = old.filter(takes_part).join(arrived.select(*PAIR), PAIR, "left_semi").groupBy(*PAIR).agg(
+            F.array_compact(F.array(F.min(PLACE), F.min(PAIR_REPEATED))).alias("places")
         )
-        return True
+        pairs = written_copy(
+            known.unionByName(arrived).groupBy(*PAIR).agg(first_two_places("places").alias("places"))
+            .filter("size(places) = 2")
+            .select(F.col("customer_id").alias("_customer"), F.col("bet_num").alias("_number"), F.col("places")[1].alias("_pair")),
+            "repeated-pairs",
+        )
+        # Bets without an id would all meet in one task; what they share is a single place.
+        without_id = again.filter("bet_id IS NULL").first()
+        ids = again.filter("bet_id IS NOT NULL").select(F.col("bet_id").alias("_id"), F.col("again").alias("_again"))
+        rows = old.unionByName(new, allowMissingColumns=True)
+        rows = rows.join(ids, F.col("bet_id") == F.col("_id"), "left").join(
+            pairs, (F.col("customer_id") == F.col("_customer")) & (F.col("bet_num") == F.col("_number")), "left"
+        )
+        by_id = F.when(F.col("bet_id").isNull(), F.lit(without_id and without_id.again)).otherwise(F.col("_again"))
 
-    def _upsert_features(
-        self,
-        annotated: DataFrame,
-        new_rows: DataFrame,
-        earlier_rows: DataFrame | None,
-        previous: DataFrame | None,
-        generated_at: datetime | None,
-    ) -> DataFrame:
-        touched = new_rows.select("customer_id")
-        if earlier_rows is not None:
-            ids = new_rows.select(F.col("bet_id").alias("_id")).distinct()
-            sharing = earlier_rows.join(ids, earlier_rows["bet_id"].eqNullSafe(ids["_id"]), "left_semi")
-            touched = touched.unionByName(sharing.select("customer_id"))
-        touched = touched.distinct().select(F.col("customer_id").alias("_t"))
-        window_rows = feature_window(annotated)
-        window_rows = window_rows.join(
-            touched, window_rows["customer_id"].eqNullSafe(touched["_t"]), "left_semi"
+        def since(column: str, place: Column) -> Column:
+            return F.coalesce(F.col(column), F.when(place.isNotNull(), F.greatest(F.col(PLACE), place)))
+
+        return rows.withColumns(
+            {ID_REPEATED: since(ID_REPEATED, by_id), PAIR_REPEATED: since(PAIR_REPEATED, F.when(takes_part, F.col("_pair")))}
+        ).select(*PLACED.names, "bucket")
+
+    def _write_features(
+        self, flagged: DataFrame, merge: str, versions: dict, touched: set[int], generated_at: datetime | None
+    ) -> None:
+        """Renew the features of the touched buckets' customers. A window's numbers are in one slice, so in one bucket."""
+        window = feature_window(flagged).filter(F.col("customer_id").isNotNull())
+        features = customer_features(window, generated_at=generated_at).withColumn("bucket", self._customer_bucket(F.lit(0)))
+        self._write(features, "features", merge, versions, touched)
+
+    def _write_log(self, rows: DataFrame, new: DataFrame, merge: str) -> None:
+        """For each place of this merge: its rows, and by how many the valid bets grew or shrank."""
+        turns = F.inline(
+            F.array(
+                F.struct(F.col(PLACE).alias(PLACE), F.lit(0).alias("came"), F.lit(1).alias("turn")),
+                F.struct(F.col(INVALID_FROM).alias(PLACE), F.lit(0).alias("came"), F.lit(-1).alias("turn")),
+            )
         )
-        fresh = customer_features(window_rows, generated_at=generated_at)
-        if previous is None:
-            return fresh
-        kept = previous.join(touched, previous["customer_id"].eqNullSafe(touched["_t"]), "left_anti")
-        return kept.select(*betting.FEATURE_COLUMNS).unionByName(fresh)
+        turned = valid_spans(rows).select(turns).filter(F.col(PLACE) >= F.lit(merge[:8]))
+        came = new.select(PLACE, F.lit(1).alias("came"), F.lit(0).alias("turn"))
+        log = came.unionByName(turned).groupBy(PLACE).agg(F.sum("came").alias("rows"), F.sum("turn").alias("_valid"))
+        log.write.parquet(self._path("log", merge))
+
+    # ------------------------------------------------------------ tables
+
+    @staticmethod
+    def _outcome(rows: DataFrame, id_repeated: Column, pair_repeated: Column) -> DataFrame:
+        flags = {flag_column("duplicate_bet_id"): id_repeated, flag_column("duplicate_customer_bet_num"): pair_repeated}
+        return with_outcome(with_row_flags(rows.withColumns(flags)))
+
+    def annotated(self, last: str | None = None) -> DataFrame:
+        """Annotated bets of all merges, or as they stood after the place `last`."""
+        rows = self._read("bets", PLACED, self._versions())
+
+        def repeated(column: str) -> Column:
+            return F.col(column).isNotNull() if last is None else F.coalesce(F.col(column) <= F.lit(last), F.lit(False))
+
+        rows = rows if last is None else rows.filter(F.col(PLACE) <= F.lit(last))
+        return self._outcome(rows, repeated(ID_REPEATED), repeated(PAIR_REPEATED)).drop(PLACE, ID_REPEATED, PAIR_REPEATED)
+
+    def _stored_bets(self, valid: bool) -> DataFrame:
+        kept = T.StructType([*BET_SCHEMA.fields, *(T.StructField(c, T.DoubleType()) for c in (betting.EXPECTED_PAYOUT, betting.EXPECTED_HOUSE_RETURN))])
+        kept = kept.add(betting.INVALID_REASONS, T.StringType()).add(betting.IS_VALID, T.BooleanType())
+        return self._read("bets", kept, self._versions()).filter(F.col(betting.IS_VALID) == F.lit(valid))
+
+    def valid(self) -> DataFrame:
+        """The valid bets, from their own folders."""
+        return valid_rows(self._stored_bets(True))
+
+    def quarantine(self) -> DataFrame:
+        """The quarantined bets with their reasons, from their own folders."""
+        return quarantine_rows(self._stored_bets(False))
+
+    def report(self) -> DataFrame:
+        """The quality report, from the stored counts of each customer."""
+        schema = customer_counts(self._outcome(self.spark.createDataFrame([], PLACED), F.lit(False), F.lit(False))).schema
+        return report_from_counts(combined_counts(self._read("counts", schema, self._versions())))
+
+    def features(self, generated_at: datetime | None = None) -> DataFrame:
+        """Features of each customer's first bets. Those of bets without a customer, which
+        are in many buckets, are put together now."""
+        unknown = self.valid().filter(F.col("customer_id").isNull()).withColumn(betting.IS_VALID, F.lit(True))
+        fresh = customer_features(feature_window(unknown), generated_at=generated_at)
+        return self._read("features", fresh.schema, self._versions()).unionByName(fresh)
