@@ -1,8 +1,8 @@
 """CSV files held as text lines: header binding, field counts and typing.
 
-Input rows are (file_name, line_no, line), line 1 being the header. Splitting,
-unquoting and binding are built-in expressions, so parsing runs inside
-whole-stage code generation on every executor. Only the header of each file
+Input rows are (file_name, line_no, line), line 1 being the header; a line holds
+no line break. Splitting, unquoting and binding are built-in expressions, and the
+time for a line follows its length. Only the header of each file
 (one row per file, a few hundred bytes) is joined back to the data lines, on
 file_name; a file holds a bounded number of lines, so no key is hot.
 """
@@ -18,23 +18,32 @@ from rowgate import betting
 from rowgate.functions.parsing import MISSING_TOKENS
 from rowgate.operators.contract import typed_column
 
-# A comma outside double quotes: one followed by an even number of quotes.
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# A field wholly enclosed in double quotes.
-QUOTED_FIELD = r'^"(.*)"$'
+def split_fields(line: Column) -> Column:
+    """The raw fields of a CSV line, quotes still on.
 
+    A comma ends a field if an even number of quotes follows. Between quotes,
+    that holds for all commas of a stretch or for none, so those that end a field
+    become line breaks, which a line cannot hold, and the line is split there.
+    """
 
-def split_fields(line: Column) -> Column:
-    """The raw fields of a CSV line, quotes still on."""
-    return F.split(line, COMMA_OUTSIDE_QUOTES, -1)
+    def marked(stretches: Column) -> Column:
+        last = F.size(stretches) - 1
+        outside = F.transform(
+            stretches, lambda s, i: F.when((last - i) % 2 == 0, F.translate(s, ",", "\n")).otherwise(s)
+        )
+        return F.split(F.array_join(outside, '"'), "\n", -1)
+
+    # As an argument of the outer function, the stretches are found once for a line.
+    quoted = F.transform(F.array(F.split(line, '"', -1)), marked)[0]
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ",", -1))
 
 
 def unquote(field: Column) -> Column:
     """Remove enclosing quotes and turn '""' inside them into '"'."""
-    inner = F.regexp_extract(field, QUOTED_FIELD, 1)
-    return F.when(field.rlike(QUOTED_FIELD), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-        field
-    )
+    quote = F.lit('"')
+    enclosed = (F.length(field) >= 2) & F.startswith(field, quote) & F.endswith(field, quote)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(enclosed, F.replace(inner, F.lit('""'), quote)).otherwise(field)
 
 
 def field_count(line: Column) -> Column:
@@ -86,14 +95,20 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 def file_verdicts(lines: DataFrame) -> DataFrame:
     """Per file: header, header_fields, missing_columns, max data-line fields,
     and `reason` (NULL when the file is accepted)."""
-    h = headers(lines)
-    widest = (
-        lines.filter(F.col("line_no") > 1)
-        .groupBy("file_name")
-        .agg(F.max(field_count(F.col("line"))).alias("max_fields"))
+    is_header, line = F.col("line_no") == 1, F.col("line")
+    v = (
+        lines.groupBy("file_name")
+        .agg(
+            F.max(F.when(is_header, line)).alias("_head"),
+            F.max(F.when(F.col("line_no") > 1, field_count(line))).alias("max_fields"),
+        )
+        .select(
+            "file_name",
+            F.transform(split_fields(F.col("_head")), unquote).alias("header"),
+            F.when(F.col("_head").isNotNull(), field_count(F.col("_head"))).alias("header_fields"),
+            "max_fields",
+        )
     )
-    files = lines.select("file_name").distinct()
-    v = files.join(h, "file_name", "left").join(widest, "file_name", "left")
     missing = missing_header_columns(F.coalesce(F.col("header"), F.array().cast("array<string>")))
     v = v.withColumn("missing_columns", missing)
     reason = (
@@ -117,22 +132,17 @@ def ingest_lines(lines: DataFrame, required: Sequence[str] = betting.BET_COLUMNS
     Fields bind to columns by header name; extra columns are dropped; missing
     trailing fields are NULL; missing-value tokens (quoted or not) are NULL.
     """
-    verdicts = file_verdicts(lines).filter(F.col("reason").isNull()).select("file_name", "header")
+    places = F.array(*[F.array_position(F.col("header"), F.lit(name)).cast("int") for name in required])
+    accepted = file_verdicts(lines).filter(F.col("reason").isNull()).select("file_name", places.alias("_places"))
     data = lines.filter(F.col("line_no") > 1).select(
         "file_name", "line_no", split_fields(F.col("line")).alias("_fields")
     )
-    bound = data.join(verdicts, "file_name", "inner")
-    values = {}
-    for name in required:
-        pos = F.array_position(F.col("header"), F.lit(name))
-        raw = F.when(
-            (pos > 0) & (pos <= F.size("_fields")), F.element_at("_fields", pos.cast("int"))
-        )
-        text = unquote(raw)
-        values[name] = F.when(text.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(text)
-    texts = bound.select("file_name", "line_no", *[values[c].alias(c) for c in required])
-    return texts.select(
-        "file_name",
-        "line_no",
-        *[typed_column(c).alias(c) for c in required],
-    )
+
+    def text_at(place: Column) -> Column:
+        text = unquote(F.get("_fields", place - 1))
+        return F.when(~text.isin(*MISSING_TOKENS), text)
+
+    # One array for all columns keeps the generated code small.
+    bound = data.join(accepted, "file_name").select("file_name", "line_no", F.transform("_places", text_at).alias("_texts"))
+    texts = bound.select("file_name", "line_no", *[F.col("_texts")[i].alias(c) for i, c in enumerate(required)])
+    return texts.select("file_name", "line_no", *[typed_column(c).alias(c) for c in required])

@@ -109,7 +109,7 @@ def valid_bet_order(window_rows: DataFrame) -> DataFrame:
     A known customer has one valid row for each bet_num, so a plain window does.
     Rows without a customer are one group of any size and are numbered in ranges.
     """
-    rows = window_rows.select("customer_id", "bet_num", "bet_datetime")
+    rows = written_copy(window_rows.select("customer_id", "bet_num", "bet_datetime"), "window-rows")
     order = [F.col("bet_num").asc(), F.col("bet_datetime").asc_nulls_last()]
     known = rows.filter(F.col("customer_id").isNotNull()).withColumn(
         "valid_bet_order", F.row_number().over(Window.partitionBy("customer_id").orderBy(*order)).cast("bigint")

@@ -210,3 +210,27 @@ def quarantine_review_sample(annotated: DataFrame, k: int = 5) -> DataFrame:
         merged = merged.unionByName(p)
     pick = F.row_number().over(Window.partitionBy("rule").orderBy(*order)).cast("int")
     return merged.withColumn("pick", pick).select("rule", "pick", *cols)
+
+
+def payout_corrections(annotated: DataFrame) -> DataFrame:
+    """What each customer was paid too little or too much on bets that are sound apart from their settlement.
+
+    Input: an annotation that keeps its rule flags. Amounts that cannot be told,
+    as the payout is missing or infinite, are counted as unresolved.
+    """
+    settlement = ("payout_mismatch", "house_return_mismatch")
+    sound = ~F.greatest(*[F.col(flag_column(r)) for r in betting.RULE_NAMES if r not in settlement])
+    wrong = annotated.filter(F.col(flag_column("payout_mismatch")) & sound)
+    short = F.col(betting.EXPECTED_PAYOUT) - F.col("payout")
+    infinite = F.greatest(F.abs("payout"), F.abs(betting.EXPECTED_PAYOUT)) == F.lit(float("inf"))
+    resolved = F.col("payout").isNotNull() & ~infinite
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(F.when(resolved & (amount > 0), amount)), F.lit(0.0))
+
+    return wrong.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("wrong_bets"),
+        F.count_if(~resolved).alias("unresolved_bets"),
+        total(short).alias("underpaid"),
+        total(-short).alias("overpaid"),
+    )

@@ -8,11 +8,14 @@ points a scheduler or notebook calls; the work itself lives in
 
 from __future__ import annotations
 
+import os
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate import betting
-from rowgate.operators import estimates, features, forecast, insights, report, segments, snapshots
+from rowgate.operators import estimates, features, forecast, insights, numbering, report, segments, snapshots
 from rowgate.operators.contract import coerce_bets as coerce
 from rowgate.operators.contract import unparsable_values as count_unparsable
 from rowgate.functions.parsing import parse_timestamp
@@ -31,7 +34,7 @@ from rowgate.operators.rules import (
 )
 from rowgate.operators.sequence import written_copy
 from rowgate.plans import jobs
-from rowgate.plans.outputs import fresh_output_dir, job_output_dir
+from rowgate.plans.outputs import job_output_dir
 from rowgate.sources.tables import (
     read_bet_feed,
     read_feed_lines,
@@ -39,7 +42,7 @@ from rowgate.sources.tables import (
     read_typed_feed,
     read_typed_ledger,
 )
-from rowgate.streaming.incremental import FeedHistory, take_in_csv_files
+from rowgate.streaming.incremental import FeedHistory, arrived_files, feed_files, take_in_csv_files
 
 # ---------------------------------------------------------------- inputs
 
@@ -408,6 +411,16 @@ def customer_lifetime_settlement(spark: SparkSession, folder: str) -> DataFrame:
     return insights.customer_lifetime_settlement(_valid_feed(spark, folder))
 
 
+def payout_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """What each customer was paid too little or too much on bets that are otherwise sound."""
+    return insights.payout_corrections(_annotated_feed(spark, folder))
+
+
+def undelivered_bets(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges of bet numbers that each customer's history lacks, to be delivered again."""
+    return numbering.undelivered_bets(read_typed_feed(spark, folder))
+
+
 def daily_house_return(spark: SparkSession, folder: str) -> DataFrame:
     """Daily turnover, payouts and house result from valid bets."""
     return insights.daily_house_return(_valid_feed(spark, folder))
@@ -515,26 +528,38 @@ def validate_then_features(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental
 
 
+def _continued(spark: SparkSession, folder: str, job: str, files: DataFrame, with_features: bool = False) -> FeedHistory:
+    """The store of an earlier call over the same tables, so that a call merges only files that
+    arrived since. If files that it merged have changed or are gone, a new store begins."""
+    for number in count():
+        root = os.path.join(job_output_dir(spark, job, folder), f"store-{number:04d}")
+        history = FeedHistory(spark, root, with_features)
+        if history.agrees_with(files):
+            return history
+
+
 def _merged_feed(spark: SparkSession, folder: str, job: str, with_features: bool) -> FeedHistory:
-    history = FeedHistory(spark, fresh_output_dir(spark, job), with_features)
-    history.merge(read_bet_feed(spark, folder))
+    feed = read_bet_feed(spark, folder)
+    history = _continued(spark, folder, job, feed_files(feed), with_features)
+    history.merge(feed)
     return history
 
 
 def incremental_validation_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid table after merging every feed file in arrival order."""
-    return select_valid(_merged_feed(spark, folder, "incremental_validation", False).annotated())
+    """The stored valid bets after merging every new feed file in arrival order."""
+    return _merged_feed(spark, folder, "merged-bets", False).valid()
 
 
 def incremental_feature_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature table after merging every feed file in arrival order."""
-    return _merged_feed(spark, folder, "incremental_features", True).features()
+    """The stored features after merging every new feed file in arrival order."""
+    return _merged_feed(spark, folder, "merged-features", True).features()
 
 
 def csv_intake_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Take in the CSV files in order of arrival; returns what each one changed."""
-    history = FeedHistory(spark, fresh_output_dir(spark, "csv_intake"), with_features=False)
-    take_in_csv_files(history, read_feed_lines(spark, folder), read_table(spark, folder, "file_arrivals"))
+    """Take in new CSV files in order of arrival; returns what each file so far changed."""
+    lines, arrivals = read_feed_lines(spark, folder), read_table(spark, folder, "file_arrivals")
+    history = _continued(spark, folder, "csv-intake", arrived_files(lines, arrivals))
+    take_in_csv_files(history, lines, arrivals)
     return history.log().select(
         "merge_no",
         F.col("feed_file").alias("file_name"),

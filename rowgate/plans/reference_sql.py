@@ -371,3 +371,18 @@ UNPARSABLE_VALUES_SQL = " UNION ALL ".join(
        count_if({c} IS NOT NULL AND ({_parsed(c)}) IS NULL)::BIGINT AS unparsable FROM bet_feed"""
     for c in _PARSED
 )
+
+UNDELIVERED_BETS_SQL = f"""{_A},
+d AS (SELECT DISTINCT customer_id, floor(bet_num)::BIGINT AS n FROM a
+      WHERE customer_id IS NOT NULL AND pos_int AND bet_num >= 1 AND bet_num < 9007199254740992),
+p AS (SELECT customer_id, n, coalesce(lag(n) OVER (PARTITION BY customer_id ORDER BY n), 0) AS before FROM d)
+SELECT customer_id, before + 1 AS first_bet_num, n - 1 AS last_bet_num, n - 1 - before AS bets FROM p WHERE n - 1 > before"""
+
+PAYOUT_CORRECTIONS_SQL = f"""{_A},
+w AS (SELECT customer_id, payout, expected_payout,
+        payout IS NOT NULL AND NOT isinf(payout) AND NOT isinf(expected_payout) AS resolved
+      FROM a WHERE invalid_reasons IN ('payout_mismatch', 'payout_mismatch,house_return_mismatch'))
+SELECT customer_id, count(*) AS wrong_bets, count(*) FILTER (WHERE NOT resolved) AS unresolved_bets,
+  coalesce(sum(expected_payout - payout) FILTER (WHERE resolved AND expected_payout > payout), 0.0) AS underpaid,
+  coalesce(sum(payout - expected_payout) FILTER (WHERE resolved AND payout > expected_payout), 0.0) AS overpaid
+FROM w GROUP BY customer_id"""

@@ -1,7 +1,7 @@
-"""Streaming queries run over the bet feed, landing one quarter of arrivals at a time.
+"""Replay a stored bet feed as a stream, to bring streamed tables up to date with it.
 
-Each quarter is landed whole before the stream goes on from its checkpoint, so
-the stream gets rows in arrival order. The library code then does all the work.
+The feed lands one quarter of arrivals at a time. Each is landed whole before the
+stream goes on from its checkpoint, so the stream gets rows in arrival order.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate import betting
-from rowgate.operators.rules import with_expected_values
+from rowgate.operators.rules import drop_flags
 from rowgate.plans.outputs import fresh_output_dir
 from rowgate.sources.tables import read_bet_feed
 from rowgate.streaming.live import (
@@ -22,7 +21,7 @@ from rowgate.streaming.live import (
     start_hourly_stream,
     start_validation_stream,
 )
-from rowgate.streaming.store import ValidationStore
+from rowgate.streaming.store import BetStore
 
 QUARTER = "year(received_at) * 4 + quarter(received_at)"
 
@@ -39,10 +38,10 @@ def replay(feed: DataFrame, landing: str, resume: Callable[[], object], quarters
         resume()
 
 
-def _validated_store(spark: SparkSession, sf_dir: str) -> ValidationStore:
+def _validated_store(spark: SparkSession, folder: str, with_features: bool = False) -> BetStore:
     root = fresh_output_dir(spark, "stream_validation")
     landing, checkpoint = os.path.join(root, "landing"), os.path.join(root, "checkpoint")
-    store, feed = ValidationStore(spark, os.path.join(root, "store")), read_bet_feed(spark, sf_dir)
+    store, feed = BetStore(spark, os.path.join(root, "store"), with_features), read_bet_feed(spark, folder)
     replay(
         feed,
         landing,
@@ -52,26 +51,19 @@ def _validated_store(spark: SparkSession, sf_dir: str) -> ValidationStore:
     return store
 
 
-def streaming_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+def streaming_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Annotated rows once the whole feed has streamed in."""
-    store = _validated_store(spark, sf_dir)
-    valid = with_expected_values(store.current("valid")).select(
-        *betting.QUARANTINE_COLUMNS[:-1],
-        F.lit("").alias(betting.INVALID_REASONS),
-        F.lit(True).alias(betting.IS_VALID),
-    )
-    bad = store.current("quarantine").withColumn(betting.IS_VALID, F.lit(False))
-    return valid.unionByName(bad)
+    return drop_flags(_validated_store(spark, folder).annotated())
 
 
-def streaming_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+def streaming_report(spark: SparkSession, folder: str) -> DataFrame:
     """The quality report once the whole feed has streamed in."""
-    return _validated_store(spark, sf_dir).current("report")
+    return _validated_store(spark, folder).report()
 
 
-def streaming_customer_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def streaming_customer_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table once the whole feed has streamed in."""
-    return _validated_store(spark, sf_dir).current("features")
+    return _validated_store(spark, folder, with_features=True).features()
 
 
 def run_hourly_stream(spark: SparkSession, landing: str, root: str) -> HourlyBetCounts:
@@ -82,9 +74,9 @@ def run_hourly_stream(spark: SparkSession, landing: str, root: str) -> HourlyBet
     return counts
 
 
-def streaming_hourly_bets(spark: SparkSession, sf_dir: str) -> DataFrame:
+def streaming_hourly_bets(spark: SparkSession, folder: str) -> DataFrame:
     """Per-hour on-time and late bets once the whole feed has streamed in."""
-    root, feed = fresh_output_dir(spark, "stream_hourly"), read_bet_feed(spark, sf_dir)
+    root, feed = fresh_output_dir(spark, "stream_hourly"), read_bet_feed(spark, folder)
     landing = os.path.join(root, "landing")
     replay(feed, landing, lambda: run_hourly_stream(spark, landing, root), arrival_quarters(feed))
     return HourlyBetCounts(spark, os.path.join(root, "counts")).totals()

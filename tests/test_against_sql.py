@@ -25,6 +25,14 @@ CASES = {
     "house_return_mismatch": ref.rule_rows_sql("house_return_mismatch", ", expected_house_return"),
     "formula_guard": ref.FORMULA_GUARD_SQL,
     "validation_report": ref.VALIDATION_REPORT_SQL,
+    "row_totals": ref.ROW_TOTALS_SQL,
+    "customers_valid": ref.CUSTOMERS_VALID_SQL,
+    "invalid_by_rule": ref.INVALID_BY_RULE_SQL,
+    "window_totals": ref.WINDOW_TOTALS_SQL,
+    "window_invalid_ratio": ref.WINDOW_INVALID_RATIO_SQL,
+    "window_customers_affected": ref.WINDOW_CUSTOMERS_AFFECTED_SQL,
+    "payout_corrections": ref.PAYOUT_CORRECTIONS_SQL,
+    "undelivered_bets": ref.UNDELIVERED_BETS_SQL,
     "customers_removed": ref.CUSTOMERS_REMOVED_SQL,
     "invalid_first_bet": ref.INVALID_FIRST_BET_SQL,
     "customer_quality_profile": ref.CUSTOMER_QUALITY_PROFILE_SQL,

@@ -1,6 +1,11 @@
 """CSV files held as text lines: header binding, quoting, tokens, rejection."""
 
-from rowgate.operators.csv_text import ingest_lines, malformed_lines, rejected_files, require_columns_per_file
+import random
+
+from pyspark.sql import functions as F
+
+from rowgate.operators.csv_text import ingest_lines, malformed_lines, rejected_files, require_columns_per_file, split_fields
+from rowgate.operators.numbering import undelivered_bets
 
 HEADER = "bet_id,customer_id,bet_datetime,bet_num,betting_amount,price,category,stake_type,bet_result,payout,house_return"
 SHUFFLED = "customer_id,bet_num,bet_id,bet_datetime,category,stake_type,bet_result,betting_amount,price,payout,house_return,note"
@@ -51,3 +56,19 @@ def test_ingest_binds_by_name_and_blanks_tokens(spark):
     assert short.bet_num == 3.0 and short.price is None and short.house_return is None
     moved = rows[("moved.csv", 2)]
     assert (moved.bet_id, moved.customer_id, moved.bet_num, moved.payout) == (9, "c9", 4.0, 10.0)
+
+
+def test_fields_end_at_commas_followed_by_an_even_number_of_quotes(spark):
+    rng = random.Random(2)
+    lines = ["", ",", '"', '","', '"a,b",c', *("".join(rng.choices('a,"é', k=rng.randint(1, 14))) for _ in range(500))]
+    found = spark.createDataFrame([(line,) for line in lines], "line string").select("line", split_fields(F.col("line")).alias("fields"))
+    for line, fields in found.collect():
+        ends = [i for i, c in enumerate(line) if c == "," and line.count('"', i) % 2 == 0]
+        assert fields == [line[a + 1 : b] for a, b in zip([-1, *ends], [*ends, len(line)])]
+
+
+def test_gaps_reach_over_slices(spark):
+    numbers = {"a": [1, 2, 5, 25, 26, 40], "b": [3], "c": [1, 2, 3], "d": [0.5, 2.0000001, 2.0, 2.5, float("nan"), -1.0, 2.0**60]}
+    bets = spark.createDataFrame([(c, float(n)) for c, own in numbers.items() for n in own] + [(None, 7.0)], "customer_id string, bet_num double")
+    found = sorted(tuple(r) for r in undelivered_bets(bets, slice_width=4).collect())
+    assert found == [("a", 3, 4, 2), ("a", 6, 24, 19), ("a", 27, 39, 13), ("b", 1, 2, 2), ("d", 1, 1, 1)]
