@@ -43,6 +43,7 @@ from rowgate.sources.tables import (
     read_typed_ledger,
 )
 from rowgate.streaming.incremental import FeedHistory, arrived_files, feed_files, take_in_csv_files
+from rowgate.streaming.store import buckets_for
 
 # ---------------------------------------------------------------- inputs
 
@@ -528,19 +529,22 @@ def validate_then_features(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental
 
 
-def _continued(spark: SparkSession, folder: str, job: str, files: DataFrame, with_features: bool = False) -> FeedHistory:
+def _continued(
+    spark: SparkSession, folder: str, job: str, bets: DataFrame, files: DataFrame, with_features: bool = False
+) -> FeedHistory:
     """The store of an earlier call over the same tables, so that a call merges only files that
     arrived since. If files that it merged have changed or are gone, a new store begins."""
+    buckets = buckets_for(bets)
     for number in count():
         root = os.path.join(job_output_dir(spark, job, folder), f"store-{number:04d}")
-        history = FeedHistory(spark, root, with_features)
+        history = FeedHistory(spark, root, with_features, buckets)
         if history.agrees_with(files):
             return history
 
 
 def _merged_feed(spark: SparkSession, folder: str, job: str, with_features: bool) -> FeedHistory:
     feed = read_bet_feed(spark, folder)
-    history = _continued(spark, folder, job, feed_files(feed), with_features)
+    history = _continued(spark, folder, job, feed, feed_files(feed), with_features)
     history.merge(feed)
     return history
 
@@ -558,7 +562,7 @@ def incremental_feature_merge(spark: SparkSession, folder: str) -> DataFrame:
 def csv_intake_job(spark: SparkSession, folder: str) -> DataFrame:
     """Take in new CSV files in order of arrival; returns what each file so far changed."""
     lines, arrivals = read_feed_lines(spark, folder), read_table(spark, folder, "file_arrivals")
-    history = _continued(spark, folder, "csv-intake", arrived_files(lines, arrivals))
+    history = _continued(spark, folder, "csv-intake", lines, arrived_files(lines, arrivals))
     take_in_csv_files(history, lines, arrivals)
     return history.log().select(
         "merge_no",

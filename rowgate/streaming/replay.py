@@ -21,7 +21,7 @@ from rowgate.streaming.live import (
     start_hourly_stream,
     start_validation_stream,
 )
-from rowgate.streaming.store import BetStore
+from rowgate.streaming.store import BetStore, buckets_for
 
 QUARTER = "year(received_at) * 4 + quarter(received_at)"
 
@@ -41,7 +41,8 @@ def replay(feed: DataFrame, landing: str, resume: Callable[[], object], quarters
 def _validated_store(spark: SparkSession, folder: str, with_features: bool = False) -> BetStore:
     root = fresh_output_dir(spark, "stream_validation")
     landing, checkpoint = os.path.join(root, "landing"), os.path.join(root, "checkpoint")
-    store, feed = BetStore(spark, os.path.join(root, "store"), with_features), read_bet_feed(spark, folder)
+    feed = read_bet_feed(spark, folder)
+    store = BetStore(spark, os.path.join(root, "store"), with_features, buckets_for(feed))
     replay(
         feed,
         landing,

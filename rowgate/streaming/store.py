@@ -57,19 +57,25 @@ from rowgate.operators.rules import (
 )
 from rowgate.operators.sequence import SLICE_WIDTH, written_copy
 
-BUCKETS = 64
+LEAST_BUCKETS = 16
+BUCKET_BETS = 1_000_000
 PAIR = ["customer_id", "bet_num"]
 PLACED = T.StructType([*BET_SCHEMA.fields, *(T.StructField(c, T.StringType()) for c in (PLACE, ID_REPEATED, PAIR_REPEATED))])
 
 
+def buckets_for(bets: DataFrame) -> int:
+    """As many buckets as keep each to about BUCKET_BETS of these bets."""
+    return max(LEAST_BUCKETS, bets.count() // BUCKET_BETS)
+
+
 class BetStore:
     """Valid and quarantined bets, the report and the features, current after each merged batch.
 
     `buckets` counts for a new store only. A bucket is worked on by one task, so
-    choose enough for the bets that the store will hold.
+    choose enough for the bets that the store will hold, see `buckets_for`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, with_features: bool = True, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, with_features: bool = True, buckets: int = LEAST_BUCKETS):
         self.spark = spark
         self.root = root
         self.with_features = with_features
