@@ -85,13 +85,15 @@ def read_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def payload_sources(pages: DataFrame, key: str = "page_id", payload: str = "html") -> DataFrame:
-    """(key, refers_to) of each page whose payload a page with a larger id has too."""
+    """(key, digest, refers_to) of each payload that a page with a larger id has too."""
     digests = stored(
         pages.select(F.col(key).alias("key"), F.unhex(F.sha2(F.coalesce(payload, F.lit("")), 256)).alias("digest")),
         "payload-digests",
     )
-    largest = digests.groupBy("digest").agg(F.max("key").alias("refers_to"), F.count(F.lit(1)).alias("n"))
-    return digests.join(largest.filter("n > 1"), "digest").filter("key < refers_to").select("key", "refers_to")
+    largest = digests.groupBy("digest").agg(F.min("key").alias("least"), F.max("key").alias("refers_to"))
+    # Stored, so that Spark can split the join at a payload that very many pages have.
+    shared = stored(largest.filter("least < refers_to").select("digest", "refers_to"), "shared-payloads")
+    return digests.join(shared, "digest").filter("key < refers_to").select("key", "digest", "refers_to").distinct()
 
 
 def write_warc(
@@ -105,8 +107,8 @@ def write_warc(
 ) -> DataFrame:
     """Write a record for each page into gzip files in `folder`; return the manifest.
 
-    `folder` is new and shared by the cluster. Page ids are distinct integers. A
-    null payload is empty, a null address becomes about:blank, and other columns
+    `folder` is new and shared by the cluster. Page ids are integers; rows that
+    share one get a record each. A null payload is empty, a null address becomes about:blank, and other columns
     are left out. An empty table writes no file.
     """
     count = pages.count()
@@ -125,7 +127,7 @@ def write_warc(
     )
     known = payload_sources(pages, key, payload).select(
         F.col("key").cast("long").alias("page_id"), "refers_to",
-        F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"),
+        F.lower(F.hex("digest")).alias("url"), F.lit(None).cast("binary").alias("payload"),
     )
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +139,7 @@ def write_warc(
         store, root = _store(folder)
         store.create_dir(f"{root}/temporary")
         attempt, done = uuid.uuid4().hex, []
-        shard, part, records, out, source = -1, 0, 0, None, (None, None)
+        shard, part, records, out, named, sources = -1, 0, 0, None, None, {}
 
         def close() -> None:
             size = out.tell()
@@ -146,15 +148,17 @@ def write_warc(
 
         for batch in batches:
             for page_id, refers_to, url, payload, own in zip(*(batch.column(i).to_pylist() for i in range(5))):
-                if payload is None:  # says what the page's own row, which comes next, refers to
-                    source = page_id, refers_to
+                if payload is None:  # says what a page with this id and payload digest, which comes later, refers to
+                    if page_id != named:
+                        named, sources = page_id, {}
+                    sources[url] = refers_to
                     continue
                 if own != shard or out.tell() >= file_bytes:
                     if out is not None:
                         close()
                     shard, part, records = own, part + 1 if own == shard else 0, 0
                     out = store.open_output_stream(f"{root}/temporary/{attempt}-{shard}-{part}", compression=None)
-                earlier = source[1] if source[0] == page_id else None
+                earlier = sources.get(hashlib.sha256(payload).hexdigest()) if page_id == named else None
                 record = warc_record(page_id, url, payload, _digest(payload), earlier)
                 out.write(gzip.compress(record, 4, mtime=0))
                 records += 1
