@@ -52,7 +52,8 @@ def top_scores(
     count = data.count()
     wanted = int(max(1, min(MOST_PIVOTS, count**0.5 / 2)))
     # Pivots only steer the work: any choice gives the same result.
-    picked = data.select("v").distinct().orderBy(F.xxhash64("v")).limit(wanted).collect()
+    some = data.select("v").filter(F.pmod(F.xxhash64("v"), F.lit(max(1, count // (8 * wanted)))) == 0)
+    picked = some.distinct().orderBy(F.xxhash64("v")).limit(wanted).collect() or data.select("v").limit(1).collect()
     if not picked:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     pivots = np.array([row.v for row in picked], np.float64)
@@ -120,11 +121,15 @@ def top_scores(
 
     in_blocks = F.element_at(F.lit(dealt.tolist()), F.col("cell") + 1)
     routed = stored(asked.mapInArrow(route, "id long, v array<bigint>, cell int"), "query-cells")
-    parts = -(-max(1, queries.count()) // BLOCK_QUERIES)
-    part = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(parts)).cast("int")
+    # So are its queries; each part of them needs the cell's rows, and a cell without queries none.
+    asked_there = {row["cell"]: -(-row["count"] // BLOCK_QUERIES) for row in routed.groupBy("cell").count().collect()}
+    parts = F.element_at(F.lit([asked_there.get(cell, 0) for cell in range(len(pivots))]), F.col("cell") + 1)
+    part = F.pmod(F.xxhash64("id", F.lit(1)), parts).cast("int")
     spread = F.pmod(F.xxhash64("id"), in_blocks).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    shares = cells.select("id", "v", "cell", spread.alias("block"), every(F.lit(parts)).alias("part"), F.lit(0).alias("is_query"))
+    shares = cells.filter(parts > 0).select(
+        "id", "v", "cell", spread.alias("block"), every(parts).alias("part"), F.lit(0).alias("is_query")
+    )
     searches = routed.select("id", "v", "cell", every(in_blocks).alias("block"), part.alias("part"), F.lit(1).alias("is_query"))
     found = (
         shares.unionByName(searches)

@@ -39,6 +39,15 @@ def test_archives_give_back_every_page(spark, out_dir):
     assert archive.read_warc(archive.write_warc(df.limit(0), empty), empty).count() == 0
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, out_dir):
+    pages = [(1, "same"), (1, "own"), (1, "other"), (2, "same"), (3, "other"), (3, "other"), (3, "last")]
+    df = spark.createDataFrame(pages, "page_id long, html string").selectExpr("*", "'u' AS url")
+    folder = os.path.join(out_dir, "repeated")
+    rows = archive.read_warc(archive.write_warc(df, folder), folder).collect()
+    found = sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"").decode()) for r in rows)
+    assert found == [(1, 0, "own"), (1, 2, ""), (1, 3, ""), (2, 0, "same"), (3, 0, "last"), (3, 0, "other"), (3, 0, "other")]
+
+
 def test_a_damaged_record_is_an_error():
     record = archive.warc_record(1, "u", b"payload", "D", None)
     assert len(list(archive.read_records(gzip.open(io.BytesIO(gzip.compress(record)))))) == 1
@@ -68,6 +77,20 @@ def test_top_scores_against_all_products(spark):
     assert vector_search.top_scores(df.limit(0), df).count() == 0
 
 
+def test_queries_in_many_parts_and_rows_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 7)
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 11)
+    rng = np.random.default_rng(4)
+    data = {i: rng.integers(-9, 9, 5) + 40 * (i % 3) for i in range(300)}
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in data.items()], "vec_id long, embedding array<bigint>")
+    found = sorted(map(tuple, vector_search.top_scores(df, df.filter("vec_id % 3 = 0"), k=4).collect()))
+    wanted = []
+    for q in range(0, 300, 3):
+        best = sorted((-int(data[q] @ v), i) for i, v in data.items() if i != q)[:4]
+        wanted += [(q, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
+    assert found == sorted(wanted)
+
+
 def test_languages_and_their_evidence(spark):
     rng = random.Random(2)
     speech = {"en": "the of and to in that is was he for it with".split(), "de": "der die und das nicht von sie ist mit ein auf".split()}
