@@ -234,3 +234,23 @@ def payout_corrections(annotated: DataFrame) -> DataFrame:
         total(short).alias("underpaid"),
         total(-short).alias("overpaid"),
     )
+
+
+def customer_retention_by_month(valid: DataFrame) -> DataFrame:
+    """Per month of first bets and months since: how many of the cohort still bet, and their house return.
+
+    Bets are first summed per customer and month, so what follows sees at most a
+    row for each month of a customer.
+    """
+    month = F.trunc(F.to_date("bet_datetime"), "month").alias("month")
+    monthly = valid.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", month).agg(F.sum("house_return").alias("house_return"))
+    begun = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    active = begun.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("bigint").alias("months_later")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("house_return").alias("total_house_return")
+    )
+    # All of a cohort bet in its first month.
+    customers = F.max(F.when(F.col("months_later") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("customers", customers).select(
+        "cohort_month", "months_later", "customers", "active_customers",
+        (F.col("active_customers") / F.col("customers")).alias("retention"), "total_house_return",
+    )

@@ -1,4 +1,4 @@
-"""Customer features as they stood at the end of each month."""
+"""Bets and customer features as they stood at earlier times."""
 
 from __future__ import annotations
 
@@ -33,3 +33,21 @@ def feature_snapshots_by_month(bets: DataFrame, size: int = betting.WINDOW_SIZE)
 
     known = window.filter(F.col("customer_id").isNotNull()).repartition("customer_id")
     return snapshots(known).unionByName(snapshots(window.filter(F.col("customer_id").isNull())))
+
+
+def valid_bets_history(bets: DataFrame) -> DataFrame:
+    """Every bet that was valid when it came in, with the time from which it no longer was.
+
+    `bets` are typed, with received_at; rows of one instant come in together. The
+    rows with valid_from up to a time, and valid_to null or later, are the valid
+    bets of that time.
+    """
+    # Text of one length, to the microsecond, sorts like the times.
+    place = F.date_format("received_at", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    rows = written_copy(bets.select(*betting.BET_COLUMNS, place.alias(PLACE)), "received-bets")
+    return valid_spans(with_repeat_places(rows)).select(
+        *betting.BET_COLUMNS,
+        F.col(PLACE).cast("timestamp_ntz").alias("valid_from"),
+        F.col(INVALID_FROM).cast("timestamp_ntz").alias("valid_to"),
+        betting.INVALID_REASONS,
+    )

@@ -412,6 +412,11 @@ def customer_lifetime_settlement(spark: SparkSession, folder: str) -> DataFrame:
     return insights.customer_lifetime_settlement(_valid_feed(spark, folder))
 
 
+def customer_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each monthly cohort still bet in later months, and what they bring."""
+    return insights.customer_retention_by_month(_valid_feed(spark, folder))
+
+
 def payout_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """What each customer was paid too little or too much on bets that are otherwise sound."""
     return insights.payout_corrections(_annotated_feed(spark, folder))
@@ -451,6 +456,12 @@ def approx_daily_customers(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.approx_daily_customers(_valid_feed(spark, folder))
 
 
+def approx_trailing_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated weekly and monthly active customers for each day, from one stored sketch a day."""
+    sketches = written_copy(estimates.daily_customer_sketches(_valid_feed(spark, folder)), "daily-customers")
+    return estimates.approx_trailing_customers(sketches)
+
+
 def approx_stake_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per category: bets and estimated stake quantiles of valid bets."""
     return estimates.approx_stake_quantiles(_valid_feed(spark, folder))
@@ -590,6 +601,12 @@ def feature_snapshots_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.feature_snapshots_by_month(coerce(read_bet_feed(spark, folder), keep=["received_at"]))
 
 
+def valid_bets_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bet that was ever valid, with the period in which it was, written as one table."""
+    bets = coerce(read_bet_feed(spark, folder), keep=["received_at"])
+    return written_copy(snapshots.valid_bets_history(bets), "valid-bets-history")
+
+
 def later_stake_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast of each customer's mean stake after the first twenty bets. The
     error on held-out customers is written beside that of the median."""

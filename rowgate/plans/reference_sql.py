@@ -386,3 +386,13 @@ SELECT customer_id, count(*) AS wrong_bets, count(*) FILTER (WHERE NOT resolved)
   coalesce(sum(expected_payout - payout) FILTER (WHERE resolved AND expected_payout > payout), 0.0) AS underpaid,
   coalesce(sum(payout - expected_payout) FILTER (WHERE resolved AND payout > expected_payout), 0.0) AS overpaid
 FROM w GROUP BY customer_id"""
+
+CUSTOMER_RETENTION_BY_MONTH_SQL = f"""{_A},
+v AS (SELECT customer_id, date_trunc('month', bet_datetime) AS m, house_return,
+        date_trunc('month', min(bet_datetime) OVER (PARTITION BY customer_id)) AS c
+      FROM a WHERE is_valid AND customer_id IS NOT NULL),
+s AS (SELECT c, count(DISTINCT customer_id) AS customers FROM v GROUP BY c)
+SELECT c::DATE AS cohort_month, datediff('month', c, m) AS months_later, any_value(customers) AS customers,
+  count(DISTINCT customer_id) AS active_customers, count(DISTINCT customer_id) / any_value(customers) AS retention,
+  sum(house_return) AS total_house_return
+FROM v JOIN s USING (c) GROUP BY c, m"""

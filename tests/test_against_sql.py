@@ -31,6 +31,7 @@ CASES = {
     "window_totals": ref.WINDOW_TOTALS_SQL,
     "window_invalid_ratio": ref.WINDOW_INVALID_RATIO_SQL,
     "window_customers_affected": ref.WINDOW_CUSTOMERS_AFFECTED_SQL,
+    "customer_retention_by_month": ref.CUSTOMER_RETENTION_BY_MONTH_SQL,
     "payout_corrections": ref.PAYOUT_CORRECTIONS_SQL,
     "undelivered_bets": ref.UNDELIVERED_BETS_SQL,
     "customers_removed": ref.CUSTOMERS_REMOVED_SQL,

@@ -11,7 +11,8 @@ from rowgate.operators.features import customer_features
 from rowgate.operators.forecast import forecast_errors, later_stake_forecast
 from rowgate.operators.recovery import valid_after_collapse
 from rowgate.operators.rules import annotate_with_flags, feature_window, valid_rows
-from rowgate.operators.snapshots import feature_snapshots_by_month
+from rowgate.operators.estimates import approx_trailing_customers, daily_customer_sketches
+from rowgate.operators.snapshots import feature_snapshots_by_month, valid_bets_history
 from rowgate.plans.outputs import fresh_output_dir
 from rowgate.streaming.incremental import FeedHistory, take_in_csv_files
 
@@ -39,6 +40,35 @@ def test_snapshots_equal_features_of_what_had_come_by_then(spark, data_dir):
                 assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if isinstance(b, float) else a == b, customer
 
 
+def test_history_gives_the_valid_bets_and_lost_ones_of_any_time(spark, data_dir):
+    feed = _feed(spark, data_dir)
+    history = valid_bets_history(feed).cache()
+    times = [r[0] for r in feed.select("received_at").distinct().orderBy("received_at").collect()]
+    for t in (times[0], times[len(times) // 2], times[-1]):
+        then = annotate_with_flags(feed.filter(F.col("received_at") <= F.lit(t).cast("timestamp_ntz")))
+        at = F.lit(t).cast("timestamp_ntz")
+        found = history.filter((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+        assert sorted(map(str, found.select(*betting.BET_COLUMNS).collect())) == sorted(map(str, valid_rows(then).collect()))
+        lost = {r.bet_id: r.invalid_reasons for r in history.filter(F.col("valid_to") == at).collect()}
+        reasons = {(r.bet_id, r.invalid_reasons) for r in then.filter("NOT is_valid").collect()}
+        assert set(lost.items()) <= reasons
+    assert history.filter("valid_to IS NOT NULL").count() > 0
+    history.unpersist()
+
+
+def test_trailing_customers_are_close_to_the_exact_counts(spark, data_dir):
+    valid = valid_rows(annotate_with_flags(_feed(spark, data_dir)))
+    days = {}
+    for r in valid.select(F.to_date("bet_datetime").alias("day"), "customer_id").distinct().collect():
+        days.setdefault(r.day, set()).add(r.customer_id)
+    found = approx_trailing_customers(daily_customer_sketches(valid)).collect()
+    assert {r.bet_date for r in found} == set(days)
+    for r in found:
+        for span, estimate in ((7, r.customers_7_days), (30, r.customers_30_days)):
+            exact = len(set().union(*(c for day, c in days.items() if 0 <= (r.bet_date - day).days < span)) - {None})
+            assert abs(estimate - exact) <= 0.05 * exact
+
+
 def test_recovered_bets_complete_the_valid_table(spark, data_dir):
     feed = _feed(spark, data_dir)
     found = valid_after_collapse(feed).collect()
