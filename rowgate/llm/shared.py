@@ -39,13 +39,15 @@ def with_row_keys(df: DataFrame, name: str, text: str = "text", key: str = "doc_
     keys, a number from 2 ** 62 up that follows from key and text.
     """
     version = F.xxhash64(text)
+    number = F.lit(2**62) + F.shiftrightunsigned(F.xxhash64(key, text), 2)
+    repeated = stored(df.groupBy(F.col(key).alias("_key")).count().filter("count > 1 AND _key IS NOT NULL"), "repeated-keys")
+    if repeated.isEmpty():  # as is usual; then no text needs a look
+        return df.select(*df.columns, F.coalesce(F.col(key), number).alias(name))
     several = stored(
-        df.groupBy(F.col(key).alias("_key")).agg(F.min(version).alias("_first"), F.max(version).alias("_last"))
-        .filter("_first <> _last").select("_key", "_first"),
+        df.join(broadcast_if_few(repeated), df[key] == F.col("_key")).groupBy("_key").agg(F.min(version).alias("_first")),
         "keys-of-several-texts",
     )
     other = F.col(key).isNull() | F.coalesce(F.col("_first") != version, F.lit(False))
-    number = F.lit(2**62) + F.shiftrightunsigned(F.xxhash64(key, text), 2)
     joined = df.join(broadcast_if_few(several), df[key] == F.col("_key"), "left")
     return joined.select(*df.columns, F.when(other, number).otherwise(F.col(key)).alias(name))
 
