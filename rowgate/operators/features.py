@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowgate import betting
 from rowgate.operators.rules import in_feature_window, in_health_window
-from rowgate.operators.sequence import previous_in_groups, running_totals
+from rowgate.operators.sequence import previous_in_groups, running_totals, written_copy
 
 
 def generation_instant(at: datetime | None = None) -> Column:

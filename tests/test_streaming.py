@@ -51,10 +51,6 @@ def test_incremental_merges_match_batch(spark, small):
 
 
 def _direct_hourly_counts(spark, folder):
-    from pyspark.sql import functions as F
-
-    from rowgate.functions.parsing import parse_double, parse_timestamp
-
     feed = spark.read.parquet(f"{folder}/bet_feed.parquet").select(
         parse_timestamp("bet_datetime").alias("t"), "received_at", parse_double("betting_amount").alias("a")
     ).filter("t IS NOT NULL")
