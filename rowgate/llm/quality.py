@@ -8,7 +8,7 @@ weights are learned together by stochastic gradient descent in numpy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from rowgate.llm.shared import text_slices
 
 FIT_DOCUMENTS = 4000
-FIT_BYTES = 64_000_000
 BUCKETS = 1 << 17
 WIDTH = 8
 EPOCHS = 12
@@ -112,14 +111,20 @@ class QualityModel:
             self.words.update(zip(part, (sums / np.diff(begins, append=len(features))).tolist()))
 
 
-def fit(texts: list[str], labels: list[int], buckets: int = BUCKETS, epochs: int = EPOCHS, seed: int = 7) -> QualityModel:
-    """Learn from labelled texts; labels are 0 and 1."""
+def fit(texts: Iterable[str | None], labels: list[int], buckets: int = BUCKETS, epochs: int = EPOCHS, seed: int = 7) -> QualityModel:
+    """Learn from labelled texts; labels are 0 and 1.
+
+    Of each text only its averaged buckets are kept, at most `buckets` of them, so
+    `texts` may be a stream of texts of any length. `labels` is read after it.
+    """
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / WIDTH, 1 / WIDTH, (buckets, WIDTH))
     weights = np.zeros((WIDTH + 1, 2))
     features: dict[bytes, tuple[np.ndarray, int | np.ndarray]] = {}  # buckets, and what a word's weight is divided by
     documents = []
     for text in texts:
+        if len(features) > CACHED_WORDS:
+            features.clear()
         words, counts = np.unique(np.array((text or "").encode().split(), object), return_counts=True)
         parts, long = _by_length([word for word in words.tolist() if word not in features])
         for part in parts:
@@ -163,20 +168,20 @@ def fit_from_tables(
 ) -> QualityModel:
     """Fit on at most `most` labelled documents, picked by a hash of their key.
 
-    Texts are whole; texts that would take the sample over FIT_BYTES are left to
-    others in the pick. Rows with a null or other label are not used.
+    Texts are whole and pass through one at a time. Rows with a null or other
+    label are not used.
     """
     usable = labels.filter(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("label"))
     picked = usable.orderBy(F.xxhash64(key), key).limit(most)
     sample = documents.select(key, F.col(text).alias("text")).join(F.broadcast(picked), key)
-    texts, marks, held = [], [], 0
-    for row in sample.orderBy(F.xxhash64(key), key).toLocalIterator():
-        size = len(row.text or "")
-        if held + size <= FIT_BYTES:
-            texts.append(row.text or "")
+    marks = []
+
+    def texts() -> Iterator[str | None]:
+        for row in sample.orderBy(F.xxhash64(key), key).toLocalIterator():
             marks.append(row.label)
-            held += size
-    return fit(texts, marks)
+            yield row.text
+
+    return fit(texts(), marks)
 
 
 def score_documents(df: DataFrame, model: QualityModel, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -31,6 +31,8 @@ from rowgate.llm.shared import broadcast_if_few, group_bounds, sorted_groups, st
 SLICE_BYTES = 1_000_000
 LEAST_BITS = 256
 BLOCK_TEXTS = 4096
+BLOCK_ELEMENTS = 8_000_000
+SHARED_SHINGLES = 1_000_000
 SMALL_BLOCK = 32
 FRONTIER = 100_000
 
@@ -140,19 +142,18 @@ def candidate_pairs(
     """Possible pairs in each block of neighbouring rows.
 
     Texts with bitmaps of one length are looked through together, and with them
-    those of the next length that are small enough for a partner among them;
-    the halves of a longer bitmap fold into the shorter.
+    those with longer ones that are small enough for a partner among them; the
+    parts of a longer bitmap fold into the shorter.
     """
     lengths = np.fromiter(map(len, bitmaps), np.int64, len(bitmaps))
     for length in np.unique(lengths).tolist():
-        near = (lengths == 2 * length) & (sizes * least.numerator <= 8 * length * least.denominator)
+        near = (lengths > length) & (sizes * least.numerator <= 8 * length * least.denominator)
         rows = np.flatnonzero((lengths == length) | near)
         own = np.zeros((len(rows), length // 8), np.uint64)
-        for folded in (False, True):
-            at = np.flatnonzero(near[rows] == folded)
-            if len(at):
-                joined = np.frombuffer(b"".join([bitmaps[i] for i in rows[at].tolist()]), np.uint64)
-                own[at] = np.bitwise_or.reduce(joined.reshape(len(at), 1 + folded, -1), axis=1)
+        for longer in np.unique(lengths[rows]).tolist():
+            at = np.flatnonzero(lengths[rows] == longer)
+            joined = np.frombuffer(b"".join([bitmaps[i] for i in rows[at].tolist()]), np.uint64)
+            own[at] = np.bitwise_or.reduce(joined.reshape(len(at), longer // length, -1), axis=1)
         for a, b in _pairs_in_blocks(group_bounds(block[rows]), sizes[rows], own, least):
             yield rows[a], rows[b]
 
@@ -306,6 +307,7 @@ def similar_texts(
     # Equal sets are linked to the first text that has them, which stands for all.
     full = sketches.filter("n > 0")
     firsts = full.groupBy("digest").agg(F.min("id").alias("b"), F.max("id").alias("z")).filter("b < z")
+    firsts = broadcast_if_few(stored(firsts.drop("z"), "first-of-equal-sets"), SHARED_SHINGLES)
     copies = stored(
         full.select("digest", F.col("id").alias("a")).join(firsts, "digest").filter("a > b").select("a", "b"), "equal-sets"
     )
@@ -313,11 +315,14 @@ def similar_texts(
 
     elements = single.select("id", F.explode("prefix").alias("element"))
     shared = elements.groupBy("element").agg(F.min("id").alias("block"), F.max("id").alias("z")).filter("block < z")
-    blocks = stored(elements.join(shared.drop("z"), "element").select("block", "id").distinct(), "shingle-blocks")
-
-    # A large block is dealt to parts, and every two parts meet in one task.
-    large = blocks.groupBy("block").count().filter(F.col("count") > BLOCK_TEXTS).select(
-        "block", F.ceil(F.col("count") * 2 / BLOCK_TEXTS).cast("int").alias("parts")
+    # Stored first, so that Spark broadcasts it or can split the texts of a very common shingle.
+    shared = broadcast_if_few(stored(shared.drop("z"), "shared-shingles"), SHARED_SHINGLES)
+    blocks = stored(elements.join(shared, "element").select("block", "id").distinct(), "shingle-blocks")
+
+    # A block of many or of long texts is dealt to parts, and every two parts meet in one task.
+    fill = F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n") / BLOCK_ELEMENTS)
+    large = blocks.join(sketches.select("id", "n"), "id").groupBy("block").agg(fill.alias("fill")).filter("fill > 1").select(
+        "block", F.ceil(F.col("fill") * 2).cast("int").alias("parts")
     )
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     meets = F.transform(

@@ -42,13 +42,18 @@ def top_scores(
 ) -> DataFrame:
     """The k best rows of `vectors` for each row of `queries`, never the query itself.
 
-    Both hold an integer key and integer components of one length, small enough
-    that scores are exact in a double. Returns (query_id, rank, vec_id, score),
+    Both hold an integer key and integer components, small enough that scores are
+    exact in a double. A shorter vector counts as filled up with zeros. Returns (query_id, rank, vec_id, score),
     ranks from 1, ties by smaller key. Fewer candidates give fewer rows; an empty
     side gives an empty result; extra columns are left out.
     """
     data = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("v"))
     asked = queries.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("v"))
+    size = F.size("v").alias("size")
+    shortest, longest = data.select(size).union(asked.select(size)).agg(F.min("size"), F.max("size")).first()
+    if shortest != longest:
+        filled = F.concat("v", F.array_repeat(F.lit(0).cast("bigint"), F.lit(longest) - F.size("v")))
+        data, asked = data.withColumn("v", filled), asked.withColumn("v", filled)
     count = data.count()
     wanted = int(max(1, min(MOST_PIVOTS, count**0.5 / 2)))
     # Pivots only steer the work: any choice gives the same result.

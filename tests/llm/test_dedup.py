@@ -87,8 +87,10 @@ def made_up_copies(seed: int) -> list[str | None]:
 
 
 def test_similar_texts_against_all_pairs(spark, monkeypatch):
-    for seed, words, least, large in ((1, 4, "0.85", 4096), (2, 5, "0.8", 6)):
-        monkeypatch.setattr(similarity_join, "BLOCK_TEXTS", large)
+    for seed, words, least, texts_at_once, elements in ((1, 4, "0.85", 4096, 10**6), (2, 5, "0.8", 6, 10**6), (3, 2, "0.4", 4096, 600)):
+        monkeypatch.setattr(similarity_join, "BLOCK_TEXTS", texts_at_once)
+        monkeypatch.setattr(similarity_join, "BLOCK_ELEMENTS", elements)
+        monkeypatch.setattr(similarity_join, "SHARED_SHINGLES", elements)
         texts = made_up_copies(seed)
         df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n int")
         found = sorted(map(tuple, similarity_join.similar_texts(df, words, least).collect()))
@@ -101,17 +103,18 @@ def test_signature_tree_loses_no_pair(monkeypatch):
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 63, 400).astype(np.uint64)
     sets = [np.unique(rng.choice(base, rng.integers(1, 300))) for _ in range(150)]
-    sizes, least = np.array([len(s) for s in sets]), Fraction("0.6")
+    sizes = np.array([len(s) for s in sets])
     bits = [similarity_join.bitmap(s) for s in sets]
     assert len({len(b) for b in bits}) > 2
-    found = set()
-    for a, b in similarity_join.candidate_pairs(np.zeros(150, int), sizes, bits, least):
-        found |= {tuple(sorted(p)) for p in zip(a.tolist(), b.tolist())}
-    for i in range(150):
-        for j in range(i):
-            both = len(np.intersect1d(sets[i], sets[j]))
-            if both >= least * (sizes[i] + sizes[j] - both):
-                assert (j, i) in found
+    for least in map(Fraction, ("0.6", "0.4", "0.1")):
+        found = set()
+        for a, b in similarity_join.candidate_pairs(np.zeros(150, int), sizes, bits, least):
+            found |= {tuple(sorted(p)) for p in zip(a.tolist(), b.tolist())}
+        for i in range(150):
+            for j in range(i):
+                both = len(np.intersect1d(sets[i], sets[j]))
+                if both >= least * (sizes[i] + sizes[j] - both):
+                    assert (j, i) in found
 
 
 def test_repeated_passages_are_found_and_cut(spark):

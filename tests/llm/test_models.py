@@ -171,6 +171,22 @@ def test_quality_reads_long_words_to_their_end(monkeypatch):
         assert (quality.long_word_features(word) == whole).all()
 
 
+def test_quality_learns_from_a_stream_of_texts():
+    texts, labels = ["good words here", "bad junk there", None, "good words " * 1000] * 20, [1, 0, 0, 1] * 20
+    scores = quality.fit(iter(texts), labels).score([b"good words", b"bad junk", None])
+    assert scores[0] > 0.5 > scores[1] and (scores == quality.fit(texts, labels).score([b"good words", b"bad junk", None])).all()
+
+
+def test_shorter_vectors_count_as_filled_up_with_zeros(spark):
+    rng = random.Random(11)
+    rows = [(i, [rng.randint(-9, 9) for _ in range(rng.choice((2, 3, 5)))]) for i in range(60)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<bigint>")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.top_scores(df, df.filter("vec_id < 9")).collect()}
+    for query_id, query in rows[:9]:
+        scores = sorted((-sum(a * b for a, b in zip(query, v)), i) for i, v in rows if i != query_id)
+        assert [found[query_id, rank] for rank in range(1, 6)] == [(i, -score) for score, i in scores[:5]]
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(3)
     good = lambda: " ".join(rng.choices("river stone morning letter window garden quiet paper".split(), k=20))
