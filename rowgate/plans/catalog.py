@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate import betting
-from rowgate.operators import estimates, features, forecast, insights, numbering, report, segments, snapshots
+from rowgate.operators import calibration, customer_value, estimates, features, forecast, insights, numbering, report, segments, snapshots
 from rowgate.operators.contract import coerce_bets as coerce
 from rowgate.operators.contract import unparsable_values as count_unparsable
 from rowgate.functions.parsing import parse_timestamp
@@ -417,6 +417,26 @@ def customer_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return insights.customer_retention_by_month(_valid_feed(spark, folder))
 
 
+def largest_weekly_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """The most each customer lost within a week, to find those who need protection."""
+    return customer_value.largest_weekly_loss(_valid_feed(spark, folder))
+
+
+def price_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """How often bets at each price win, and at which prices the house pays back too much."""
+    return calibration.price_calibration(_valid_feed(spark, folder))
+
+
+def customer_value_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """First-20 features beside what each customer staked and lost in the 90 days after."""
+    return jobs.value_label_job(read_bet_feed(spark, folder), job_output_dir(spark, "value_labels", folder))
+
+
+def repair_bets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid bets of the feed once letter case, outer white space and thousands separators are mended."""
+    return jobs.repair_job(read_bet_feed(spark, folder), job_output_dir(spark, "repair_bets", folder))
+
+
 def payout_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """What each customer was paid too little or too much on bets that are otherwise sound."""
     return insights.payout_corrections(_annotated_feed(spark, folder))

@@ -12,10 +12,13 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowgate import betting
 from rowgate.operators.contract import coerce_bets, normalize_typed_bets
+from rowgate.operators.customer_value import customer_value_labels
 from rowgate.operators.features import customer_features, sort_features
+from rowgate.operators.repair import annotate_repaired
 from rowgate.operators.report import report_as_nested_json, validation_report
 from rowgate.operators.rules import (
     annotate_with_flags,
@@ -120,6 +123,33 @@ def validate_then_features(
     return sinks.publish_run(raw.sparkSession, output_dir, write)
 
 
+def repair_job(raw: DataFrame, output_dir: str) -> DataFrame:
+    """Repair the form of raw bet text, then write the valid bets as Parquet and
+    those that still fail as CSV. Returns the valid ones."""
+
+    def write(run: str) -> DataFrame:
+        annotated = written_copy(annotate_repaired(raw), "repaired-bets")
+        valid = annotated.filter(F.col(betting.IS_VALID)).select(*betting.BET_COLUMNS, "repaired_columns", "recovered")
+        path = sinks.output_path(run, "repaired_bets.parquet")
+        sinks.write_parquet(valid, path)
+        sinks.write_csv(quarantine_rows(annotated), sinks.output_path(run, "unrepaired_bets.csv"))
+        return raw.sparkSession.read.parquet(path)
+
+    return sinks.publish_run(raw.sparkSession, output_dir, write)
+
+
+def value_label_job(raw: DataFrame, output_dir: str) -> DataFrame:
+    """The table for learning customer value from the raw feed, written as Parquet."""
+
+    def write(run: str) -> DataFrame:
+        valid = written_copy(valid_rows(annotate_with_flags(coerce_bets(raw))), "valid-bets")
+        path = sinks.output_path(run, "customer_value_labels.parquet")
+        sinks.write_parquet(customer_value_labels(valid, raw.agg(F.max("received_at")).first()[0]), path)
+        return raw.sparkSession.read.parquet(path)
+
+    return sinks.publish_run(raw.sparkSession, output_dir, write)
+
+
 def csv_file_validation_job(
     spark: SparkSession, csv_path: str, output_dir: str, strict: bool = True
 ) -> DataFrame:
