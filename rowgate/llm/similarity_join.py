@@ -30,9 +30,9 @@ from rowgate.llm.shared import broadcast_if_few, group_bounds, sorted_groups, st
 
 SLICE_BYTES = 1_000_000
 LEAST_BITS = 256
-BLOCK_TEXTS = 4096
+BLOCK_TEXTS = 16_384
 BLOCK_ELEMENTS = 8_000_000
-SHARED_SHINGLES = 1_000_000
+EQUAL_SETS = 1_000_000
 SMALL_BLOCK = 32
 FRONTIER = 100_000
 
@@ -307,7 +307,7 @@ def similar_texts(
     # Equal sets are linked to the first text that has them, which stands for all.
     full = sketches.filter("n > 0")
     firsts = full.groupBy("digest").agg(F.min("id").alias("b"), F.max("id").alias("z")).filter("b < z")
-    firsts = broadcast_if_few(stored(firsts.drop("z"), "first-of-equal-sets"), SHARED_SHINGLES)
+    firsts = broadcast_if_few(stored(firsts.drop("z"), "first-of-equal-sets"), EQUAL_SETS)
     copies = stored(
         full.select("digest", F.col("id").alias("a")).join(firsts, "digest").filter("a > b").select("a", "b"), "equal-sets"
     )
@@ -315,9 +315,7 @@ def similar_texts(
 
     elements = single.select("id", F.explode("prefix").alias("element"))
     shared = elements.groupBy("element").agg(F.min("id").alias("block"), F.max("id").alias("z")).filter("block < z")
-    # Stored first, so that Spark broadcasts it or can split the texts of a very common shingle.
-    shared = broadcast_if_few(stored(shared.drop("z"), "shared-shingles"), SHARED_SHINGLES)
-    blocks = stored(elements.join(shared, "element").select("block", "id").distinct(), "shingle-blocks")
+    blocks = stored(elements.join(shared.drop("z"), "element").select("block", "id").distinct(), "shingle-blocks")
 
     # A block of many or of long texts is dealt to parts, and every two parts meet in one task.
     fill = F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n") / BLOCK_ELEMENTS)

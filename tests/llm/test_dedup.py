@@ -90,7 +90,7 @@ def test_similar_texts_against_all_pairs(spark, monkeypatch):
     for seed, words, least, texts_at_once, elements in ((1, 4, "0.85", 4096, 10**6), (2, 5, "0.8", 6, 10**6), (3, 2, "0.4", 4096, 600)):
         monkeypatch.setattr(similarity_join, "BLOCK_TEXTS", texts_at_once)
         monkeypatch.setattr(similarity_join, "BLOCK_ELEMENTS", elements)
-        monkeypatch.setattr(similarity_join, "SHARED_SHINGLES", elements)
+        monkeypatch.setattr(similarity_join, "EQUAL_SETS", elements)
         texts = made_up_copies(seed)
         df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n int")
         found = sorted(map(tuple, similarity_join.similar_texts(df, words, least).collect()))
