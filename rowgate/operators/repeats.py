@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rowgate import betting
 from rowgate.operators.rules import pair_eligible, valid_from_flags, with_row_flags
 from rowgate.operators.sequence import written_copy
+from rowgate.operators.uniqueness import attach_repeat_flag, find_repeated_key_sets
 
 PLACE = "place"
 ID_REPEATED = "id_repeated_from"
@@ -72,10 +73,28 @@ def with_id_repeat_place(rows: DataFrame) -> DataFrame:
     )
 
 
+def split_by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share a bet id, or customer and bet number, with another row, and all others.
+
+    Only hashes of the keys are shuffled, and those that occur twice are few enough to be sent to
+    the rows. So rows stay where they are, and keys need comparing among the few of the first part.
+    """
+    takes_part = F.coalesce(pair_eligible(), F.lit(False))
+    hashed = rows.withColumns({"_id": F.xxhash64("bet_id"), "_pair": F.xxhash64("customer_id", "bet_num")})
+    by_id, by_pair = find_repeated_key_sets(hashed, [(["_id"], "_id_again", None), (["_pair"], "_pair_again", takes_part)])
+    marked = attach_repeat_flag(attach_repeat_flag(hashed, by_id), by_pair, takes_part)
+    again = F.col("_id_again") | F.col("_pair_again")
+    return marked.filter(again).select(*rows.columns), marked.filter(~again).select(*rows.columns)
+
+
 def with_repeat_places(rows: DataFrame) -> DataFrame:
     """Add the places from which a row's bet id, and its customer and bet number, are repeated."""
     takes_part = F.coalesce(pair_eligible(), F.lit(False))
-    return with_repeat_place(with_id_repeat_place(rows), ["customer_id", "bet_num"], takes_part, PAIR_REPEATED)
+    alike, alone = split_by_repeats(rows)
+    alike = with_id_repeat_place(written_copy(alike, "repeated-rows"))
+    return with_repeat_place(alike, ["customer_id", "bet_num"], takes_part, PAIR_REPEATED).unionByName(
+        alone, allowMissingColumns=True
+    )
 
 
 def valid_spans(rows: DataFrame) -> DataFrame:

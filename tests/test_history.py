@@ -12,6 +12,7 @@ from rowgate.operators.forecast import forecast_errors, later_stake_forecast
 from rowgate.operators.recovery import valid_after_collapse
 from rowgate.operators.rules import annotate_with_flags, feature_window, valid_rows
 from rowgate.operators.estimates import approx_trailing_customers, daily_customer_sketches
+from rowgate.operators.repeats import PLACE, split_by_repeats
 from rowgate.operators.snapshots import feature_snapshots_by_month, valid_bets_history
 from rowgate.plans.outputs import fresh_output_dir
 from rowgate.streaming.incremental import FeedHistory, take_in_csv_files
@@ -56,6 +57,17 @@ def test_history_gives_the_valid_bets_and_lost_ones_of_any_time(spark, data_dir)
     history.unpersist()
 
 
+def test_bets_that_repeat_nothing_stay_where_they_are(spark, data_dir):
+    rows = _feed(spark, data_dir).withColumn(PLACE, F.col("received_at").cast("string"))
+    alike, alone = split_by_repeats(rows)
+    plan = alone._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    annotated = annotate_with_flags(rows)
+    repeated = F.col("_fails_duplicate_bet_id") | F.col("_fails_duplicate_customer_bet_num")
+    assert alike.count() == annotated.filter(repeated).count() > 0
+    assert alone.count() == annotated.filter(~repeated).count() > 0
+
+
 def test_trailing_customers_are_close_to_the_exact_counts(spark, data_dir):
     valid = valid_rows(annotate_with_flags(_feed(spark, data_dir)))
     days = {}
