@@ -11,6 +11,9 @@ from rowgate.operators.repeats import INVALID_FROM, PLACE, valid_spans, with_rep
 from rowgate.operators.rules import in_feature_window
 from rowgate.operators.sequence import written_copy
 
+# A task holds the figures of its customers for every month, so it gets so many window bets.
+TASK_BETS = 100_000
+
 
 def feature_snapshots_by_month(bets: DataFrame, size: int = betting.WINDOW_SIZE) -> DataFrame:
     """Per month and customer, the features from the bets received by then.
@@ -31,7 +34,8 @@ def feature_snapshots_by_month(bets: DataFrame, size: int = betting.WINDOW_SIZE)
         dealt = part.withColumn("snapshot_month", months)
         return dealt.groupBy("snapshot_month", "customer_id").agg(*feature_aggregates(size))
 
-    known = window.filter(F.col("customer_id").isNotNull()).repartition("customer_id")
+    known = window.filter(F.col("customer_id").isNotNull())
+    known = known.repartition(1 + known.count() // TASK_BETS, "customer_id")
     return snapshots(known).unionByName(snapshots(window.filter(F.col("customer_id").isNull())))
 
 

@@ -1,6 +1,7 @@
 """What was known when: snapshots, recovered bets, the log of CSV files and the forecast."""
 
 import math
+import re
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from rowgate.operators.forecast import forecast_errors, later_stake_forecast
 from rowgate.operators.recovery import valid_after_collapse
 from rowgate.operators.rules import annotate_with_flags, feature_window, valid_rows
 from rowgate.operators.estimates import approx_trailing_customers, daily_customer_sketches
+from rowgate.operators import snapshots
 from rowgate.operators.repeats import PLACE, split_by_repeats
 from rowgate.operators.snapshots import feature_snapshots_by_month, valid_bets_history
 from rowgate.plans.outputs import fresh_output_dir
@@ -68,6 +70,16 @@ def test_bets_that_repeat_nothing_stay_where_they_are(spark, data_dir):
     assert alone.count() == annotated.filter(~repeated).count() > 0
 
 
+def test_a_snapshot_task_gets_so_many_bets(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(snapshots, "TASK_BETS", 100)
+    feed = _feed(spark, data_dir)
+    bets = valid_bets_history(feed).filter("customer_id IS NOT NULL AND bet_num BETWEEN 1 AND 20").count()
+    plan = feature_snapshots_by_month(feed)._jdf.queryExecution().toString()
+    least = min(int(n) for n in re.findall(r"RepartitionByExpression \[customer_id#\d+\], (\d+)", plan))
+    # Bets that turn invalid in the month they came in are in no snapshot.
+    assert 1 < least <= 1 + bets // 100
+
+
 def test_trailing_customers_are_close_to_the_exact_counts(spark, data_dir):
     valid = valid_rows(annotate_with_flags(_feed(spark, data_dir)))
     days = {}
