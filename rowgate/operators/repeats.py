@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 from rowgate import betting
 from rowgate.operators.rules import pair_eligible, valid_from_flags, with_row_flags
 from rowgate.operators.sequence import written_copy
-from rowgate.operators.uniqueness import attach_repeat_flag, find_repeated_key_sets
+from rowgate.operators.uniqueness import (
+    DEFAULT_BROADCAST_LIMIT_BYTES,
+    RepeatedKeys,
+    attach_repeat_flag,
+    find_repeated_key_sets,
+)
 
 PLACE = "place"
 ID_REPEATED = "id_repeated_from"
 PAIR_REPEATED = "pair_repeated_from"
 INVALID_FROM = "invalid_from"
+PAIR = ["customer_id", "bet_num"]
+HASH_BYTES = 24
 ROW_RULES = tuple(r for r in betting.RULE_NAMES if r not in ("duplicate_bet_id", "duplicate_customer_bet_num"))
 
 
@@ -28,16 +35,12 @@ def first_two_places(places: str) -> Column:
     return F.slice(F.array_sort(F.flatten(F.collect_list(places))), 1, 2)
 
 
-def earliest_two(rows: DataFrame, keys: list[str], also: dict[str, Column] | None = None) -> DataFrame:
-    """For each key: `places`, those of its first two rows or its only one, and the smallest
-    of each entry of `also`. Rows are counted per place first, so a key's list is as long as
-    there are places, not rows."""
-    smallest = {name: F.min(name).alias(name) for name in also or {}}
-    counted = rows.groupBy(*keys, PLACE).agg(
-        F.least(F.count(F.lit(1)), F.lit(2)).cast("int").alias("_copies"), *[value.alias(name) for name, value in (also or {}).items()]
-    )
+def earliest_two(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key: `places`, those of its first two rows or its only one. Rows are counted
+    per place first, so a key's list is as long as there are places, not rows."""
+    counted = rows.groupBy(*keys, PLACE).agg(F.least(F.count(F.lit(1)), F.lit(2)).cast("int").alias("_copies"))
     listed = counted.withColumn("places", F.array_repeat(PLACE, F.col("_copies")))
-    return listed.groupBy(*keys).agg(first_two_places("places").alias("places"), *smallest.values())
+    return listed.groupBy(*keys).agg(first_two_places("places").alias("places"))
 
 
 def with_repeat_place(rows: DataFrame, keys: list[str], takes_part: Column, column: str) -> DataFrame:
@@ -73,6 +76,17 @@ def with_id_repeat_place(rows: DataFrame) -> DataFrame:
     )
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"_id": F.xxhash64("bet_id"), "_pair": F.xxhash64(*PAIR)})
+
+
+def _split(rows: DataFrame, by_id: RepeatedKeys, by_pair: RepeatedKeys) -> tuple[DataFrame, DataFrame]:
+    takes_part = F.coalesce(pair_eligible(), F.lit(False))
+    marked = attach_repeat_flag(attach_repeat_flag(_hashed(rows), by_id), by_pair, takes_part)
+    again = F.col("_id_again") | F.col("_pair_again")
+    return marked.filter(again).select(*rows.columns), marked.filter(~again).select(*rows.columns)
+
+
 def split_by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may share a bet id, or customer and bet number, with another row, and all others.
 
@@ -80,11 +94,41 @@ def split_by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     the rows. So rows stay where they are, and keys need comparing among the few of the first part.
     """
     takes_part = F.coalesce(pair_eligible(), F.lit(False))
-    hashed = rows.withColumns({"_id": F.xxhash64("bet_id"), "_pair": F.xxhash64("customer_id", "bet_num")})
-    by_id, by_pair = find_repeated_key_sets(hashed, [(["_id"], "_id_again", None), (["_pair"], "_pair_again", takes_part)])
-    marked = attach_repeat_flag(attach_repeat_flag(hashed, by_id), by_pair, takes_part)
-    again = F.col("_id_again") | F.col("_pair_again")
-    return marked.filter(again).select(*rows.columns), marked.filter(~again).select(*rows.columns)
+    return _split(rows, *find_repeated_key_sets(_hashed(rows), [(["_id"], "_id_again", None), (["_pair"], "_pair_again", takes_part)]))
+
+
+def split_by_keys(rows: DataFrame, ids: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of these bet ids, or pairs of customer and bet number, and all others."""
+
+    def hashes(keys: DataFrame, columns: list[str], name: str) -> RepeatedKeys:
+        found = keys.select(F.xxhash64(*columns).alias(name)).distinct().withColumn(f"{name}_again", F.lit(True))
+        return RepeatedKeys(found, (name,), f"{name}_again", keys.count() * HASH_BYTES, False)
+
+    return _split(rows, hashes(ids, ["bet_id"], "_id"), hashes(pairs, PAIR, "_pair"))
+
+
+def newly_repeated(known: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that have a second row since `new` came, with its place as `again`."""
+    rows = known.select(*keys, F.lit("").alias(PLACE)).unionByName(new.select(*keys, PLACE)).withColumn("_hash", F.xxhash64(*keys))
+    counted = rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows"), F.bool_or(F.col(PLACE) != "").alias("_new"))
+    several = written_copy(counted.filter("_rows > 1 AND _new").select("_hash"), "repeated-hashes")
+    if several.count() * HASH_BYTES <= DEFAULT_BROADCAST_LIMIT_BYTES:
+        several = F.broadcast(several)
+    places = earliest_two(rows.join(several, "_hash", "left_semi"), keys)
+    return places.filter("size(places) = 2 AND places[1] <> ''").select(*keys, F.col("places")[1].alias("again"))
+
+
+def with_known_repeats(rows: DataFrame, ids: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add the places from which rows are repeats, by the tables of repeated keys that `newly_repeated` gives."""
+    alike, alone = split_by_keys(rows, ids, pairs)
+    # Bets without an id would all meet in one task; what they share is a single place.
+    without_id = ids.filter("bet_id IS NULL").first()
+    known = ids.filter("bet_id IS NOT NULL").withColumnRenamed("again", "_by_id")
+    found = alike.join(known, "bet_id", "left").join(pairs.withColumnRenamed("again", "_by_pair"), PAIR, "left")
+    by_id = F.when(F.col("bet_id").isNull(), F.lit(without_id and without_id.again).cast("string")).otherwise(F.col("_by_id"))
+    by_pair = F.when(pair_eligible(), F.col("_by_pair"))
+    since = {name: F.when(place.isNotNull(), F.greatest(F.col(PLACE), place)) for name, place in ((ID_REPEATED, by_id), (PAIR_REPEATED, by_pair))}
+    return found.withColumns(since).drop("_by_id", "_by_pair").unionByName(alone, allowMissingColumns=True)
 
 
 def with_repeat_places(rows: DataFrame) -> DataFrame:

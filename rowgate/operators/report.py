@@ -40,9 +40,9 @@ def customer_counts(annotated: DataFrame, size: int = betting.WINDOW_SIZE, also:
     )
 
 
-def combined_counts(counts: DataFrame) -> DataFrame:
-    """One row for each customer from several tables of `customer_counts`."""
-    return counts.groupBy("customer_id").agg(
+def combined_counts(counts: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """One row for each customer, and values of `also`, from several tables of `customer_counts`."""
+    return counts.groupBy("customer_id", *also).agg(
         *[F.sum(c).alias(c) for c in COUNTS], F.bool_or("invalid_first_bet").alias("invalid_first_bet")
     )
 

@@ -1,23 +1,28 @@
 """A store of validated bets that takes one batch after another.
 
 A new bet can turn an earlier one into a duplicate, so validity depends on all
-bets so far. The store keeps its tables in hash buckets, and a batch reads and
-rewrites only the buckets it can change:
-
-- `ids` has each bet id with the places of its first two bets, by bet id. It says
-  which earlier bets the batch repeats, and in which bucket of bets they are.
-- `bets` has the annotated bets, by customer, with valid and quarantined ones in
-  folders of their own. Bets of one customer and number always share a bucket.
-- `counts` and `features` have the figures of each bucket's customers, from which
-  the report and the feature table are put together.
+bets so far. The store keeps its tables in hash buckets. A batch adds its bets
+to them and reads only the buckets that it can change:
+
+- `bets` has the typed bets, by customer. Those that fail a rule by themselves are
+  quarantined for good, in folders of their own. Bets of one customer and number
+  always share a bucket.
+- `ids` has each bet's id with its bucket of bets, by bet id.
+- `repeated_ids` and `repeated_pairs` have the keys that several bets share, with the
+  place of the second bet. They move earlier bets from the valid ones to the
+  quarantine, so that no stored bet is written again.
+- `counts` has what each batch changed in the counts of its customers, and `features`
+  the figures of each bucket's customers. The report and the feature table are put
+  together from them.
 
 A customer's bets are dealt in slices of numbers, and bets without a customer by
-what they hold, so no bucket grows with one customer.
+what they hold, so no bucket grows with one customer. A bucket in many parts is
+written as one with the next merge.
 
-Each merge writes the new versions of its buckets to folders of its own. They
-count once the merge's last file, the marker, is there: after a stop, the next
-call does the same merge again. Nothing is deleted or overwritten; old versions
-stay until an operator removes them.
+Each merge writes to folders of its own. They count once the merge's last file,
+the marker, is there: after a stop, the next call does the same merge again.
+Nothing is deleted or overwritten; old versions stay until an operator removes
+them.
 """
 
 from __future__ import annotations
@@ -38,20 +43,23 @@ from rowgate.operators.features import customer_features
 from rowgate.operators.repeats import (
     ID_REPEATED,
     INVALID_FROM,
+    PAIR,
     PAIR_REPEATED,
     PLACE,
-    earliest_two,
-    first_two_places,
+    ROW_RULES,
+    newly_repeated,
+    split_by_keys,
     valid_spans,
+    with_known_repeats,
 )
-from rowgate.operators.report import combined_counts, customer_counts, report_from_counts
+from rowgate.operators.report import COUNTS, combined_counts, customer_counts, report_from_counts
 from rowgate.operators.rules import (
-    drop_flags,
     feature_window,
     flag_column,
+    in_feature_window,
     pair_eligible,
     quarantine_rows,
-    valid_rows,
+    valid_from_flags,
     with_outcome,
     with_row_flags,
 )
@@ -59,8 +67,15 @@ from rowgate.operators.sequence import SLICE_WIDTH, written_copy
 
 LEAST_BUCKETS = 16
 BUCKET_BETS = 1_000_000
-PAIR = ["customer_id", "bet_num"]
-PLACED = T.StructType([*BET_SCHEMA.fields, *(T.StructField(c, T.StringType()) for c in (PLACE, ID_REPEATED, PAIR_REPEATED))])
+MOST_PARTS = 8
+SOUND = "sound"
+PLACED = T.StructType(
+    [*BET_SCHEMA.fields, T.StructField(PLACE, T.StringType()), T.StructField("bucket", T.IntegerType()), T.StructField(SOUND, T.BooleanType())]
+)
+KNOWN_IDS = "bet_id BIGINT, holder INT"
+REPEATED_IDS = "bet_id BIGINT, again STRING"
+REPEATED_PAIRS = "customer_id STRING, bet_num DOUBLE, again STRING"
+Parts = dict[tuple[str, int], list[str]]
 
 
 def buckets_for(bets: DataFrame) -> int:
@@ -101,33 +116,48 @@ class BetStore:
         """Names of the complete merges, in order."""
         return [mark.merge for mark in self._marks()]
 
-    def _versions(self) -> dict[tuple[str, int], str]:
-        """Which merge wrote the current version of each bucket of each table."""
+    def _parts(self) -> Parts:
+        """Which merges wrote the parts of each bucket of each table, in order."""
         merges = self.merges()
-        if not merges:
-            return {}
-        state = self.spark.read.schema("table STRING, number INT, written STRING").parquet(self._path("state", merges[-1]))
-        return {(r.table, r.number): r.written for r in state.collect()}
+        parts: Parts = {}
+        if merges:
+            state = self.spark.read.schema("table STRING, number INT, written STRING").parquet(self._path("state", merges[-1]))
+            for r in sorted(state.collect()):
+                parts.setdefault((r.table, r.number), []).append(r.written)
+        return parts
+
+    def _versions(self) -> dict[tuple[str, int], str]:
+        """Which merge last wrote to each bucket of each table."""
+        return {bucket: written[-1] for bucket, written in self._parts().items()}
+
+    @staticmethod
+    def _written(table: str, merge: str, parts: Parts) -> set[int]:
+        """The buckets of a table that a merge wrote to."""
+        return {bucket for (name, bucket), written in parts.items() if name == table and written[-1] == merge}
 
-    def _read(self, table: str, schema: T.StructType | str, versions: dict, only: Iterable[int] | None = None) -> DataFrame:
+    def _read(self, table: str, schema: T.StructType | str, parts: Parts, only: Iterable[int] | None = None) -> DataFrame:
         wanted = None if only is None else set(only)
         paths = [
             f"{self._path(table, merge)}/bucket={bucket}"
-            for (name, bucket), merge in sorted(versions.items())
+            for (name, bucket), merges in sorted(parts.items())
             if name == table and (wanted is None or bucket in wanted)
+            for merge in merges
         ]
         if not paths:
             return self.spark.createDataFrame([], schema)
         columns = self.spark.createDataFrame([], schema).columns
         return self.spark.read.schema(schema).option("basePath", os.path.join(self.root, table)).parquet(*paths).select(*columns)
 
-    def _write(self, df: DataFrame, table: str, merge: str, versions: dict, touched: Iterable[int], *parts: str) -> None:
-        """Write the touched buckets, which `df` holds whole, and note their new versions."""
-        df.repartition("bucket").write.partitionBy("bucket", *parts).parquet(self._path(table, merge))
-        there = self.spark.read.schema("bucket INT").parquet(self._path(table, merge)).distinct().collect()
-        for bucket in touched:
-            versions.pop((table, bucket), None)
-        versions.update({(table, r.bucket): merge for r in there})
+    def _write(self, df: DataFrame, table: str, merge: str, parts: Parts, *by: str) -> None:
+        """Add rows to their buckets, and note the new parts. Buckets in too many parts are written whole."""
+        full = {bucket for (name, bucket), merges in parts.items() if name == table and len(merges) >= MOST_PARTS}
+        if full:
+            df = df.unionByName(self._read(table, df.schema, parts, full))
+            df = combined_counts(df, also=["bucket"]) if table == "counts" else df
+        df.repartition(self.buckets, "bucket").write.partitionBy("bucket", *by).parquet(self._path(table, merge))
+        there = self.spark.read.schema("bucket INT").parquet(self._path(table, merge)).select("bucket").distinct().collect()
+        for bucket in (r.bucket for r in there):
+            parts[table, bucket] = [*([] if bucket in full else parts.get((table, bucket), [])), merge]
 
     # ------------------------------------------------------------ buckets
 
@@ -155,84 +185,64 @@ class BetStore:
 
     def _merge(self, bets: DataFrame, merge: str, batch: str, generated_at: datetime | None = None) -> None:
         """Merge typed bets, whose places come after those of all earlier bets."""
-        versions = self._versions()
-        bets.select(*betting.BET_COLUMNS, PLACE).withColumn("bucket", self._bet_bucket()).write.parquet(self._path("arrived", merge))
-        new = self.spark.read.parquet(self._path("arrived", merge))
-
-        again = self._merge_ids(new, merge, versions)
-        touched = {r[0] for r in new.select("bucket").union(again.select("turned")).distinct().collect()} - {None}
-        old = self._read("bets", PLACED, versions, touched).withColumn("bucket", self._bet_bucket())
-        rows = self._with_repeats(old, new, again)
-        annotated = drop_flags(self._outcome(rows, F.col(ID_REPEATED).isNotNull(), F.col(PAIR_REPEATED).isNotNull()))
-        self._write(annotated, "bets", merge, versions, touched, betting.IS_VALID)
-
-        rows = self._read("bets", PLACED, versions, touched).withColumn("bucket", self._bet_bucket())
+        parts = self._parts()
+        before = dict(parts)
+        placed = with_row_flags(bets.select(*betting.BET_COLUMNS, PLACE).withColumn("bucket", self._bet_bucket()))
+        self._write(placed.withColumn(SOUND, valid_from_flags(ROW_RULES)).select(*PLACED.names), "bets", merge, parts, SOUND)
+        dealt = self._written("bets", merge, parts)
+        new = self._read("bets", PLACED, {("bets", bucket): [merge] for bucket in dealt}).filter(F.col(PLACE) >= F.lit(merge[:8]))
+
+        changed = written_copy(self._merge_keys(new, dealt, merge, parts, before), "changed-bets")
+        rows = self._with_repeats(new.unionByName(changed), parts)
         self._write_log(rows, new, merge)
-        flagged = self._outcome(rows, F.col(ID_REPEATED).isNotNull(), F.col(PAIR_REPEATED).isNotNull())
-        self._write(customer_counts(flagged, also=["bucket"]), "counts", merge, versions, touched)
+        self._write_counts(rows, self._with_repeats(changed, before), merge, parts)
         if self.with_features:
-            self._write_features(flagged, merge, versions, touched, generated_at)
+            self._write_features(rows, merge, parts, generated_at)
 
-        state = [(table, bucket, written) for (table, bucket), written in versions.items()]
+        state = [(table, bucket, written) for (table, bucket), merges in parts.items() for written in merges]
         self.spark.createDataFrame(state, "table STRING, number INT, written STRING").coalesce(1).write.parquet(self._path("state", merge))
         mark = self.spark.range(1).select(F.lit(merge).alias("merge"), F.lit(batch).alias("batch"), F.lit(self.buckets).alias("buckets"))
         mark.write.json(self._path("committed", merge))
 
-    def _merge_ids(self, new: DataFrame, merge: str, versions: dict) -> DataFrame:
-        """Bring the new bets' ids into their buckets. Returns those that are repeated now: bet_id,
-        again (the place of the second bet) and turned (the bucket of an earlier bet that was the only one)."""
-        own = F.pmod(F.xxhash64("bet_id"), F.lit(self.buckets)).cast("int")
-        touched = [r[0] for r in new.select(own).distinct().collect()]
-        schema = "bet_id BIGINT, places ARRAY<STRING>, holder INT"
-        known = self._read("ids", schema, versions, touched).withColumn("new", F.lit(False))
-        arrived = earliest_two(new, ["bet_id"], {"holder": F.min("bucket")}).withColumn("new", F.lit(True))
-        merged = known.unionByName(arrived).groupBy("bet_id").agg(
-            first_two_places("places").alias("places"),
-            F.min("holder").alias("holder"),
-            F.bool_or("new").alias("new"),
-            F.max(F.when(~F.col("new") & (F.size("places") == 1), F.col("holder"))).alias("turned"),
-        )
-        self._write(merged.withColumn("bucket", own), "ids", merge, versions, touched)
-        written = self._read("ids", f"{schema}, new BOOLEAN, turned INT", versions, touched)
-        return written.filter("new AND size(places) = 2").select("bet_id", F.col("places")[1].alias("again"), "turned")
+    def _merge_keys(self, new: DataFrame, dealt: set[int], merge: str, parts: Parts, before: Parts) -> DataFrame:
+        """Store the new bets' ids and the keys that are repeated now. Returns the earlier bets that have such a key."""
+        by_id = F.pmod(F.xxhash64("bet_id"), F.lit(self.buckets)).cast("int")
+        self._write(new.select("bet_id", F.col("bucket").alias("holder"), by_id.alias("bucket")), "ids", merge, parts)
+        known = self._read("ids", KNOWN_IDS, before, self._written("ids", merge, parts))
+        ids = written_copy(newly_repeated(known, new, ["bet_id"]), "repeated-ids")
+        self._write(ids.withColumn("bucket", by_id), "repeated_ids", merge, parts)
 
-    @staticmethod
-    def _with_repeats(old: DataFrame, new: DataFrame, again: DataFrame) -> DataFrame:
-        """The old and new bets of the touched buckets, with the places from which they are repeats."""
         takes_part = F.coalesce(pair_eligible(), F.lit(False))
-        arrived = written_copy(earliest_two(new.filter(takes_part), PAIR), "arrived-pairs")
-        known = old.filter(takes_part).join(arrived.select(*PAIR), PAIR, "left_semi").groupBy(*PAIR).agg(
-            F.array_compact(F.array(F.min(PLACE), F.min(PAIR_REPEATED))).alias("places")
-        )
-        pairs = written_copy(
-            known.unionByName(arrived).groupBy(*PAIR).agg(first_two_places("places").alias("places"))
-            .filter("size(places) = 2")
-            .select(F.col("customer_id").alias("_customer"), F.col("bet_num").alias("_number"), F.col("places")[1].alias("_pair")),
-            "repeated-pairs",
-        )
-        # Bets without an id would all meet in one task; what they share is a single place.
-        without_id = again.filter("bet_id IS NULL").first()
-        ids = again.filter("bet_id IS NOT NULL").select(F.col("bet_id").alias("_id"), F.col("again").alias("_again"))
-        rows = old.unionByName(new, allowMissingColumns=True)
-        rows = rows.join(ids, F.col("bet_id") == F.col("_id"), "left").join(
-            pairs, (F.col("customer_id") == F.col("_customer")) & (F.col("bet_num") == F.col("_number")), "left"
+        earlier = self._read("bets", PLACED, before, dealt)
+        pairs = written_copy(newly_repeated(earlier.filter(takes_part), new.filter(takes_part), PAIR), "repeated-pairs")
+        self._write(pairs.withColumn("bucket", self._customer_bucket(F.lit(0))), "repeated_pairs", merge, parts)
+
+        holders = known.join(ids, known.bet_id.eqNullSafe(ids.bet_id), "left_semi").select("holder").distinct().collect()
+        return split_by_keys(self._read("bets", PLACED, before, dealt | {r.holder for r in holders}), ids, pairs)[0]
+
+    def _with_repeats(self, rows: DataFrame, parts: Parts) -> DataFrame:
+        """Add the places from which bets are repeats."""
+        ids, pairs = self._read("repeated_ids", REPEATED_IDS, parts), self._read("repeated_pairs", REPEATED_PAIRS, parts)
+        return with_known_repeats(rows, ids, pairs)
+
+    def _write_counts(self, rows: DataFrame, earlier: DataFrame, merge: str, parts: Parts) -> None:
+        """Add the counts of new and changed bets, less those of the changed bets as they were."""
+        now, then = (
+            customer_counts(self._outcome(bets, F.col(ID_REPEATED).isNotNull(), F.col(PAIR_REPEATED).isNotNull()), also=["bucket"])
+            for bets in (rows, earlier)
         )
-        by_id = F.when(F.col("bet_id").isNull(), F.lit(without_id and without_id.again)).otherwise(F.col("_again"))
-
-        def since(column: str, place: Column) -> Column:
-            return F.coalesce(F.col(column), F.when(place.isNotNull(), F.greatest(F.col(PLACE), place)))
-
-        return rows.withColumns(
-            {ID_REPEATED: since(ID_REPEATED, by_id), PAIR_REPEATED: since(PAIR_REPEATED, F.when(takes_part, F.col("_pair")))}
-        ).select(*PLACED.names, "bucket")
-
-    def _write_features(
-        self, flagged: DataFrame, merge: str, versions: dict, touched: set[int], generated_at: datetime | None
-    ) -> None:
-        """Renew the features of the touched buckets' customers. A window's numbers are in one slice, so in one bucket."""
-        window = feature_window(flagged).filter(F.col("customer_id").isNotNull())
-        features = customer_features(window, generated_at=generated_at).withColumn("bucket", self._customer_bucket(F.lit(0)))
-        self._write(features, "features", merge, versions, touched)
+        self._write(now.unionByName(then.withColumns({c: -F.col(c) for c in COUNTS})), "counts", merge, parts)
+
+    def _write_features(self, rows: DataFrame, merge: str, parts: Parts, generated_at: datetime | None) -> None:
+        """Renew the features in the buckets of customers with new or changed window bets. A window's
+        numbers are in one slice, so in one bucket."""
+        window = in_feature_window() & F.col("customer_id").isNotNull()
+        touched = {r.bucket for r in rows.filter(window).select("bucket").distinct().collect()}
+        bets = self._valid_bets(self._read("bets", PLACED, parts, touched).filter(window), parts)
+        features = customer_features(bets, generated_at=generated_at).withColumn("bucket", self._customer_bucket(F.lit(0)))
+        for bucket in touched:
+            parts.pop(("features", bucket), None)
+        self._write(features, "features", merge, parts)
 
     def _write_log(self, rows: DataFrame, new: DataFrame, merge: str) -> None:
         """For each place of this merge: its rows, and by how many the valid bets grew or shrank."""
@@ -256,35 +266,36 @@ class BetStore:
 
     def annotated(self, last: str | None = None) -> DataFrame:
         """Annotated bets of all merges, or as they stood after the place `last`."""
-        rows = self._read("bets", PLACED, self._versions())
+        parts = self._parts()
+        rows = self._with_repeats(self._read("bets", PLACED, parts), parts)
 
         def repeated(column: str) -> Column:
             return F.col(column).isNotNull() if last is None else F.coalesce(F.col(column) <= F.lit(last), F.lit(False))
 
         rows = rows if last is None else rows.filter(F.col(PLACE) <= F.lit(last))
-        return self._outcome(rows, repeated(ID_REPEATED), repeated(PAIR_REPEATED)).drop(PLACE, ID_REPEATED, PAIR_REPEATED)
+        return self._outcome(rows, repeated(ID_REPEATED), repeated(PAIR_REPEATED)).drop(*PLACED.names[-3:], ID_REPEATED, PAIR_REPEATED)
 
-    def _stored_bets(self, valid: bool) -> DataFrame:
-        kept = T.StructType([*BET_SCHEMA.fields, *(T.StructField(c, T.DoubleType()) for c in (betting.EXPECTED_PAYOUT, betting.EXPECTED_HOUSE_RETURN))])
-        kept = kept.add(betting.INVALID_REASONS, T.StringType()).add(betting.IS_VALID, T.BooleanType())
-        return self._read("bets", kept, self._versions()).filter(F.col(betting.IS_VALID) == F.lit(valid))
+    def _valid_bets(self, bets: DataFrame, parts: Parts) -> DataFrame:
+        sound = self._with_repeats(bets.filter(SOUND), parts)
+        return sound.filter(F.col(ID_REPEATED).isNull() & F.col(PAIR_REPEATED).isNull()).select(*betting.BET_COLUMNS)
 
     def valid(self) -> DataFrame:
-        """The valid bets, from their own folders."""
-        return valid_rows(self._stored_bets(True))
+        """The valid bets: the sound ones, from their own folders, that share no key."""
+        parts = self._parts()
+        return self._valid_bets(self._read("bets", PLACED, parts), parts)
 
     def quarantine(self) -> DataFrame:
-        """The quarantined bets with their reasons, from their own folders."""
-        return quarantine_rows(self._stored_bets(False))
+        """The quarantined bets with their reasons."""
+        return quarantine_rows(self.annotated())
 
     def report(self) -> DataFrame:
         """The quality report, from the stored counts of each customer."""
         schema = customer_counts(self._outcome(self.spark.createDataFrame([], PLACED), F.lit(False), F.lit(False))).schema
-        return report_from_counts(combined_counts(self._read("counts", schema, self._versions())))
+        return report_from_counts(combined_counts(self._read("counts", schema, self._parts())))
 
     def features(self, generated_at: datetime | None = None) -> DataFrame:
         """Features of each customer's first bets. Those of bets without a customer, which
         are in many buckets, are put together now."""
         unknown = self.valid().filter(F.col("customer_id").isNull()).withColumn(betting.IS_VALID, F.lit(True))
         fresh = customer_features(feature_window(unknown), generated_at=generated_at)
-        return self._read("features", fresh.schema, self._versions()).unionByName(fresh)
+        return self._read("features", fresh.schema, self._parts()).unionByName(fresh)

@@ -40,6 +40,21 @@ def test_a_small_batch_touches_few_buckets(spark, data_dir):
     assert store.report().first() == validation_report(whole).first()
 
 
+def test_a_batch_adds_to_buckets_until_they_have_many_parts(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("rowgate.streaming.store.MOST_PARTS", 2)
+    feed = spark.read.parquet(os.path.join(data_dir, "odd", "bet_feed.parquet"))
+    store, so_far = BetStore(spark, fresh_output_dir(spark, "store"), with_features=False, buckets=2), None
+    for i in range(3):
+        batch = feed.filter(F.pmod(F.xxhash64("bet_id", "feed_file"), F.lit(3)) == i)
+        so_far = batch if so_far is None else so_far.unionByName(batch)
+        assert store.merge_batch(batch, f"batch {i}")
+        stored = spark.read.parquet(store._path("bets", store.merges()[-1])).count()
+        assert stored == (so_far if i == 2 else batch).count()
+    whole = annotate_with_flags(coerce_bets(so_far))
+    assert _rows(store.annotated()) == _rows(whole)
+    assert store.report().first() == validation_report(whole).first()
+
+
 def test_a_later_call_merges_only_new_files(spark, data_dir, tmp_path):
     feed = spark.read.parquet(os.path.join(data_dir, "odd", "bet_feed.parquet"))
     files = sorted(r.feed_file for r in feed.select("feed_file").distinct().collect())
