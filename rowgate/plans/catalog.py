@@ -567,7 +567,8 @@ def _continued(
     arrived since. If files that it merged have changed or are gone, a new store begins."""
     buckets = buckets_for(bets)
     for number in count():
-        root = os.path.join(job_output_dir(spark, job, folder), f"store-{number:04d}")
+        # Stores of the former layout, right in the job's folder, are left alone.
+        root = os.path.join(job_output_dir(spark, job, folder), "layout-2", f"store-{number:04d}")
         history = FeedHistory(spark, root, with_features, buckets)
         if history.agrees_with(files):
             return history
