@@ -70,17 +70,18 @@ def parse_bigint(text: Column | str) -> Column:
     Accepts integers and numbers whose fraction is zero ('22' and '22.0' give
     the same id). Values with a non-zero fraction or outside 64 bits are NULL.
     Whether there is a fraction is read from the digits and the exponent, so no
-    rounding hides a small one, and ids above 2^53 keep every digit.
+    rounding hides a small one, and ids above 2^53 keep every digit. No part is
+    used twice: the JVM compiles only short code, and all columns are typed in one step.
     """
     text = _col(text)
     digits = F.regexp_replace(F.regexp_extract(text, r"^[+-]?([0-9.]+)", 1), r"\.", "")
-    significant = F.regexp_replace(digits, r"0+\z", "")
+    zeros = F.length(F.regexp_extract(digits, r"(0*)\z", 1))
     decimals = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
     exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1).try_cast("double"), F.lit(0.0))
-    whole = (significant == "") | (F.length(digits) - F.length(significant) - decimals + exponent >= 0)
+    zero = text.rlike(r"^[+-]?[0.]+([eE]|\z)")
     return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint")).when(
-        text.rlike(DECIMAL_NUMBER) & whole,
-        F.when(significant == "", F.lit(0)).otherwise(text.try_cast("decimal(38,0)").try_cast("bigint")),
+        text.rlike(DECIMAL_NUMBER),
+        F.when(zero, F.lit(0)).when(zeros - decimals + exponent >= 0, text.try_cast("decimal(38,0)").try_cast("bigint")),
     )
 
 

@@ -144,13 +144,16 @@ def with_repeat_places(rows: DataFrame) -> DataFrame:
 def valid_spans(rows: DataFrame) -> DataFrame:
     """Bets that are valid after at least one batch: from `place` on, and before
     `invalid_from` if that is not null. `invalid_reasons` names the rules that they fail then."""
+    return sound_spans(with_row_flags(rows).filter(valid_from_flags(ROW_RULES)))
+
+
+def sound_spans(sound: DataFrame) -> DataFrame:
+    """The same, from rows that fail no rule by themselves."""
     repeated = {"duplicate_bet_id": ID_REPEATED, "duplicate_customer_bet_num": PAIR_REPEATED}
     failed = F.concat_ws(",", *[F.when(F.col(since) == F.col(INVALID_FROM), F.lit(rule)) for rule, since in repeated.items()])
     reasons = F.when(F.col(INVALID_FROM).isNotNull(), failed).alias(betting.INVALID_REASONS)
     return (
-        with_row_flags(rows)
-        .filter(valid_from_flags(ROW_RULES))
-        .withColumn(INVALID_FROM, F.least(ID_REPEATED, PAIR_REPEATED))
+        sound.withColumn(INVALID_FROM, F.least(ID_REPEATED, PAIR_REPEATED))
         .filter(F.col(INVALID_FROM).isNull() | (F.col(INVALID_FROM) > F.col(PLACE)))
         .select(*betting.BET_COLUMNS, PLACE, INVALID_FROM, reasons)
     )

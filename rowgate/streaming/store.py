@@ -48,8 +48,8 @@ from rowgate.operators.repeats import (
     PLACE,
     ROW_RULES,
     newly_repeated,
+    sound_spans,
     split_by_keys,
-    valid_spans,
     with_known_repeats,
 )
 from rowgate.operators.report import COUNTS, combined_counts, customer_counts, report_from_counts
@@ -60,6 +60,7 @@ from rowgate.operators.rules import (
     pair_eligible,
     quarantine_rows,
     valid_from_flags,
+    with_expected_values,
     with_outcome,
     with_row_flags,
 )
@@ -148,13 +149,17 @@ class BetStore:
         columns = self.spark.createDataFrame([], schema).columns
         return self.spark.read.schema(schema).option("basePath", os.path.join(self.root, table)).parquet(*paths).select(*columns)
 
-    def _write(self, df: DataFrame, table: str, merge: str, parts: Parts, *by: str) -> None:
+    def _write(self, df: DataFrame, table: str, merge: str, parts: Parts) -> None:
         """Add rows to their buckets, and note the new parts. Buckets in too many parts are written whole."""
         full = {bucket for (name, bucket), merges in parts.items() if name == table and len(merges) >= MOST_PARTS}
         if full:
             df = df.unionByName(self._read(table, df.schema, parts, full))
             df = combined_counts(df, also=["bucket"]) if table == "counts" else df
-        df.repartition(self.buckets, "bucket").write.partitionBy("bucket", *by).parquet(self._path(table, merge))
+        dealt, by = df.repartition(self.buckets, "bucket"), ["bucket"]
+        if table == "bets":
+            # Checked only now: in one step with the typing of text, the generated code is too long for the JVM to compile.
+            dealt, by = with_row_flags(dealt).withColumn(SOUND, valid_from_flags(ROW_RULES)).select(*PLACED.names), ["bucket", SOUND]
+        dealt.write.partitionBy(*by).parquet(self._path(table, merge))
         there = self.spark.read.schema("bucket INT").parquet(self._path(table, merge)).select("bucket").distinct().collect()
         for bucket in (r.bucket for r in there):
             parts[table, bucket] = [*([] if bucket in full else parts.get((table, bucket), [])), merge]
@@ -187,8 +192,7 @@ class BetStore:
         """Merge typed bets, whose places come after those of all earlier bets."""
         parts = self._parts()
         before = dict(parts)
-        placed = with_row_flags(bets.select(*betting.BET_COLUMNS, PLACE).withColumn("bucket", self._bet_bucket()))
-        self._write(placed.withColumn(SOUND, valid_from_flags(ROW_RULES)).select(*PLACED.names), "bets", merge, parts, SOUND)
+        self._write(bets.select(*betting.BET_COLUMNS, PLACE).withColumn("bucket", self._bet_bucket()), "bets", merge, parts)
         dealt = self._written("bets", merge, parts)
         new = self._read("bets", PLACED, {("bets", bucket): [merge] for bucket in dealt}).filter(F.col(PLACE) >= F.lit(merge[:8]))
 
@@ -252,7 +256,7 @@ class BetStore:
                 F.struct(F.col(INVALID_FROM).alias(PLACE), F.lit(0).alias("came"), F.lit(-1).alias("turn")),
             )
         )
-        turned = valid_spans(rows).select(turns).filter(F.col(PLACE) >= F.lit(merge[:8]))
+        turned = sound_spans(rows.filter(SOUND)).select(turns).filter(F.col(PLACE) >= F.lit(merge[:8]))
         came = new.select(PLACE, F.lit(1).alias("came"), F.lit(0).alias("turn"))
         log = came.unionByName(turned).groupBy(PLACE).agg(F.sum("came").alias("rows"), F.sum("turn").alias("_valid"))
         log.write.parquet(self._path("log", merge))
@@ -261,8 +265,10 @@ class BetStore:
 
     @staticmethod
     def _outcome(rows: DataFrame, id_repeated: Column, pair_repeated: Column) -> DataFrame:
-        flags = {flag_column("duplicate_bet_id"): id_repeated, flag_column("duplicate_customer_bet_num"): pair_repeated}
-        return with_outcome(with_row_flags(rows.withColumns(flags)))
+        """Annotate stored bets. The rules for single rows are checked again only where one failed."""
+        rows = rows.withColumns({flag_column("duplicate_bet_id"): id_repeated, flag_column("duplicate_customer_bet_num"): pair_repeated})
+        sound = with_expected_values(rows.filter(SOUND)).withColumns({flag_column(rule): F.lit(False) for rule in ROW_RULES})
+        return with_outcome(sound.unionByName(with_row_flags(rows.filter(~F.col(SOUND)))))
 
     def annotated(self, last: str | None = None) -> DataFrame:
         """Annotated bets of all merges, or as they stood after the place `last`."""

@@ -1,6 +1,7 @@
 """The bucketed store: what a batch reads and writes, and what is on disk."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -68,3 +69,12 @@ def test_a_later_call_merges_only_new_files(spark, data_dir, tmp_path):
     # More rows of a merged file cannot be merged, so a new store begins.
     feed.limit(5).write.mode("append").parquet(table)
     assert _rows(catalog.incremental_validation_merge(spark, str(tmp_path))) == _rows(catalog.valid_rows(spark, str(tmp_path)))
+
+
+def test_the_jvm_compiles_the_typing_and_dealing_of_bets(spark, data_dir, capsys):
+    feed = spark.read.parquet(os.path.join(data_dir, "sf0.001", "bet_feed.parquet"))
+    store = BetStore(spark, fresh_output_dir(spark, "store"))
+    coerce_bets(feed).withColumn("bucket", store._bet_bucket()).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # Methods of more than 8000 bytes are interpreted, which takes several times as long.
+    assert sizes and max(sizes) < 8000
