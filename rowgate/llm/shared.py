@@ -54,13 +54,18 @@ def with_row_keys(df: DataFrame, name: str, text: str = "text", key: str = "doc_
 
 def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about `most_bytes` of text each, so
-    that a batch of very long texts is not worked on at once."""
+    that a batch of very long texts is not worked on at once.
+
+    Memory that Arrow no longer uses goes back to the system after each batch. A Python
+    worker outlives its tasks, and would keep it beside what the next step needs.
+    """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // most_bytes
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for begin, end in zip(edges, edges[1:]):
         if end > begin:
             yield batch.slice(begin, end - begin)
+    pa.default_memory_pool().release_unused()
 
 
 def sorted_groups(
@@ -69,7 +74,7 @@ def sorted_groups(
     """Runs of whole groups from batches that arrive sorted by `keys`.
 
     A group that continues in the next batch waits for its end; the caller
-    bounds the size of a group.
+    bounds the size of a group. Unused memory goes back as in `text_slices`.
     """
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
@@ -91,6 +96,7 @@ def sorted_groups(
             yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
             waiting = []
         waiting.append(batch.slice(cut))
+        pa.default_memory_pool().release_unused()
     if waiting:
         yield pa.Table.from_batches(waiting)
 

@@ -37,8 +37,8 @@ SMALL_BLOCK = 32
 FRONTIER = 100_000
 
 
-class _WordHashes(dict):
-    """Hashes of words seen so far."""
+class WordHashes(dict):
+    """Hashes of words seen so far. Each task has its own: a Python worker outlives its tasks, and would keep them."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > 400_000:
@@ -47,10 +47,7 @@ class _WordHashes(dict):
         return value
 
 
-_HASHES = _WordHashes()
-
-
-def shingle_set(text: str | None, words: int) -> np.ndarray:
+def shingle_set(text: str | None, words: int, known: WordHashes) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the text's n-grams of `words` words.
 
     A-Z become lower case; words stand between ASCII white space. A text with
@@ -59,7 +56,7 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     found = (text or "").encode().lower().split()
     if not found:
         return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(_HASHES.__getitem__, found), np.uint64, len(found))
+    hashes = np.fromiter(map(known.__getitem__, found), np.uint64, len(found))
     size = min(words, len(hashes))
     total = np.full(len(hashes) - size + 1, size, np.uint64)
     for i in range(size):
@@ -181,11 +178,12 @@ def _pairs_in_blocks(
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], words: int, least: Fraction) -> Iterator[pa.RecordBatch]:
+    known = WordHashes()
     for batch in batches:
         for part in text_slices(batch, "text", SLICE_BYTES):
             sizes, digests, prefixes, bitmaps = [], [], [], []
             for text in part.column("text").to_pylist():
-                own = shingle_set(text, words)
+                own = shingle_set(text, words, known)
                 sizes.append(len(own))
                 digests.append(blake2b(own.tobytes(), digest_size=16).digest())
                 prefixes.append(own[: prefix_length(len(own), least)].view(np.int64) if len(own) else own.view(np.int64))
@@ -201,9 +199,10 @@ def _sketches(batches: Iterator[pa.RecordBatch], words: int, least: Fraction) ->
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    known = WordHashes()
     for batch in batches:
         for part in text_slices(batch, "text", SLICE_BYTES):
-            sets = [shingle_set(t, words).tobytes() for t in part.column("text").to_pylist()]
+            sets = [shingle_set(t, words, known).tobytes() for t in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], ["id", "elements"])
 
 

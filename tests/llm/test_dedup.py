@@ -1,11 +1,14 @@
+import gc
 import hashlib
 import random
 import re
 from fractions import Fraction
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
-from rowgate.llm import exact_dedup, similarity_join, substring_dedup
+from rowgate.llm import exact_dedup, shared, similarity_join, substring_dedup
 from rowgate.llm.components import components
 
 
@@ -220,3 +223,23 @@ def test_only_documents_with_a_shared_chunk_are_compared(spark, monkeypatch):
     stored = substring_dedup.stored
     monkeypatch.setattr(substring_dedup, "stored", lambda table, job: nothing if job == "shared-chunks" else stored(table, job))
     assert substring_dedup.repeated_passages(df).count() == 0
+
+
+def test_a_task_leaves_no_word_hashes_in_its_worker():
+    batch = pa.RecordBatch.from_pydict({"id": [1], "text": ["a text of seven words in all"]})
+    for rows in (similarity_join._sketches(iter([batch]), 5, Fraction("0.8")), similarity_join._sets(iter([batch]), 5)):
+        assert sum(found.num_rows for found in rows) == 1
+    del rows
+    gc.collect()
+    assert not [x for x in gc.get_objects() if type(x) is similarity_join.WordHashes]
+
+
+def test_unused_memory_goes_back_after_each_batch(monkeypatch):
+    released = []
+    pool = SimpleNamespace(release_unused=lambda: released.append(True))
+    monkeypatch.setattr(shared.pa, "default_memory_pool", lambda: pool)
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2], "text": ["one", "two"]})
+    assert [part.num_rows for part in shared.text_slices(batch, "text", 100)] == [2]
+    assert len(released) == 1
+    assert [run.num_rows for run in shared.sorted_groups(iter([batch, batch.slice(1)]), ["id"])] == [1, 2]
+    assert len(released) == 3
