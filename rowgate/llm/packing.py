@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from rowgate.llm.shared import text_slices
+from rowgate.llm.shared import row_runs, text_slices
 from rowgate.llm.tokens import SLICE_BYTES, encoder
 
 BLOCK_DOCUMENTS = 8192
+BLOCK_BYTES = 32_000_000
+STEP_BYTES = 1_000_000
 SEQUENCES_PER_TASK = 1 << 40
 
 
@@ -96,21 +98,23 @@ def pack_documents(
         own, packer = encoder(ranks), Packer(window)
         first = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
         end = end_token.to_bytes(4, "little")
-        keys, ids = [], []
+        keys, sizes, ids = [], [], bytearray()
 
         def block() -> pa.RecordBatch:
-            totals = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-            pieces = -(-totals // window)
-            owner = np.repeat(np.arange(len(ids)), pieces)
-            start = (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * window
+            totals = np.array(sizes, np.int64)
+            count = -(-totals // window)
+            owner = np.repeat(np.arange(len(totals)), count)
+            start = (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)) * window
             length = np.minimum(totals[owner] - start, window)
             sequence, offset = packer.place(length)
-            cut = [ids[o][4 * s : 4 * (s + n)] for o, s, n in zip(owner.tolist(), start.tolist(), length.tolist())]
+            # Pieces follow one another as their tokens do, so they need no copies of their own.
+            ends = pa.array(4 * np.cumsum([0, *length]), pa.int32())
+            pieces = pa.Array.from_buffers(pa.binary(), len(length), [None, ends.buffers()[1], pa.py_buffer(ids)])
             return pa.RecordBatch.from_arrays(
                 [
-                    pa.concat_arrays(keys).take(pa.array(owner)),
+                    pa.array(keys, batch.schema.field("key").type).take(pa.array(owner)),
                     *map(pa.array, (start, length)),
-                    pa.array(cut, pa.binary()),
+                    pieces,
                     *map(pa.array, (totals[owner], sequence + first, offset)),
                 ],
                 ["key", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset"],
@@ -118,14 +122,17 @@ def pack_documents(
 
         held = 0
         for batch in batches:
-            for part in text_slices(batch, "text", SLICE_BYTES):
-                keys.append(part.column("key"))
-                ids += [x + end for x in own.encode([t or "" for t in part.column("text").to_pylist()])]
+            for part in text_slices(batch, "text", STEP_BYTES):
+                keys += part.column("key").to_pylist()  # a column would hold its whole batch
+                for few in row_runs(part, "text", SLICE_BYTES):
+                    for x in own.encode([t or "" for t in few.column("text").to_pylist()]):
+                        sizes.append(len(x) // 4 + 1)
+                        ids += x + end
                 held += part.nbytes
-                if len(ids) >= BLOCK_DOCUMENTS or held >= 32 * SLICE_BYTES:
+                if len(sizes) >= BLOCK_DOCUMENTS or held >= BLOCK_BYTES:
                     yield block()
-                    keys, ids, held = [], [], 0
-        if ids:
+                    keys, sizes, ids, held = [], [], bytearray(), 0
+        if sizes:
             yield block()
 
     kind = df.schema[key].dataType.simpleString()

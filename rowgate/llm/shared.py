@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -52,20 +53,31 @@ def with_row_keys(df: DataFrame, name: str, text: str = "text", key: str = "doc_
     return joined.select(*df.columns, F.when(other, number).otherwise(F.col(key)).alias(name))
 
 
-def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about `most_bytes` of text each, so
-    that a batch of very long texts is not worked on at once.
+def release_unused_memory() -> None:
+    """Give memory that Arrow and the C library hold free back to the system.
 
-    Memory that Arrow no longer uses goes back to the system after each batch. A Python
-    worker outlives its tasks, and would keep it beside what the next step needs.
+    A Python worker outlives its tasks, and would keep it beside what the next step needs.
     """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):  # only glibc has it
+        trim(0)
+
+
+def row_runs(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about `most_bytes` of text each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // most_bytes
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for begin, end in zip(edges, edges[1:]):
         if end > begin:
             yield batch.slice(begin, end - begin)
-    pa.default_memory_pool().release_unused()
+
+
+def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """`row_runs` of a task's batch, so that one of very long texts is not worked on
+    at once. Unused memory goes back to the system after the last run."""
+    yield from row_runs(batch, column, most_bytes)
+    release_unused_memory()
 
 
 def sorted_groups(
@@ -96,7 +108,7 @@ def sorted_groups(
             yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
             waiting = []
         waiting.append(batch.slice(cut))
-        pa.default_memory_pool().release_unused()
+        release_unused_memory()
     if waiting:
         yield pa.Table.from_batches(waiting)
 

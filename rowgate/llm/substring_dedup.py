@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rowgate.llm.shared import BROADCAST_ROWS, stored, text_slices
 from rowgate.llm.tokens import slice_hashes
 
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 LONG_WORD_BYTES = 256
 PASSAGE_WORDS = 50
 GEAR_WORDS = 8

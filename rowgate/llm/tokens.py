@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 
 from rowgate.llm.shared import text_slices
 
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 CACHED_PIECES = 400_000
 LONG_PIECE_BYTES = 48
 
@@ -266,9 +266,9 @@ class PieceCache:
         """Forget all pieces and make room for at least `expected`."""
         self.bits = max(CACHED_PIECES, expected).bit_length() + 1
         self.hashes = np.zeros(1 << self.bits, np.uint64)
-        self.begin = np.zeros(1 << self.bits, np.int64)
-        self.size = np.zeros(1 << self.bits, np.int64)
-        self.length = np.zeros(1 << self.bits, np.int64)
+        self.begin = np.zeros(1 << self.bits, np.int32)
+        self.size = np.zeros(1 << self.bits, np.int32)
+        self.length = np.zeros(1 << self.bits, np.int32)
         self.tokens = np.zeros(0, np.uint32)
         self.count = 0
 

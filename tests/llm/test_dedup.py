@@ -3,6 +3,7 @@ import hashlib
 import random
 import re
 from fractions import Fraction
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -234,6 +235,16 @@ def test_a_task_leaves_no_word_hashes_in_its_worker():
     assert not [x for x in gc.get_objects() if type(x) is similarity_join.WordHashes]
 
 
+def test_freed_arrays_go_back_to_the_system():
+    held = lambda: int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) // 1024
+    arrays = [np.ones(12_000) for _ in range(1_000)]  # 96 MB, each too small for a mapping of its own
+    last, before = arrays[::100], held()
+    del arrays
+    batch = pa.RecordBatch.from_pydict({"text": ["one"]})
+    assert [part.num_rows for part in shared.text_slices(batch, "text", 100)] == [1]
+    assert len(last) == 10 and held() < before - 60
+
+
 def test_unused_memory_goes_back_after_each_batch(monkeypatch):
     released = []
     pool = SimpleNamespace(release_unused=lambda: released.append(True))
